@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attar.operators import demand, kpis, reports, sales
+from attar.operators import demand, inventory, kpis, reports, sales, trends
 from attar.sources.tables import ShopTables
 
 
@@ -138,3 +138,37 @@ def demand_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_demand_products(spark: SparkSession, root: str) -> DataFrame:
     return demand.top_demand_products(product_demand_forecast(spark, root))
+
+
+def monthly_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return trends.monthly_product_sales(t.shop_orders, t.catalog)
+
+
+def monthly_unit_slope(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_unit_slope(monthly_product_sales(spark, root))
+
+
+def product_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.product_trends(monthly_product_sales(spark, root))
+
+
+def trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    return trends.trend_summary(product_trends(spark, root))
+
+
+def trend_leaderboards(spark: SparkSession, root: str) -> DataFrame:
+    return trends.trend_leaderboards(product_trends(spark, root))
+
+
+def inventory_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return inventory.inventory_recommendations(t.shop_orders, t.catalog)
+
+
+def recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.recommendation_summary(inventory_recommendations(spark, root))
+
+
+def top_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.top_recommendations(inventory_recommendations(spark, root))
