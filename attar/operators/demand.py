@@ -257,3 +257,6 @@ SELECT CAST(row_number() OVER (ORDER BY likelihood_percent DESC, product_id) AS
        product_id, likelihood, likelihood_percent, predicted_30day_sales, action
 FROM fc ORDER BY likelihood_percent DESC, product_id LIMIT 20
 """
+
+
+PRODUCT_FORECAST_REPORT_SQL = f"SELECT * FROM ({DEMAND_SUMMARY_SQL}) WHERE products > 0"

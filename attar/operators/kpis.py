@@ -180,3 +180,10 @@ def approx_distinct_buyers(orders: DataFrame, relative_error: float = 0.01) -> D
                  F.approx_count_distinct("customer_id", relative_error).alias("customers"),
                  F.approx_count_distinct("product_id", relative_error).alias("products")))
 
+
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+SELECT o.products, o.revenue, o.low_stock, o.product_types, i.margin, i.profit_per_order, i.orders_for_5000,
+       i.orders_for_25000
+FROM ({INVENTORY_OVERVIEW_SQL}) o, ({DASHBOARD_INSIGHTS_SQL}) i
+"""

@@ -145,3 +145,40 @@ def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tupl
 def duplicate_keys(table: DataFrame, key: str) -> DataFrame:
     """Keys held by more than one row (empty for a valid table)."""
     return table.groupBy(key).count().where(F.col("count") > 1)
+
+
+def _insert_status_sql(changes: str, table: str, key: str) -> str:
+    return f"""
+SELECT change_id, {key},
+       CASE WHEN {key} IS NULL THEN 'invalid_key'
+            WHEN {key} IN (SELECT {key} FROM {table}) THEN 'duplicate'
+            WHEN row_number() OVER (PARTITION BY {key} ORDER BY batch_id, seq) = 1 THEN 'inserted'
+            ELSE 'duplicate' END AS status
+FROM {changes} WHERE op = 'insert'
+"""
+
+
+def _delete_status_sql(changes: str, table: str, key: str) -> str:
+    return f"""
+SELECT change_id, {key},
+       CASE WHEN {key} IN (SELECT {key} FROM {table}) THEN 'deleted' ELSE 'not_found' END AS status
+FROM {changes} WHERE op = 'delete'
+"""
+
+
+def _update_table_sql(changes: str, table: str, spec: TableSpec) -> str:
+    k = spec.key
+    patches = ", ".join(f"arg_max({f}, [batch_id, seq]) FILTER (WHERE {f} IS NOT NULL) AS p_{f}" for f in spec.fields)
+    values = ", ".join(f"coalesce(p.p_{f}, t.{f}) AS {f}" for f in spec.fields)
+    return f"""
+WITH p AS (SELECT {k}, {patches} FROM {changes} WHERE op = 'update' AND {k} IS NOT NULL GROUP BY {k})
+SELECT t.{k}, {values} FROM {table} t LEFT JOIN p ON t.{k} = p.{k}
+"""
+
+
+INSERT_PRODUCTS_SQL = _insert_status_sql("product_changes", "catalog", "product_id")
+INSERT_CUSTOMERS_SQL = _insert_status_sql("shopper_changes", "shoppers", "customer_id")
+DELETE_PRODUCTS_SQL = _delete_status_sql("product_changes", "catalog", "product_id")
+DELETE_CUSTOMERS_SQL = _delete_status_sql("shopper_changes", "shoppers", "customer_id")
+UPDATE_PRODUCTS_SQL = _update_table_sql("product_changes", "catalog", PRODUCTS)
+UPDATE_CUSTOMERS_SQL = _update_table_sql("shopper_changes", "shoppers", CUSTOMERS)

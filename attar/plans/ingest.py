@@ -99,3 +99,10 @@ def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     overview = kpis.inventory_overview(t.catalog, t.shop_orders)
     hints = kpis.dashboard_insights(kpis.business_metrics(t.shop_orders, t.catalog))
     return overview.crossJoin(hints)
+
+
+EXPORT_CSV_SNAPSHOT_SQL = """
+SELECT 'catalog' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM catalog
+UNION ALL SELECT 'shoppers', CAST(count(*) AS BIGINT) FROM shoppers
+UNION ALL SELECT 'shop_orders', CAST(count(*) AS BIGINT) FROM shop_orders
+"""

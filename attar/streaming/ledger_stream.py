@@ -114,3 +114,20 @@ def run_product_units(spark: SparkSession, source: str, out_dir: str,
 def product_units_now(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_rows(spark, out_dir, ["product_id"]).select("product_id", "orders",
                                                               F.col("units").cast("long").alias("units"))
+
+
+LIVE_METRICS_STREAM_SQL = """
+WITH t AS (SELECT coalesce(CAST(sum(CAST(total_price AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS rev, count(*) AS n,
+                  CAST(min(order_date) AS DATE) AS first_date, CAST(max(order_date) AS DATE) AS last_date FROM ledger)
+SELECT round_even(rev * 100.0, 0) / 100.0 AS total_revenue, CAST(n AS BIGINT) AS total_orders,
+       round_even(rev / nullif(n, 0) * 100.0, 0) / 100.0 AS avg_order_value,
+       round_even(0.6 * rev * 100.0, 0) / 100.0 AS estimated_profit,
+       CASE WHEN n > 0 THEN round_even(0.6 * rev / n * 100.0, 0) / 100.0 ELSE 0.0 END AS avg_profit_per_order,
+       first_date, last_date
+FROM t
+"""
+
+PRODUCT_UNITS_STREAM_SQL = """
+SELECT product_id, CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM shop_orders WHERE product_id IS NOT NULL GROUP BY product_id
+"""
