@@ -31,8 +31,13 @@ class DemandRules:
 
 
 def _daily_product_units(orders: DataFrame) -> DataFrame:
-    dated = with_order_day(orders).where(F.col("order_day").isNotNull())
-    return (dated.groupBy("product_id", "order_day")
+    """Rows, units and non-null quantities per (product, day).
+
+    Undated rows stay in the aggregate (under a NULL day) and are dropped by
+    the consumers: a filter on the parsed date before the aggregate would be
+    pushed into the scan and parse every date twice.
+    """
+    return (with_order_day(orders).groupBy("product_id", "order_day")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"),
                  F.count("quantity").alias("quantities")))
 
@@ -43,12 +48,15 @@ def _date_bounds(daily: DataFrame) -> DataFrame:
 
 def _stats_from_daily(daily: DataFrame, catalog: DataFrame, bounds: DataFrame, recent_days: int) -> DataFrame:
     known = daily.join(catalog.select("product_id", "unit_price"), "product_id", "inner")
+    dated = F.col("order_day").isNotNull()
     recent = F.col("order_day") >= F.date_sub("newest", recent_days)
     return (known.crossJoin(F.broadcast(bounds))  # one row
             .groupBy("product_id", "unit_price")
-            .agg(F.sum("units").alias("units"), F.sum("rows").alias("orders"),
-                 F.sum("quantities").alias("quantities"),
+            .agg(F.sum(F.when(dated, F.col("units"))).alias("units"),
+                 F.sum(F.when(dated, F.col("rows"))).alias("orders"),
+                 F.sum(F.when(dated, F.col("quantities"))).alias("quantities"),
                  F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0)).alias("recent_units"))
+            .where(F.col("orders") > 0)
             .select("product_id", F.col("units").cast("long").alias("units"),
                     (F.col("units") * F.col("unit_price")).alias("revenue"),
                     F.try_divide(F.col("units"), F.col("quantities")).alias("avg_order_size"),

@@ -147,9 +147,12 @@ def regional_monthly_metrics(orders: DataFrame, catalog: DataFrame, shoppers: Da
     Rows are first reduced per (customer, product, month), so a customer with a
     third of all orders reaches the customer join as a handful of rows.
     """
-    dated = with_order_day(orders).where(F.col("order_day").isNotNull())
-    per_key = (dated.groupBy("customer_id", "product_id", F.trunc("order_day", "month").alias("month"))
-               .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
+    # Undated rows are dropped through an aggregate column, so each date is parsed once.
+    per_key = (with_order_day(orders)
+               .groupBy("customer_id", "product_id", F.trunc("order_day", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+                    F.count("order_day").alias("_dated"))
+               .where(F.col("_dated") > 0))
     regions = shoppers.select("customer_id", "region")
     prices = catalog.select("product_id", "unit_price")
     joined = (per_key.join(regions, "customer_id", "left").join(prices, "product_id", "left")
@@ -174,11 +177,12 @@ GROUP BY 1, 2
 
 def approx_distinct_buyers(orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per month: exact order rows and HyperLogLog++ estimates of distinct customers and products."""
-    dated = with_order_day(orders).where(F.col("order_day").isNotNull())
-    return (dated.groupBy(F.trunc("order_day", "month").alias("month"))
+    return (with_order_day(orders).groupBy(F.trunc("order_day", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct("customer_id", relative_error).alias("customers"),
-                 F.approx_count_distinct("product_id", relative_error).alias("products")))
+                 F.approx_count_distinct("product_id", relative_error).alias("products"),
+                 F.count("order_day").alias("_dated"))
+            .where(F.col("_dated") > 0).drop("_dated"))
 
 
 

@@ -123,9 +123,11 @@ SELECT shipping_mode, orders, orders * 100.0 / sum(orders) OVER () AS share FROM
 
 def monthly_order_trend(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Joined-sales order rows per calendar month (first day), for rows with a valid date."""
-    dated = with_order_day(orders).where(F.col("order_day").isNotNull())
-    return (star_rollup(dated, catalog, shoppers, F.trunc("order_day", "month").alias("month"))
-            .groupBy("month").agg(F.sum("orders").cast("long").alias("orders")))
+    per = star_rollup(with_order_day(orders), catalog, shoppers, F.trunc("order_day", "month").alias("month"))
+    # Undated rows are dropped through an aggregate column, so each date is parsed once.
+    return (per.groupBy("month").agg(F.sum("orders").cast("long").alias("orders"),
+                                     F.count("month").alias("_dated"))
+            .where(F.col("_dated") > 0).drop("_dated"))
 
 
 MONTHLY_ORDER_TREND_SQL = f"""

@@ -19,9 +19,12 @@ from attar.operators.sql_snippets import day_first
 
 def monthly_product_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Units and order rows per known product and calendar month (first day), valid dates only."""
-    dated = with_order_day(orders).where(F.col("order_day").isNotNull() & F.col("product_id").isNotNull())
-    per = (dated.groupBy("product_id", F.trunc("order_day", "month").alias("month"))
-           .agg(F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("orders")))
+    # Undated rows are dropped through an aggregate column, so each date is parsed once.
+    per = (with_order_day(orders).where(F.col("product_id").isNotNull())
+           .groupBy("product_id", F.trunc("order_day", "month").alias("month"))
+           .agg(F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("orders"),
+                F.count("order_day").alias("_dated"))
+           .where(F.col("_dated") > 0).drop("_dated"))
     return (per.join(catalog.select("product_id", "name"), "product_id", "inner")
             .select("product_id", "name", "month", "units", "orders"))
 
