@@ -68,36 +68,50 @@ class LinearModel:
         return cls(doc["terms"], doc["coefficients"], doc["intercept"], doc["means"], doc["stds"], doc["info"])
 
 
+def _gram(rows: DataFrame, zs: list[Column], y: Column) -> tuple[np.ndarray, np.ndarray, int]:
+    """One aggregate pass: ``Z'Z`` and ``Z'y`` of the given columns (a p x p system) and the row count."""
+    p = len(zs)
+    agg = rows.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.sum(zs[i] * zs[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)],
+                   *[F.sum(zs[i] * y).alias(f"b{i}") for i in range(p)]).first()
+    g = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            g[i, j] = g[j, i] = agg[f"g{i}_{j}"] or 0.0
+    return g, np.array([agg[f"b{i}"] or 0.0 for i in range(p)]), int(agg["n"])
+
+
 def fit_least_squares(df: DataFrame, terms: list[str], label: str, exprs: dict[str, Column] | None = None,
-                      rcond: float = 1e-10) -> LinearModel:
+                      rcond: float = 1e-10, prescaled: bool = False) -> LinearModel:
     """Ordinary least squares with an intercept over rows with a non-null label and features.
 
-    Two passes: means and deviations, then the Gram matrix of the centred and
-    scaled features. Coefficients are returned in the inputs' own units.
+    Inputs on their own scales take two passes (means and deviations, then the
+    Gram matrix of the centred and scaled features). Inputs that are already
+    standardized (``prescaled``) take one pass over ``[1, x]``. Coefficients are
+    returned in the inputs' own units.
     """
     cols = [exprs[t] if exprs and t in exprs else F.col(t) for t in terms]
     rows = df.select(*[c.cast("double").alias(f"_x{i}") for i, c in enumerate(cols)],
-                     F.col(label).cast("double").alias("_y"))
-    rows = rows.dropna()
+                     F.col(label).cast("double").alias("_y")).dropna()
     xs = [F.col(f"_x{i}") for i in range(len(terms))]
+    p = len(terms)
+    if prescaled:
+        g, b, n = _gram(rows, [F.lit(1.0)] + xs, F.col("_y"))
+        if not n:
+            raise ValueError("no rows with a label and all features to fit")
+        beta = np.linalg.lstsq(g, b, rcond=rcond)[0]
+        return LinearModel(list(terms), [float(c) for c in beta[1:]], float(beta[0]), info={"rows": n})
     m = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("my"),
                  *[F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)],
                  *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(xs)]).first()
-    n, p = m["n"], len(terms)
+    n = m["n"]
     if not n:
         raise ValueError("no rows with a label and all features to fit")
     mu = np.array([m[f"m{i}"] for i in range(p)], dtype=float)
     sd = np.array([m[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
     unit = np.where(sd > 0, sd, 1.0)
     z = [(x - float(mu[i])) / float(unit[i]) for i, x in enumerate(xs)]
-    yc = F.col("_y") - float(m["my"])
-    gram = rows.agg(*[F.sum(z[i] * z[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)],
-                    *[F.sum(z[i] * yc).alias(f"b{i}") for i in range(p)]).first()
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = gram[f"g{i}_{j}"] or 0.0
-    b = np.array([gram[f"b{i}"] or 0.0 for i in range(p)])
+    g, b, _ = _gram(rows, z, F.col("_y") - float(m["my"]))
     beta_z = np.linalg.lstsq(g, b, rcond=rcond)[0] if p else np.zeros(0)
     coef = np.where(sd > 0, beta_z / unit, 0.0)
     intercept = float(m["my"] - float(np.dot(coef, mu)))
@@ -145,7 +159,7 @@ def fit_price_linear(data: PriceData) -> LinearModel:
     stds = [float(stats[f"s{i}"] or 0.0) for i in range(len(names))]
     scaled_exprs = {n: F.coalesce(scaled(exprs[n], F.lit(m), F.lit(s)), F.lit(0.0))
                     for n, m, s in zip(names, means, stds)}
-    fit = fit_least_squares(data.train, names, LABEL, scaled_exprs)
+    fit = fit_least_squares(data.train, names, LABEL, scaled_exprs, prescaled=True)
     return LinearModel(names, fit.coefficients, fit.intercept, means, stds, fit.info)
 
 
