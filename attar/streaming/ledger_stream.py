@@ -85,13 +85,18 @@ def run_daily_sales(spark: SparkSession, source: str, out_dir: str, late_days: i
     days older than that are final and leave the state store.
     """
     ledger = _source(spark, source, "ledger", max_files_per_trigger)
+    # The order date has no time zone; its calendar day, as midnight UTC, is the event time,
+    # so neither the day a row lands on nor the watermark depends on the session's zone.
+    day = F.to_date("order_date")
+    event_ts = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0),
+                                F.lit("UTC"))
     events = (ledger.where(F.col("order_date").isNotNull())
-              .withColumn("event_ts", F.col("order_date").cast("timestamp"))
+              .withColumn("day", day).withColumn("event_ts", event_ts)
               .withWatermark("event_ts", f"{late_days + 1} days"))
-    daily = (events.groupBy(F.window("event_ts", "1 day").alias("w"))
+    daily = (events.groupBy(F.window("event_ts", "1 day").alias("w"), "day")
              .agg(F.sum(F.col("total_price").cast(MONEY_TYPE)).alias("revenue_dec"),
                   F.count(F.lit(1)).alias("orders"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "revenue_dec", "orders"))
+             .select("day", "revenue_dec", "orders"))
     _run(daily, out_dir, "update")
 
 

@@ -69,3 +69,19 @@ def test_product_units_split(spark):
                 .agg({"*": "count", "quantity": "sum"}).collect())
     want = sorted((r["product_id"], r["count(1)"], r["sum(quantity)"] or 0) for r in expected)
     assert _rows(ls.product_units_now(spark, out)) == want
+
+
+def test_daily_sales_do_not_depend_on_session_time_zone(spark):
+    root = data_dir("sf0.001")
+    src = tempfile.mkdtemp(prefix="attar-src-")
+    parts = _write_parts(os.path.join(root, "ledger.parquet"), src, 3, "received_at")
+    batch = _rows(L.daily_sales(spark.read.parquet(*parts)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        out = tempfile.mkdtemp(prefix="attar-out-")
+        ls.run_daily_sales(spark, src, out, max_files_per_trigger=1)
+        got = _rows(ls.daily_sales_now(spark, out))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == batch
