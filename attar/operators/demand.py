@@ -43,7 +43,13 @@ def _daily_product_units(orders: DataFrame) -> DataFrame:
 
 
 def _date_bounds(daily: DataFrame) -> DataFrame:
-    return daily.agg(F.max("order_day").alias("newest"), F.min("order_day").alias("oldest"))
+    """Newest and oldest valid date, read off the per-(product, day) table.
+
+    Tying the bounds to the aggregate's ``rows`` column keeps them on that table,
+    so Spark reuses its shuffle instead of re-reading and re-parsing every order row.
+    """
+    day = F.when(F.col("rows") > 0, F.col("order_day"))
+    return daily.agg(F.max(day).alias("newest"), F.min(day).alias("oldest"))
 
 
 def _stats_from_daily(daily: DataFrame, catalog: DataFrame, bounds: DataFrame, recent_days: int) -> DataFrame:

@@ -26,14 +26,53 @@ def star_rollup(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, *key
             .join(catalog.select("product_id"), "product_id", "left_semi"))
 
 
-def units_by_name(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    per_product = (star_rollup(orders, catalog, shoppers)
-                   .groupBy("product_id").agg(F.sum("units").alias("units")))
+def report_base(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Joined-sales rows reduced per (customer, product, shipping mode, month), for the whole report.
+
+    Every report section is derived from this one frame, so the order rows
+    are scanned and shuffled once per report. Rows without a valid date or
+    mode stay (under NULL keys); ``dated`` and ``moded`` count the rows that
+    have one, and sections filter on those aggregate columns.
+    """
+    per = (with_order_day(orders).where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+           .groupBy("customer_id", "product_id", "shipping_mode", F.trunc("order_day", "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+                F.count("order_day").alias("dated"), F.count("shipping_mode").alias("moded")))
+    return (per.join(shoppers.select("customer_id"), "customer_id", "left_semi")
+            .join(catalog.select("product_id"), "product_id", "left_semi"))
+
+
+def _units_by_name(rollup: DataFrame, catalog: DataFrame) -> DataFrame:
+    per_product = rollup.groupBy("product_id").agg(F.sum("units").alias("units"))
     names = catalog.select("product_id", "name").where(F.col("name").isNotNull())
     return (per_product.join(names, "product_id", "inner")
             .groupBy("name").agg(F.sum("units").cast("long").alias("units")))
 
 
+def _units_by_city(rollup: DataFrame, shoppers: DataFrame) -> DataFrame:
+    per_customer = rollup.groupBy("customer_id").agg(F.sum("units").alias("units"))
+    cities = shoppers.select("customer_id", "city").where(F.col("city").isNotNull())
+    return (per_customer.join(cities, "customer_id", "inner")
+            .groupBy("city").agg(F.sum("units").cast("long").alias("units")))
+
+
+def _mode_shares(rollup: DataFrame) -> DataFrame:
+    by_mode = (rollup.where(F.col("moded") > 0).groupBy("shipping_mode")
+               .agg(F.sum("orders").cast("long").alias("orders")))
+    # One row per distinct mode, so the share's total is a window over a handful of rows.
+    total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
+    return by_mode.select("shipping_mode", "orders", (F.col("orders") * 100.0 / total).alias("share"))
+
+
+def _monthly_orders(rollup: DataFrame) -> DataFrame:
+    return (rollup.where(F.col("dated") > 0).groupBy("month")
+            .agg(F.sum("orders").cast("long").alias("orders")))
+
+
+def units_by_name(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return _units_by_name(star_rollup(orders, catalog, shoppers), catalog)
+
+
 def top_products(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product names with the most units sold (names shared by products merge)."""
     by_name = units_by_name(orders, catalog, shoppers)
@@ -67,11 +106,7 @@ FROM ({_UNITS_BY_NAME_SQL}) ORDER BY units ASC NULLS LAST, name LIMIT 5
 
 def top_cities(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` customer cities (as stored) with the most units bought."""
-    per_customer = (star_rollup(orders, catalog, shoppers)
-                    .groupBy("customer_id").agg(F.sum("units").alias("units")))
-    cities = shoppers.select("customer_id", "city").where(F.col("city").isNotNull())
-    by_city = (per_customer.join(cities, "customer_id", "inner")
-               .groupBy("city").agg(F.sum("units").cast("long").alias("units")))
+    by_city = _units_by_city(star_rollup(orders, catalog, shoppers), shoppers)
     return top_k_ranked(by_city, [F.desc_nulls_last("units"), F.asc("city")], k).select("rank", "city", "units")
 
 
@@ -105,11 +140,8 @@ FROM d WHERE order_date IS NOT NULL ORDER BY order_date DESC, order_id LIMIT 5
 
 def shipping_mode_distribution(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Joined-sales order rows per shipping mode, with each mode's percent share."""
-    by_mode = (star_rollup(orders.where(F.col("shipping_mode").isNotNull()), catalog, shoppers, "shipping_mode")
-               .groupBy("shipping_mode").agg(F.sum("orders").cast("long").alias("orders")))
-    # One row per distinct mode, so the share's total is a window over a handful of rows.
-    total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
-    return by_mode.select("shipping_mode", "orders", (F.col("orders") * 100.0 / total).alias("share"))
+    rollup = star_rollup(orders, catalog, shoppers, "shipping_mode")
+    return _mode_shares(rollup.withColumn("moded", F.col("shipping_mode").isNotNull().cast("int")))
 
 
 SHIPPING_MODE_DISTRIBUTION_SQL = """
@@ -153,15 +185,19 @@ def sales_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) ->
                          F.col(label).cast("string").alias("label"), F.col(value).cast("long").alias("value"),
                          (share if share is not None else F.lit(None)).cast("double").alias("share"))
 
-    modes = shipping_mode_distribution(orders, catalog, shoppers)
-    modes = modes.withColumn("rank", F.row_number().over(
+    base = report_base(orders, catalog, shoppers)
+    order = {"top": [F.desc_nulls_last("units"), F.asc("name")], "bottom": [F.asc_nulls_last("units"), F.asc("name")]}
+    names = _units_by_name(base, catalog)
+    top = top_k_ranked(names, order["top"], 10)
+    bottom = top_k_ranked(names, order["bottom"], 5)
+    cities = top_k_ranked(_units_by_city(base, shoppers), [F.desc_nulls_last("units"), F.asc("city")], 5)
+    modes = _mode_shares(base).withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("orders"), F.asc("shipping_mode"))))
-    months = monthly_order_trend(orders, catalog, shoppers)
-    months = (months.withColumn("rank", F.row_number().over(Window.orderBy("month")))
+    months = (_monthly_orders(base).withColumn("rank", F.row_number().over(Window.orderBy("month")))
               .withColumn("label", F.date_format("month", "yyyy-MM")))
-    return (section(top_products(orders, catalog, shoppers), "top_products", "name", "units")
-            .unionByName(section(bottom_products(orders, catalog, shoppers), "bottom_products", "name", "units"))
-            .unionByName(section(top_cities(orders, catalog, shoppers), "top_cities", "city", "units"))
+    return (section(top, "top_products", "name", "units")
+            .unionByName(section(bottom, "bottom_products", "name", "units"))
+            .unionByName(section(cities, "top_cities", "city", "units"))
             .unionByName(section(modes, "shipping_modes", "shipping_mode", "orders", F.col("share")))
             .unionByName(section(months, "monthly_orders", "label", "orders")))
 
@@ -178,26 +214,34 @@ UNION ALL SELECT 'monthly_orders', CAST(row_number() OVER (ORDER BY month) AS IN
 
 
 def star_integrity_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Data-quality checks over every order row: one row per check with its count and share."""
-    rows = with_order_day(orders).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("order_day").isNull()).alias("invalid_date"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"))
-    # Unknown keys: reduce to one row per key first, then an anti join.
-    per_product = orders.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_p = (per_product.join(catalog.select("product_id"), "product_id", "left_anti")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_product")))
-    per_customer = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_c = (per_customer.join(shoppers.select("customer_id"), "customer_id", "left_anti")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unknown_customer")))
-    repeats = (orders.groupBy(*orders.columns).count()
-               .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row")))
+    """Data-quality checks over every order row: one row per check with its count and share.
+
+    The repeated-row check needs every row grouped by all its columns; all
+    other checks are derived from that same grouping (distinct rows with their
+    multiplicity), so the order rows are scanned and shuffled once.
+    """
+    distinct = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+    rows = with_order_day(distinct).agg(
+        F.sum(n).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("order_day").isNull(), n)), F.lit(0)).alias("invalid_date"),
+        F.coalesce(F.sum(F.when(F.col("product_id").isNull(), n)), F.lit(0)).alias("null_product"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), n)), F.lit(0)).alias("null_customer"),
+        F.coalesce(F.sum(F.when(F.col("quantity").isNull(), n)), F.lit(0)).alias("null_quantity"),
+        F.coalesce(F.sum(F.when(F.col("quantity") <= 0, n)), F.lit(0)).alias("nonpositive_quantity"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"))
+
+    def unknown(key: str, dim: DataFrame, name: str) -> DataFrame:
+        # NULL keys are excluded inside the aggregate: a filter here would be pushed below the
+        # shared grouping and stop Spark from reusing its shuffle.
+        per_key = distinct.groupBy(key).agg(F.sum("n").alias("n"))
+        return (per_key.join(dim.select(key), key, "left_anti")
+                .agg(F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("n"))), F.lit(0)).alias(name)))
+
     checks = ["invalid_date", "null_product", "unknown_product", "null_customer", "unknown_customer",
               "null_quantity", "nonpositive_quantity", "repeated_row"]
-    wide = rows.crossJoin(unknown_p).crossJoin(unknown_c).crossJoin(repeats)
+    wide = (rows.crossJoin(unknown("product_id", catalog, "unknown_product"))
+            .crossJoin(unknown("customer_id", shoppers, "unknown_customer")))
     long = wide.select("rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows_failing")) for c in checks])).alias("c"))
     return long.select(F.col("c.check").alias("check"), F.col("c.rows_failing").alias("rows_failing"),
