@@ -347,3 +347,53 @@ SELECT round_even(rev * 100.0, 0) / 100.0 AS total_revenue, CAST(n AS BIGINT) AS
        first_date, last_date
 FROM t
 """
+
+
+def ledger_dashboard_insights(metrics: DataFrame, targets: tuple[float, float] = (5000.0, 25000.0)) -> DataFrame:
+    """The dashboard's profit hints from the ledger KPIs (one row).
+
+    ``metrics`` is :func:`ledger_metrics`. Margin to 1 decimal, profit per order
+    to 2, and ``max(1, round(target / p))`` orders for each target (halves to
+    even), NULL unless the profit per order ``p`` is positive.
+    """
+    p = F.col("avg_profit_per_order")
+    needed = [F.when(p > 0, F.greatest(F.lit(1.0), F.rint(F.lit(t) / p))).cast("long").alias(f"orders_for_{int(t)}")
+              for t in targets]
+    return metrics.select(r1("profit_margin").alias("profit_margin"), r2(p).alias("avg_profit_per_order"), *needed)
+
+
+LEDGER_DASHBOARD_INSIGHTS_SQL = f"""
+WITH m AS ({LEDGER_METRICS_SQL})
+SELECT round_even(profit_margin * 10.0, 0) / 10.0 AS profit_margin,
+       round_even(avg_profit_per_order * 100.0, 0) / 100.0 AS avg_profit_per_order,
+       CASE WHEN avg_profit_per_order > 0
+            THEN CAST(greatest(1.0, round_even(5000.0 / avg_profit_per_order, 0)) AS BIGINT) END AS orders_for_5000,
+       CASE WHEN avg_profit_per_order > 0
+            THEN CAST(greatest(1.0, round_even(25000.0 / avg_profit_per_order, 0)) AS BIGINT) END AS orders_for_25000
+FROM m
+"""
+
+
+def ledger_report_summary(ledger: DataFrame) -> DataFrame:
+    """The report page's headline row: ledger KPIs, the 30-day profit forecast and family-forecast counts.
+
+    Forecast columns are NULL when the ledger has fewer than two active days.
+    """
+    metrics = ledger_metrics(ledger)
+    forecast = profit_forecast_30d(ledger).select("predicted_profit", "confidence", "direction")
+    families = family_demand_forecast(ledger).agg(
+        F.count(F.lit(1)).alias("family_groups"),
+        F.count_if(F.col("tier").isin("Very High", "High")).alias("strong_family_groups"))
+    return (metrics.select("total_orders", "total_revenue", "estimated_profit", "profit_margin", "avg_order_value",
+                           "first_date", "last_date")
+            .join(forecast, how="left").crossJoin(families))
+
+
+LEDGER_REPORT_SUMMARY_SQL = f"""
+WITH m AS ({LEDGER_METRICS_SQL}), f AS ({PROFIT_FORECAST_30D_SQL}), g AS ({FAMILY_DEMAND_FORECAST_SQL})
+SELECT m.total_orders, m.total_revenue, m.estimated_profit, m.profit_margin, m.avg_order_value, m.first_date,
+       m.last_date, f.predicted_profit, f.confidence, f.direction,
+       (SELECT CAST(count(*) AS BIGINT) FROM g) AS family_groups,
+       (SELECT CAST(count(*) FILTER (WHERE tier IN ('Very High', 'High')) AS BIGINT) FROM g) AS strong_family_groups
+FROM m LEFT JOIN f ON true
+"""

@@ -59,3 +59,11 @@ def retail_vs_wholesale(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_metrics(spark: SparkSession, root: str) -> DataFrame:
     return L.ledger_metrics(_ledger(spark, root))
+
+
+def ledger_dashboard_insights(spark: SparkSession, root: str) -> DataFrame:
+    return L.ledger_dashboard_insights(L.ledger_metrics(_ledger(spark, root)))
+
+
+def ledger_report_summary(spark: SparkSession, root: str) -> DataFrame:
+    return L.ledger_report_summary(_ledger(spark, root))

@@ -86,4 +86,6 @@ JOBS_WITH_SQL = {
     "top_families": (ledger_jobs.top_families, ledger.TOP_FAMILIES_SQL),
     "sales_report": (shop.sales_report, reports.SALES_REPORT_SQL),
     "dashboard_snapshot": (ingest.dashboard_snapshot, kpis.DASHBOARD_SNAPSHOT_SQL),
+    "ledger_dashboard_insights": (ledger_jobs.ledger_dashboard_insights, ledger.LEDGER_DASHBOARD_INSIGHTS_SQL),
+    "ledger_report_summary": (ledger_jobs.ledger_report_summary, ledger.LEDGER_REPORT_SUMMARY_SQL),
 }
