@@ -88,12 +88,14 @@ FROM ledger, m
 """
 
 
-def clean_ledger(ledger: DataFrame) -> DataFrame:
+def clean_ledger(ledger: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """The ledger with sizes and quantities filled and prices and shipping costs imputed.
 
     One output row per input row; medians come from the uncleaned ledger.
+    ``medians`` may hold a precomputed :func:`ledger_medians` row, so jobs that
+    read the cleaned rows several times compute the medians once.
     """
-    med = F.broadcast(ledger_medians(ledger))  # one row
+    med = F.broadcast(medians if medians is not None else ledger_medians(ledger))  # one row
     cols = _fill_constants_cols()
     cols.update({c: F.coalesce(F.col(c), F.col(f"{c}_median")) for c in PRICE_COLUMNS})
     cols["shipping_cost"] = _shipping_col()

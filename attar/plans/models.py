@@ -1,8 +1,8 @@
 """Model training, evaluation, persistence and batch scoring jobs.
 
-Training rows are checkpointed once per job (a reliable checkpoint in the
-shared checkpoint folder, so a lost executor does not force the cleaning and
-split to be recomputed) and then reused by every model fitted in the job.
+Training rows are persisted (memory, spilling to disk) once per job and reused
+by every pass of every model fitted in the job. Their lineage is short (scan,
+clean, split), so blocks lost with an executor are recomputed from it.
 """
 
 from __future__ import annotations
@@ -10,23 +10,33 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attar.operators import kpis, models as M, planning, profiling
-from attar.operators.features import ROW_ID
-from attar.session import checkpoint_root, new_run_dir
+from attar.operators.features import ROW_ID, fit_one_hot, train_test_split
+from attar.session import new_run_dir
 from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
 
 
+def _cleaned(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(raw ledger, cleaned ledger) with the medians computed once, as a one-row local table."""
+    ledger = ShopTables(spark, root).ledger
+    medians = profiling.ledger_medians(ledger)
+    row = medians.first()
+    fixed = spark.createDataFrame([tuple(row)], medians.schema)
+    return ledger, profiling.clean_ledger(ledger, fixed)
+
+
 def _price_data(spark: SparkSession, root: str) -> M.PriceData:
-    checkpoint_root(spark)
-    clean = profiling.clean_ledger(ShopTables(spark, root).ledger)
-    data = M.price_data(clean)
-    return M.PriceData(data.rows.checkpoint(eager=True), data.spec)
+    ledger, clean = _cleaned(spark, root)
+    rows = train_test_split(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cleaning leaves the category columns untouched, so their vocabulary comes from the raw ledger.
+    return M.PriceData(rows, fit_one_hot(ledger))
 
 
 @dataclass
@@ -88,8 +98,9 @@ def train_price_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _profit_rows(spark: SparkSession, root: str) -> DataFrame:
-    clean = profiling.clean_ledger(ShopTables(spark, root).ledger)
-    return planning.order_profit(clean, keep=[t for t in M.PROFIT_TERMS if t != "is_wholesale"])
+    _, clean = _cleaned(spark, root)
+    rows = planning.order_profit(clean, keep=[t for t in M.PROFIT_TERMS if t != "is_wholesale"])
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def profit_linear_model(spark: SparkSession, root: str) -> DataFrame:
