@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from attar.operators import demand, kpis, ledger as L, reports, sales
 from attar.session import new_run_dir
 from attar.sources import csv_uploads as cu
-from attar.sources.sinks import write_csv_snapshot, write_json_records, write_table
+from attar.sources.sinks import read_csv_snapshot, write_csv_snapshot, write_json_records, write_table
 from attar.sources.tables import SCHEMAS, ShopTables
 
 
@@ -48,7 +48,7 @@ def export_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     paths = write_csv_snapshot(tables, new_run_dir(spark, "csv_snapshot"))
     counts = None
     for name, path in paths.items():
-        back = spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
+        back = read_csv_snapshot(spark, path, SCHEMAS[name])
         one = back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
