@@ -8,9 +8,10 @@ place.
 Ordering within one key is resolved without holding a key's whole history in
 one task: per-key aggregates use ``min``/``max_by`` (map-side combined), and
 the one truly sequential question (did the key exist just before this
-change?) is answered in two levels: within a (key, batch) group, then across
-the per-(key, batch) summaries. A key that collects a third of all changes is
-thus split by batch.
+change?) is answered in two levels: within chunks of at most ``chunk_rows``
+consecutive changes of a key in one batch, then across the per-chunk
+summaries of the key. A key that collects a third of all changes is thus
+split into bounded pieces, and its second level holds one row per chunk.
 """
 
 from __future__ import annotations
@@ -87,7 +88,8 @@ def delete_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[
     return table.join(gone, k, "left_anti"), statuses
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec,
+                  chunk_rows: int = 10000) -> tuple[DataFrame, DataFrame]:
     """Apply mixed insert / update / delete changes in (batch_id, seq) order.
 
     Statuses: 'invalid_op' for any other op text, 'invalid_key' for a NULL
@@ -98,22 +100,24 @@ def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tupl
     k = spec.key
     valid = F.col("op").isin(INSERT, UPDATE, DELETE)
     seqd = changes.where(valid & F.col(k).isNotNull())
-    # +1 for an insert (the key exists afterwards), -1 for a delete, NULL for an update.
+    # True after an insert (the key exists afterwards), False after a delete, NULL for an update.
     marker = F.when(F.col("op") == INSERT, F.lit(True)).when(F.col("op") == DELETE, F.lit(False))
-    seqd = seqd.withColumn("_ev", marker)
-    # Level 1: last marker before each row within its (key, batch).
-    in_batch = Window.partitionBy(k, "batch_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    seqd = seqd.withColumn("_before_in_batch", F.last("_ev", ignorenulls=True).over(in_batch))
-    # Level 2: one summary row per (key, batch) holding the batch's last marker (NULL if none);
-    # a window over those rows carries the latest earlier marker into each batch.
-    per_batch = (seqd.groupBy(k, "batch_id")
-                 .agg(F.max_by("_ev", F.when(F.col("_ev").isNotNull(), F.col("seq"))).alias("_batch_last")))
-    across = Window.partitionBy(k).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    latest_prior = (per_batch.withColumn("_prior", F.last("_batch_last", ignorenulls=True).over(across))
-                    .select(k, "batch_id", "_prior"))
+    # Rows are cut into chunks of at most ``chunk_rows`` consecutive changes of a key within a batch.
+    seqd = seqd.withColumn("_ev", marker).withColumn("_chunk", F.floor(F.col("seq") / chunk_rows))
+    group = [k, "batch_id", "_chunk"]
+    # Level 1: last marker before each row within its chunk.
+    in_chunk = Window.partitionBy(*group).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seqd = seqd.withColumn("_before_in_chunk", F.last("_ev", ignorenulls=True).over(in_chunk))
+    # Level 2: one summary row per chunk holding its last marker (NULL if none); a window over
+    # a key's chunk summaries carries the latest earlier marker into each chunk.
+    per_chunk = (seqd.groupBy(*group)
+                 .agg(F.max_by("_ev", F.when(F.col("_ev").isNotNull(), F.col("seq"))).alias("_chunk_last")))
+    across = Window.partitionBy(k).orderBy("batch_id", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    latest_prior = (per_chunk.withColumn("_prior", F.last("_chunk_last", ignorenulls=True).over(across))
+                    .select(*group, "_prior"))
     known = table.select(k).distinct().withColumn("_in_table", F.lit(True))
-    seqd = (seqd.join(latest_prior, [k, "batch_id"], "left").join(known, k, "left")
-            .withColumn("_existed", F.coalesce("_before_in_batch", "_prior", "_in_table", F.lit(False))))
+    seqd = (seqd.join(latest_prior, group, "left").join(known, k, "left")
+            .withColumn("_existed", F.coalesce("_before_in_chunk", "_prior", "_in_table", F.lit(False))))
     op, existed = F.col("op"), F.col("_existed")
     seq_status = (F.when(op == INSERT, F.when(existed, "duplicate").otherwise("applied"))
                   .otherwise(F.when(existed, "applied").otherwise("not_found")))

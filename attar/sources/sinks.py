@@ -21,7 +21,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 # Values keep their spaces (names and cities carry trailing ones); NULL is an empty field,
 # an empty string a quoted empty field (""), and quotes inside values are doubled.
 CSV_OPTIONS = {"header": "true", "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
+               "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # Stand-in for a quoted empty field while reading, so it is not taken for NULL.
 _EMPTY_MARK = "\u0001"
 

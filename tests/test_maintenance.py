@@ -50,13 +50,14 @@ def test_apply_changes_matches_replay(spark, table, changes, spec, scale):
     t = ShopTables(spark, data_dir(scale))
     base, ch = getattr(t, table), getattr(t, changes)
     state, expected = replay([r.asDict() for r in base.collect()], [r.asDict() for r in ch.collect()], spec)
-    new_table, statuses = mt.apply_changes(base, ch, spec)
+    new_table, statuses = mt.apply_changes(base, ch, spec, chunk_rows=3)
     assert {r.change_id: r.status for r in statuses.collect()} == expected
     assert {r[spec.key]: r.asDict() for r in new_table.collect()} == state
 
 
-def test_hot_key_history(spark):
-    """One key inserted, patched, deleted and re-inserted across and within batches."""
+@pytest.mark.parametrize("chunk_rows", [1, 2, 10000])
+def test_hot_key_history(spark, chunk_rows):
+    """One key inserted, patched, deleted and re-inserted across and within batches and chunks."""
     rows = [(1, 1, 1, "update", "K", "a", None, None, None, None, None),
             (2, 1, 2, "insert", "K", "first", "b1", None, None, None, 5),
             (3, 1, 3, "insert", "K", "again", None, None, None, None, None),
@@ -69,7 +70,7 @@ def test_hot_key_history(spark):
             (10, 7, 1, "update", "K", None, None, None, None, None, 3)]
     ch = spark.createDataFrame(rows, SCHEMAS["product_changes"])
     empty = spark.createDataFrame([], SCHEMAS["catalog"])
-    new_table, statuses = mt.apply_changes(empty, ch, mt.PRODUCTS)
+    new_table, statuses = mt.apply_changes(empty, ch, mt.PRODUCTS, chunk_rows=chunk_rows)
     got = {r.change_id: r.status for r in statuses.collect()}
     assert got == {1: "not_found", 2: "applied", 3: "duplicate", 4: "applied", 5: "applied", 6: "not_found",
                    7: "applied", 8: "invalid_key", 9: "invalid_op", 10: "applied"}
