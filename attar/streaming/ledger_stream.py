@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attar.functions.exprs import MONEY_TYPE
@@ -47,9 +48,17 @@ def _source(spark: SparkSession, path: str, table: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def _updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Everything the stream has written so far; None before its first micro-batch."""
+    try:
+        return spark.read.parquet(os.path.join(out_dir, "updates"))
+    except AnalysisException:
+        return None
+
+
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """The newest written row per key across all micro-batches."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
+    updates = _updates(spark, out_dir)
     value_cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
     if not keys:
         newest = updates.agg(F.max("batch_id").alias("batch_id"))
@@ -70,8 +79,15 @@ def run_live_metrics(spark: SparkSession, source: str, out_dir: str,
 
 
 def live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current dashboard row from the stream's latest complete output."""
-    t = latest_rows(spark, out_dir, [])
+    """The current dashboard row from the stream's latest complete output (zeros before any input)."""
+    if _updates(spark, out_dir) is None:
+        empty = spark.createDataFrame([], SCHEMAS["ledger"])
+        t = empty.agg(F.sum(F.col("total_price").cast(MONEY_TYPE)).alias("revenue_dec"),
+                      F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_ts"),
+                      F.max("order_date").alias("last_ts"))
+        t = t.withColumn("revenue_dec", F.coalesce("revenue_dec", F.lit(0).cast(MONEY_TYPE)))
+    else:
+        t = latest_rows(spark, out_dir, [])
     totals = t.select(F.col("revenue_dec").cast("double").alias("revenue"), "orders",
                       F.to_date("first_ts").alias("first_date"), F.to_date("last_ts").alias("last_date"))
     return ledger_metrics_from_totals(totals, PROFIT_RATE, with_margin=False)
@@ -100,9 +116,14 @@ def run_daily_sales(spark: SparkSession, source: str, out_dir: str, late_days: i
     _run(daily, out_dir, "update")
 
 
+DAILY_STATE = "day date, revenue_dec decimal(38,10), orders bigint"
+UNITS_STATE = "product_id string, orders bigint, units bigint"
+
+
 def daily_sales_now(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-day totals from the stream's outputs."""
-    rows = latest_rows(spark, out_dir, ["day"])
+    rows = (latest_rows(spark, out_dir, ["day"]) if _updates(spark, out_dir) is not None
+            else spark.createDataFrame([], DAILY_STATE))
     revenue = F.col("revenue_dec").cast("double")
     return rows.select("day", revenue.alias("revenue"), "orders", (F.lit(PROFIT_RATE) * revenue).alias("daily_profit"))
 
@@ -117,8 +138,10 @@ def run_product_units(spark: SparkSession, source: str, out_dir: str,
 
 
 def product_units_now(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(spark, out_dir, ["product_id"]).select("product_id", "orders",
-                                                              F.col("units").cast("long").alias("units"))
+    """Current order rows and units per product key from the stream's outputs."""
+    rows = (latest_rows(spark, out_dir, ["product_id"]) if _updates(spark, out_dir) is not None
+            else spark.createDataFrame([], UNITS_STATE))
+    return rows.select("product_id", "orders", F.col("units").cast("long").alias("units"))
 
 
 LIVE_METRICS_STREAM_SQL = """

@@ -85,3 +85,15 @@ def test_daily_sales_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == batch
+
+
+def test_streams_before_any_input(spark):
+    src = tempfile.mkdtemp(prefix="attar-src-")
+    out = tempfile.mkdtemp(prefix="attar-out-")
+    ls.run_live_metrics(spark, src, os.path.join(out, "live"))
+    row = ls.live_metrics(spark, os.path.join(out, "live")).first()
+    assert (row.total_revenue, row.total_orders, row.avg_profit_per_order, row.first_date) == (0.0, 0, 0.0, None)
+    ls.run_daily_sales(spark, src, os.path.join(out, "daily"))
+    assert ls.daily_sales_now(spark, os.path.join(out, "daily")).count() == 0
+    ls.run_product_units(spark, src, os.path.join(out, "units"))
+    assert ls.product_units_now(spark, os.path.join(out, "units")).count() == 0
