@@ -98,3 +98,19 @@ SELECT o.order_id, o.order_type, CAST(o.quantity AS DOUBLE) AS total_quantity, C
        o.shipping_mode AS shipping_method, CAST(NULL AS DOUBLE) AS shipping_cost, o.quantity * c.unit_price AS total_price
 FROM shop_orders o LEFT JOIN catalog c ON o.product_id = c.product_id
 """
+
+
+def _one_hot_sql() -> str:
+    levels = ", ".join(f"list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL))[2:] AS lv_{c}"
+                       for c in CATEGORY_FEATURES)
+    numeric = ", ".join(f"CAST({c} AS DOUBLE)" for c in NUMERIC_FEATURES)
+    flags = ", ".join(f"list_transform(lv_{c}, lambda x: CASE WHEN c.{c} = x THEN 1.0 ELSE 0.0 END)"
+                      for c in CATEGORY_FEATURES)
+    names = ", ".join(f"'{c}'" for c in NUMERIC_FEATURES)
+    flag_names = ", ".join(f"list_transform(lv_{c}, lambda x: '{c}=' || x)" for c in CATEGORY_FEATURES)
+    return (f"WITH c AS ({CLEAN_LEDGER_SQL}), lv AS (SELECT {levels} FROM c)\n"
+            f"SELECT c.order_id, c.received_at, list_concat([{numeric}], {flags}) AS features,\n"
+            f"       list_concat([{names}], {flag_names}) AS names\nFROM c, lv")
+
+
+ONE_HOT_FEATURES_SQL = _one_hot_sql()

@@ -74,6 +74,7 @@ JOBS_WITH_SQL = {
     "target_correlations": (prep.target_correlations, profiling.TARGET_CORRELATIONS_SQL),
     "target_dispersion": (prep.target_dispersion, profiling.TARGET_DISPERSION_SQL),
     "standardize_features": (prep.standardize_features, features.STANDARDIZE_FEATURES_SQL),
+    "one_hot_features": (prep.one_hot_features, features.ONE_HOT_FEATURES_SQL),
     "daily_sales_stream": (streams.daily_sales_stream, ledger.DAILY_SALES_SQL),
     "product_units_stream": (streams.product_units_stream, ledger_stream.PRODUCT_UNITS_STREAM_SQL),
     "top_products": (shop.top_products, reports.TOP_PRODUCTS_SQL),
