@@ -23,10 +23,14 @@ PROFIT_RATE = 0.6
 SEASONAL_FACTORS = [0.85, 0.90, 0.95, 1.00, 1.05, 1.10, 1.15, 1.20, 1.10, 1.05, 1.25, 1.35]
 
 
-def daily_sales(ledger: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
-    """Per calendar day with ledger rows: revenue, order rows and profit at a flat rate."""
+def daily_sales(ledger: DataFrame, profit_rate: float = PROFIT_RATE, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per calendar day with ledger rows: revenue, order rows and profit at a flat rate.
+
+    ``by`` names ledger columns that split the ledger into separate series
+    (for example ``("order_type",)``); each series gets its own days.
+    """
     return (ledger.where(F.col("order_date").isNotNull())
-            .groupBy(F.to_date("order_date").alias("day"))
+            .groupBy(*by, F.to_date("order_date").alias("day"))
             .agg(money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders"))
             .withColumn("daily_profit", F.lit(profit_rate) * F.col("revenue")))
 
@@ -38,11 +42,21 @@ FROM ledger WHERE order_date IS NOT NULL GROUP BY 1
 """
 
 
-def trailing_active_days(daily: DataFrame, days: int = 30) -> DataFrame:
-    """The latest ``days`` days that had orders, indexed from 0 at the oldest kept day."""
-    kept = daily.orderBy(F.desc("day")).limit(days)
-    idx = (F.row_number().over(Window.orderBy("day")) - 1).cast("int")
-    return kept.select("day", idx.alias("idx"), "revenue", "orders", "daily_profit")
+def trailing_active_days(daily: DataFrame, days: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
+    """The latest ``days`` days that had orders, indexed from 0 at the oldest kept day.
+
+    With ``by``, per series: a per-series window (one row per series and day, so
+    its size follows the calendar, not the order volume) keeps each series'
+    latest days.
+    """
+    if not by:
+        kept = daily.orderBy(F.desc("day")).limit(days)
+        idx = (F.row_number().over(Window.orderBy("day")) - 1).cast("int")
+        return kept.select("day", idx.alias("idx"), "revenue", "orders", "daily_profit")
+    newest_first = Window.partitionBy(*by).orderBy(F.desc("day"))
+    kept = daily.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= days)
+    idx = (F.row_number().over(Window.partitionBy(*by).orderBy("day")) - 1).cast("int")
+    return kept.select(*by, "day", idx.alias("idx"), "revenue", "orders", "daily_profit")
 
 
 TRAILING_ACTIVE_DAYS_SQL = f"""
@@ -51,10 +65,10 @@ SELECT day, CAST(row_number() OVER (ORDER BY day) - 1 AS INTEGER) AS idx, revenu
 """
 
 
-def profit_trend_slope(trailing: DataFrame) -> DataFrame:
-    """Days kept, least-squares slope of daily profit on the day index, and its direction (one row)."""
+def profit_trend_slope(trailing: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Days kept, least-squares slope of daily profit on the day index, and its direction (a row per series)."""
     slope = F.regr_slope("daily_profit", "idx")
-    return (trailing.agg(F.count(F.lit(1)).cast("int").alias("days"), slope.alias("slope"))
+    return (trailing.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("days"), slope.alias("slope"))
             .withColumn("direction", F.when(F.col("slope") > 0, "increasing")
                         .when(F.col("slope").isNotNull(), "decreasing")))
 
@@ -68,15 +82,16 @@ FROM t
 """
 
 
-def profit_velocity(trailing: DataFrame, week: int = 7) -> DataFrame:
-    """Percent change of mean daily profit from the first to the last ``week`` kept days (one row)."""
-    n = trailing.agg(F.count(F.lit(1)).alias("_n"))
-    df = trailing.crossJoin(n).agg(
+def profit_velocity(trailing: DataFrame, week: int = 7, by: tuple[str, ...] = ()) -> DataFrame:
+    """Percent change of mean daily profit from the first to the last ``week`` kept days (a row per series)."""
+    # At most 30 kept days per series, so counting them in a window is cheap.
+    series = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
+    df = trailing.withColumn("_n", F.count(F.lit(1)).over(series)).groupBy(*by).agg(
         F.first("_n").alias("_n"),
         F.avg(F.when(F.col("idx") < week, F.col("daily_profit"))).alias("f"),
         F.avg(F.when(F.col("idx") >= F.col("_n") - week, F.col("daily_profit"))).alias("l"))
     ok = (F.coalesce(F.col("_n"), F.lit(0)) >= 2 * week) & (F.col("f") > 0)
-    return df.select(F.when(ok, F.col("f")).alias("first_mean"), F.when(ok, F.col("l")).alias("last_mean"),
+    return df.select(*by, F.when(ok, F.col("f")).alias("first_mean"), F.when(ok, F.col("l")).alias("last_mean"),
                      F.when(ok, (F.col("l") - F.col("f")) / F.col("f") * 100).otherwise(0.0).alias("velocity"))
 
 
@@ -95,19 +110,21 @@ def latest_order_day(ledger: DataFrame) -> DataFrame:
     return ledger.agg(F.to_date(F.max("order_date")).alias("as_of"))
 
 
-def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: int = 30) -> DataFrame:
-    """Next ``horizon`` days' profit as base + trend + season, with a confidence score (one row).
+def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: int = 30,
+                        by: tuple[str, ...] = ()) -> DataFrame:
+    """Next ``horizon`` days' profit as base + trend + season, with a confidence score.
 
     Uses the last 30 days that had orders; no row when fewer than two such days.
-    ``as_of`` picks the seasonal month and defaults to the latest order date.
+    ``as_of`` picks the seasonal month and defaults to the latest order date of
+    the whole ledger. With ``by``, one forecast per series (leading columns).
     """
-    trailing = trailing_active_days(daily_sales(ledger))
+    trailing = trailing_active_days(daily_sales(ledger, by=by), by=by)
     p = F.col("daily_profit")
-    stats = trailing.agg(
+    stats = trailing.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_p"), F.stddev_samp(p).alias("sd_p"),
         F.regr_slope(p, F.col("idx")).alias("slope"), F.sum("revenue").alias("revenue"),
         F.sum("orders").alias("orders"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    velocity = profit_velocity(trailing)
+    velocity = profit_velocity(trailing, by=by)
     when = (F.broadcast(latest_order_day(ledger)) if as_of is None
             else ledger.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of")))
     m = F.element_at(F.array(*[F.lit(x) for x in SEASONAL_FACTORS]), F.month("as_of"))
@@ -116,10 +133,12 @@ def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: i
     season = base * (F.col("m") - 1)
     clamp = F.least(F.lit(0.95), F.greatest(F.lit(0.5), F.lit(1.0) - F.try_divide(F.col("sd_p"), F.col("mean_p"))))
     confidence = F.when(F.col("mean_p") == 0, F.lit(50.0)).otherwise(r1(F.lit(100.0) * clamp))
-    df = (stats.where(F.col("n") >= 2).crossJoin(velocity).crossJoin(when).withColumn("m", m)
+    enough = stats.where(F.col("n") >= 2)
+    paired = enough.join(velocity, list(by)) if by else enough.crossJoin(velocity)
+    df = (paired.crossJoin(when).withColumn("m", m)
           .withColumn("base", base).withColumn("trend", trend).withColumn("season", season))
     return df.select(
-        r2(F.col("base") + F.col("trend") + F.col("season")).alias("predicted_profit"),
+        *by, r2(F.col("base") + F.col("trend") + F.col("season")).alias("predicted_profit"),
         confidence.alias("confidence"),
         F.when(F.col("slope") > 0, "increasing").otherwise("decreasing").alias("direction"),
         r2("base").alias("base"), r2("trend").alias("trend"), r2("season").alias("season"),

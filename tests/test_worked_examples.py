@@ -176,3 +176,22 @@ def test_family_demand_tiers(spark):
     splash = got[("Body Splash", "All Body Splashes")]
     assert (splash.units, splash.orders, splash.score, splash.tier) == (2, 1, 1.8, "Low")
     assert ("Boxed Perfume", "All Boxed Perfumes") not in got
+
+
+def test_forecast_per_series_equals_forecast_of_each_series(spark):
+    from attar.sources.tables import ShopTables
+    from tests.conftest import data_dir
+    ledger_df = ShopTables(spark, data_dir("sf0.01")).ledger
+    as_of = dt.date(2025, 6, 30)
+    per = {r.order_type: r for r in ledger.profit_forecast_30d(ledger_df, as_of=as_of, by=("order_type",)).collect()}
+    assert len(per) >= 2
+    for order_type, row in per.items():
+        alone = ledger.profit_forecast_30d(ledger_df.where(F.col("order_type") == order_type), as_of=as_of).first()
+        assert row.asDict() == {"order_type": order_type, **alone.asDict()}
+    series = ("order_type",)
+    slopes = ledger.profit_trend_slope(
+        ledger.trailing_active_days(ledger.daily_sales(ledger_df, by=series), by=series), by=series).collect()
+    for r in slopes:
+        one = ledger_df.where(F.col("order_type") == r.order_type)
+        alone = ledger.profit_trend_slope(ledger.trailing_active_days(ledger.daily_sales(one))).first()
+        assert (r.days, r.slope, r.direction) == (alone.days, alone.slope, alone.direction)
