@@ -67,3 +67,8 @@ def ledger_dashboard_insights(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_report_summary(spark: SparkSession, root: str) -> DataFrame:
     return L.ledger_report_summary(_ledger(spark, root))
+
+
+def profit_forecast_by_order_type(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-day profit forecast for each order type as stored, to compare retail with wholesale."""
+    return L.profit_forecast_30d(_ledger(spark, root), by=("order_type",))
