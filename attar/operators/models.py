@@ -177,14 +177,15 @@ def _assembled(data: PriceData, df: DataFrame) -> DataFrame:
 
 def fit_price_tree(data: PriceData, max_depth: int = 12, seed: int = 42) -> DecisionTreeRegressionModel:
     """A regression tree of the order total on the one-hot features (training rows)."""
-    est = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=max_depth, seed=seed)
+    est = DecisionTreeRegressor(featuresCol="features", labelCol=LABEL, maxDepth=max_depth, seed=seed,
+                                cacheNodeIds=True)
     return est.fit(_assembled(data, data.train))
 
 
 def fit_price_forest(data: PriceData, trees: int = 100, max_depth: int = 8, seed: int = 42) -> RandomForestRegressionModel:
     """A random forest (bagged trees over all features) of the order total (training rows)."""
     est = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=max_depth,
-                                featureSubsetStrategy="all", seed=seed)
+                                featureSubsetStrategy="all", seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
     return est.fit(_assembled(data, data.train))
 
 

@@ -32,9 +32,22 @@ def _cleaned(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return ledger, profiling.clean_ledger(ledger, fixed)
 
 
+def _spread(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows reused by iterative fitting, spread over at least the cluster's default parallelism.
+
+    A small table read from one file is one partition, which would leave every
+    fitting pass to a single core; large inputs already have enough partitions
+    and are left as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _price_data(spark: SparkSession, root: str) -> M.PriceData:
     ledger, clean = _cleaned(spark, root)
-    rows = train_test_split(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _spread(spark, train_test_split(clean))
     # Cleaning leaves the category columns untouched, so their vocabulary comes from the raw ledger.
     return M.PriceData(rows, fit_one_hot(ledger))
 
@@ -100,7 +113,7 @@ def train_price_models(spark: SparkSession, root: str) -> DataFrame:
 def _profit_rows(spark: SparkSession, root: str) -> DataFrame:
     _, clean = _cleaned(spark, root)
     rows = planning.order_profit(clean, keep=[t for t in M.PROFIT_TERMS if t != "is_wholesale"])
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return _spread(spark, rows)
 
 
 def profit_linear_model(spark: SparkSession, root: str) -> DataFrame:
