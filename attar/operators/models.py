@@ -68,12 +68,24 @@ class LinearModel:
         return cls(doc["terms"], doc["coefficients"], doc["intercept"], doc["means"], doc["stds"], doc["info"])
 
 
+# Sums per aggregate pass: Spark keeps an aggregate inside generated code only up to
+# spark.sql.codegen.maxFields (100) buffer fields, so wide Gram matrices take several passes.
+GRAM_SUMS_PER_PASS = 90
+
+
 def _gram(rows: DataFrame, zs: list[Column], y: Column) -> tuple[np.ndarray, np.ndarray, int]:
-    """One aggregate pass: ``Z'Z`` and ``Z'y`` of the given columns (a p x p system) and the row count."""
+    """``Z'Z`` and ``Z'y`` of the given columns (a p x p system) and the row count.
+
+    The sums are split over passes of at most ``GRAM_SUMS_PER_PASS`` each, so
+    every pass is a generated-code aggregate; callers pass persisted rows.
+    """
     p = len(zs)
-    agg = rows.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.sum(zs[i] * zs[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)],
-                   *[F.sum(zs[i] * y).alias(f"b{i}") for i in range(p)]).first()
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(zs[i] * zs[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
+    sums += [F.sum(zs[i] * y).alias(f"b{i}") for i in range(p)]
+    agg = {}
+    for start in range(0, len(sums), GRAM_SUMS_PER_PASS):
+        agg.update(rows.agg(*sums[start:start + GRAM_SUMS_PER_PASS]).first().asDict())
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):

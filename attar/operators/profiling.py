@@ -9,6 +9,8 @@ values would not fit. All statistics of one kind are computed in one pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,23 +165,60 @@ def _pair_corr(a: str, b: str) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
+def feature_pattern_sums(clean: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Per pattern of present features (at most 2^k rows): row count, mean-shifted sums and
+    cross products, and each feature's minimum and maximum.
+
+    A few dozen plain sums per row, so the pass stays inside generated code.
+    """
+    k = len(features)
+    means = clean.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)])
+    d = [F.coalesce(F.col(c) - F.col(f"m{i}"), F.lit(0.0)) for i, c in enumerate(features)]
+    pattern = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(features)),
+                  F.lit(0))
+    return (clean.crossJoin(F.broadcast(means))  # one row of means
+            .groupBy(pattern.alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 *[F.sum(d[i]).alias(f"s{i}") for i in range(k)],
+                 *[F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)],
+                 *[F.min(c).alias(f"lo{i}") for i, c in enumerate(features)],
+                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(features)]))
+
+
+def _pair_r(rows: list, i: int, j: int) -> float | None:
+    """Pearson r of features i and j over the patterns holding both; None if undefined."""
+    mask = (1 << i) | (1 << j)
+    held = [r for r in rows if r["pattern"] & mask == mask]
+    n = sum(r["n"] for r in held)
+    if n < 2:
+        return None
+    lo_i, hi_i = min(r[f"lo{i}"] for r in held), max(r[f"hi{i}"] for r in held)
+    lo_j, hi_j = min(r[f"lo{j}"] for r in held), max(r[f"hi{j}"] for r in held)
+    if lo_i == hi_i or lo_j == hi_j:
+        return None
+    if i == j:
+        return 1.0
+    sa, sb = sum(r[f"s{i}"] for r in held), sum(r[f"s{j}"] for r in held)
+    saa, sbb = sum(r[f"p{i}_{i}"] for r in held), sum(r[f"p{j}_{j}"] for r in held)
+    sab = sum(r[f"p{min(i, j)}_{max(i, j)}"] for r in held)
+    va, vb = saa - sa * sa / n, sbb - sb * sb / n
+    if va <= 0 or vb <= 0:
+        return None
+    return (sab - sa * sb / n) / math.sqrt(va * vb)
+
+
 def correlation_matrix(clean: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Pearson correlation of every ordered pair of features (diagonal included), long form."""
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    aggs = [_pair_corr(a, b).alias(f"{a}__{b}") for a, b in pairs]
-    aggs += [F.try_divide(F.stddev_samp(a), F.stddev_samp(a)).alias(f"{a}__{a}") for a in features]
-    wide = clean.agg(*aggs)
-    entries = []
-    for a in features:
-        for b in features:
-            if a == b:
-                value = F.when(F.col(f"{a}__{a}").isNotNull(), F.lit(1.0))
-            else:
-                first, second = sorted([a, b], key=features.index)
-                value = F.col(f"{first}__{second}")
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                    value.cast("double").alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    """Pearson correlation of every ordered pair of features (diagonal included), long form.
+
+    Each pair uses the rows where both features are present; NULL when a pair has
+    fewer than two such rows or a side is constant on them. The data pass is
+    :func:`feature_pattern_sums`; its result has at most 2^k rows however large
+    the input, and the k x k coefficients are read off it directly.
+    """
+    rows = [r.asDict() for r in feature_pattern_sums(clean, features).collect()]
+    k = len(features)
+    out = [(features[a], features[b], _pair_r(rows, min(a, b), max(a, b))) for a in range(k) for b in range(k)]
+    return clean.sparkSession.createDataFrame(out, "feature_a string, feature_b string, r double")
 
 
 def _corr_sql(a: str, b: str) -> str:
