@@ -2,19 +2,21 @@
 
 Layout under a state folder::
 
-    snapshots/version=<n>/   the table after commit n (Parquet)
-    statuses/version=<n>/    the per-change statuses of commit n
-    commits/                 append-only (version, batch_id) rows
+    snapshots/<attempt>/     the table written by one attempt (Parquet)
+    statuses/<attempt>/      that attempt's per-change statuses
+    commits/                 append-only (version, batch_id, snapshot) rows
 
-A commit is visible only once its rows are in ``commits``; a run that dies
-after writing a snapshot but before committing leaves an unreferenced
-folder, and the next run starts again from the last committed version. So a
+A commit is visible only once its rows are in ``commits``, which also name
+the snapshot folder of each version. A run that dies, or is refused, after
+writing its snapshot leaves an unreferenced attempt folder, and the next run
+starts again from the last committed version under a new attempt name. So a
 restart never loses or re-applies a batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -43,21 +45,24 @@ def apply_batches(spark: SparkSession, table: DataFrame, changes: DataFrame, sta
     version = 0
     base, pending = table, changes
     if commits is not None:
-        version = commits.agg(F.max("version")).first()[0] or 0
-        base = spark.read.parquet(os.path.join(state_dir, "snapshots", f"version={version}"))
+        latest = commits.orderBy(F.desc("version")).select("version", "snapshot").first()
+        version = latest["version"]
+        base = spark.read.parquet(latest["snapshot"])
         pending = changes.join(commits.select("batch_id").distinct(), "batch_id", "left_anti")
     batch_ids = pending.select("batch_id").distinct()
     if batch_ids.isEmpty():
         return spark.createDataFrame([], changes.select("change_id").schema).limit(0)
     new_version = version + 1
+    attempt = f"version={new_version}-{uuid.uuid4().hex[:12]}"
     new_table, statuses = apply(base, pending)
-    snap = os.path.join(state_dir, "snapshots", f"version={new_version}")
+    snap = os.path.join(state_dir, "snapshots", attempt)
     new_table.write.parquet(snap)
     if validate is not None:
         validate(spark.read.parquet(snap))
-    stat_path = os.path.join(state_dir, "statuses", f"version={new_version}")
+    stat_path = os.path.join(state_dir, "statuses", attempt)
     statuses.write.parquet(stat_path)
-    batch_ids.select(F.lit(new_version).alias("version"), "batch_id").write.mode("append").parquet(commits_path)
+    (batch_ids.select(F.lit(new_version).alias("version"), "batch_id", F.lit(snap).alias("snapshot"))
+     .write.mode("append").parquet(commits_path))
     return spark.read.parquet(stat_path)
 
 
@@ -66,5 +71,4 @@ def latest_snapshot(spark: SparkSession, state_dir: str) -> DataFrame | None:
     commits = _try_read(spark, os.path.join(state_dir, "commits"))
     if commits is None:
         return None
-    version = commits.agg(F.max("version")).first()[0]
-    return spark.read.parquet(os.path.join(state_dir, "snapshots", f"version={version}"))
+    return spark.read.parquet(commits.orderBy(F.desc("version")).first()["snapshot"])

@@ -106,3 +106,19 @@ def test_simple_edits(spark):
     deleted, st3 = mt.delete_rows(cat, ch, mt.PRODUCTS)
     gone = {r.product_id for r in st3.where("status = 'deleted'").collect()}
     assert deleted.count() == cat.count() - len(gone)
+
+
+def test_refused_batches_leave_the_table_unchanged_and_retry_works(spark):
+    t = ShopTables(spark, data_dir("sf0.001"))
+    state_dir = tempfile.mkdtemp(prefix="attar-test-state-")
+    before = apply_table_changes(spark, t.catalog, t.product_changes.where("batch_id = 0"), mt.PRODUCTS, state_dir)
+    snap = sorted(tuple(r) for r in latest_snapshot(spark, state_dir).collect())
+    # A starting table holding one key twice (made up for the test) makes the next commit invalid.
+    doubled = t.catalog.unionByName(t.catalog.limit(1))
+    other = tempfile.mkdtemp(prefix="attar-test-state-")
+    with pytest.raises(ValueError):
+        apply_table_changes(spark, doubled, t.product_changes, mt.PRODUCTS, other)
+    assert latest_snapshot(spark, other) is None
+    with pytest.raises(ValueError):
+        apply_table_changes(spark, doubled, t.product_changes, mt.PRODUCTS, other)
+    assert before.count() > 0 and sorted(tuple(r) for r in latest_snapshot(spark, state_dir).collect()) == snap
