@@ -17,6 +17,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from attar.functions.exprs import MONEY_TYPE
@@ -31,13 +32,15 @@ def _sink(out_dir: str):
     return write
 
 
-def _run(stream: DataFrame, out_dir: str, mode: str, available_now: bool = True,
-         max_files_per_trigger: int | None = None):
+def _run(stream: DataFrame, out_dir: str, mode: str, every: str | None = None) -> StreamingQuery:
+    """Start the stream. Without ``every``, process everything available, then stop (and wait);
+    with ``every`` (for example ``"30 seconds"``), keep running on that interval and return the query."""
     writer = (stream.writeStream.outputMode(mode).foreachBatch(_sink(out_dir))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
@@ -69,13 +72,13 @@ def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame
 
 
 def run_live_metrics(spark: SparkSession, source: str, out_dir: str,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
     """Process every ledger file available under ``source`` into the running dashboard totals."""
     ledger = _source(spark, source, "ledger", max_files_per_trigger)
     totals = ledger.agg(F.coalesce(F.sum(F.col("total_price").cast(MONEY_TYPE)), F.lit(0)).alias("revenue_dec"),
                         F.count(F.lit(1)).alias("orders"),
                         F.min("order_date").alias("first_ts"), F.max("order_date").alias("last_ts"))
-    _run(totals, out_dir, "complete")
+    return _run(totals, out_dir, "complete", every)
 
 
 def live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def live_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_daily_sales(spark: SparkSession, source: str, out_dir: str, late_days: int = 45,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
     """Process ledger files into per-day revenue and orders, accepting rows up to ``late_days`` late.
 
     The watermark trails the newest order date seen by ``late_days + 1`` days;
@@ -113,7 +116,7 @@ def run_daily_sales(spark: SparkSession, source: str, out_dir: str, late_days: i
              .agg(F.sum(F.col("total_price").cast(MONEY_TYPE)).alias("revenue_dec"),
                   F.count(F.lit(1)).alias("orders"))
              .select("day", "revenue_dec", "orders"))
-    _run(daily, out_dir, "update")
+    return _run(daily, out_dir, "update", every)
 
 
 DAILY_STATE = "day date, revenue_dec decimal(38,10), orders bigint"
@@ -129,12 +132,12 @@ def daily_sales_now(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_product_units(spark: SparkSession, source: str, out_dir: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
     """Process order-row files into running order rows and units per product key."""
     orders = _source(spark, source, "shop_orders", max_files_per_trigger)
     per = (orders.where(F.col("product_id").isNotNull()).groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
-    _run(per, out_dir, "update")
+    return _run(per, out_dir, "update", every)
 
 
 def product_units_now(spark: SparkSession, out_dir: str) -> DataFrame:

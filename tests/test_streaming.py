@@ -97,3 +97,22 @@ def test_streams_before_any_input(spark):
     assert ls.daily_sales_now(spark, os.path.join(out, "daily")).count() == 0
     ls.run_product_units(spark, src, os.path.join(out, "units"))
     assert ls.product_units_now(spark, os.path.join(out, "units")).count() == 0
+
+
+def test_continuous_run_picks_up_new_files(spark):
+    root = data_dir("sf0.001")
+    staged, src = tempfile.mkdtemp(prefix="attar-staged-"), tempfile.mkdtemp(prefix="attar-src-")
+    parts = _write_parts(os.path.join(root, "ledger.parquet"), staged, 2, "received_at")
+    os.link(parts[0], os.path.join(src, os.path.basename(parts[0])))
+    out = tempfile.mkdtemp(prefix="attar-out-")
+    query = ls.run_live_metrics(spark, src, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = ls.live_metrics(spark, out).first().total_orders
+        os.link(parts[1], os.path.join(src, os.path.basename(parts[1])))
+        query.processAllAvailable()
+        assert ls.live_metrics(spark, out).first().total_orders > first
+    finally:
+        query.stop()
+    expected = L.ledger_metrics(spark.read.parquet(*parts)).drop("profit_margin").first()
+    assert ls.live_metrics(spark, out).first() == expected
