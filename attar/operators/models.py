@@ -329,14 +329,17 @@ PRODUCT_PRICE_FEATURES = {"category_encoded": 0.0, "demand_score": 50.0, "stock_
                           "competitor_price": 0.0, "cost": 0.0}
 
 
+def product_price_features(products: DataFrame, defaults: dict[str, float] = PRODUCT_PRICE_FEATURES) -> DataFrame:
+    """The five product features (missing or NULL ones take their defaults) and their vector."""
+    filled = products.withColumns({
+        name: F.coalesce((F.col(name) if name in products.columns else F.lit(None)).cast("double"), F.lit(value))
+        for name, value in defaults.items()})
+    return VectorAssembler(inputCols=list(defaults), outputCol="features").transform(filled)
+
+
 def score_product_prices(products: DataFrame, model, defaults: dict[str, float] = PRODUCT_PRICE_FEATURES) -> DataFrame:
-    """Apply a supplied price model to five product features, filling the documented defaults."""
-    filled = products
-    for name, value in defaults.items():
-        col = F.col(name) if name in products.columns else F.lit(None)
-        filled = filled.withColumn(name, F.coalesce(col.cast("double"), F.lit(value)))
-    vec = VectorAssembler(inputCols=list(defaults), outputCol="features").transform(filled)
-    return model.transform(vec).drop("features")
+    """Apply a supplied price model to the five product features, filling the documented defaults."""
+    return model.transform(product_price_features(products, defaults)).drop("features")
 
 
 def model_paths(root: str) -> dict[str, str]:

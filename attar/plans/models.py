@@ -191,34 +191,19 @@ def score_order_prices(spark: SparkSession, root: str) -> DataFrame:
 def score_product_prices(spark: SparkSession, root: str) -> DataFrame:
     """Score catalog products with a five-feature price model.
 
-    The model is fitted here on the catalog itself (price on encoded type and
-    stock level), standing in for a model supplied by the caller; the scoring
-    step fills the documented defaults for features a product lacks.
+    The model is fitted here on the catalog itself (price on the encoded type and
+    the stock level), standing in for a model supplied by the caller; scoring
+    fills the documented defaults for the features a product lacks.
     """
-    catalog = ShopTables(spark, root).catalog
-    feats = (StringIndexer(inputCol="_type", outputCol="category_encoded", handleInvalid="keep")
-             .fit(catalog.withColumn("_type", F.lower(F.trim("type"))))
-             .transform(catalog.withColumn("_type", F.lower(F.trim("type"))))
-             .withColumn("stock_level", F.col("stock").cast("double")))
-    training = M.score_product_prices(feats, _Identity()).where(F.col("unit_price").isNotNull())
-    model = LinearRegression(featuresCol="features", labelCol="unit_price", regParam=0.0).fit(
-        _vector(training))
-    return (M.score_product_prices(feats, model)
+    catalog = ShopTables(spark, root).catalog.withColumn("_type", F.lower(F.trim("type")))
+    indexer = StringIndexer(inputCol="_type", outputCol="category_encoded", handleInvalid="keep").fit(catalog)
+    products = indexer.transform(catalog).withColumn("stock_level", F.col("stock").cast("double"))
+    training = M.product_price_features(products).where(F.col("unit_price").isNotNull())
+    model = LinearRegression(featuresCol="features", labelCol="unit_price", regParam=0.0).fit(training)
+    return (M.score_product_prices(products, model)
             .select("product_id", *M.PRODUCT_PRICE_FEATURES, F.col("prediction").alias("predicted_price")))
 
 
-class _Identity:
-    """A do-nothing transformer used to reuse the default-filling step before fitting."""
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df
-
-
-def _vector(df: DataFrame) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-    return VectorAssembler(inputCols=list(M.PRODUCT_PRICE_FEATURES), outputCol="features").transform(df)
-
-
 def profit_plan_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Scenario plans using the profit regression's prediction for the mean order as profit per order."""
     t = ShopTables(spark, root)

@@ -78,3 +78,17 @@ def test_score_order_prices(spark):
     assert scored.count() == t.price_requests.count()
     assert scored.where("status = 'ok' AND prediction IS NOT NULL").count() == known
     assert scored.where("status = 'unknown_product' AND prediction IS NULL").count() == t.price_requests.count() - known
+
+
+def test_score_product_prices_fills_defaults(spark):
+    from pyspark.ml.regression import LinearRegression
+    # Made-up training rows: price = 10 + 2 * stock_level, other features at their defaults.
+    train = spark.createDataFrame([(float(s), 10.0 + 2.0 * s) for s in range(0, 200, 7)],
+                                  "stock_level double, unit_price double")
+    model = LinearRegression(featuresCol="features", labelCol="unit_price", regParam=0.0).fit(
+        M.product_price_features(train))
+    products = spark.createDataFrame([("A", 50.0), ("B", None)], "product_id string, stock_level double")
+    got = {r.product_id: r for r in M.score_product_prices(products, model).collect()}
+    assert abs(got["A"].prediction - 110.0) < 1e-6
+    assert got["B"].stock_level == 100.0 and abs(got["B"].prediction - 210.0) < 1e-6
+    assert (got["B"].demand_score, got["B"].category_encoded, got["B"].cost) == (50.0, 0.0, 0.0)
