@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attar.functions import money_sum, r2, round_half_even, safe_div
+from attar.functions import money_sum, r2, round_half_even
 from attar.operators.sales import product_totals, with_order_day
 from attar.operators.sql_snippets import day_first, money
 
