@@ -1,7 +1,7 @@
 """Reusable DuckDB SQL fragments for the reference queries beside each operator.
 
-The reference queries restate an operator's contract in plain SQL so tests
-can compare the Spark plan against an independent engine.
+Each reference query states in plain SQL what its operator returns, so tests
+can compare the Spark plan with an independent engine.
 """
 
 # Day-first d/M/yyyy text as a DATE; anything else (other formats,
