@@ -40,3 +40,60 @@ def test_div_round_half_even(spark, total, count, expected):
 def test_day_first_date(spark, text, expected):
     df = spark.createDataFrame([(text,)], "d string")
     assert df.select(day_first_date("d")).first()[0] == expected
+
+
+def _half_even(total: int, count: int) -> int:
+    from fractions import Fraction
+    return round(Fraction(total, count))  # Python rounds a Fraction's halves to even
+
+
+def test_div_round_half_even_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cases = []
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.integers(-10**9, 10**9), st.integers(1, 10**6))
+    def collect(total, count):
+        cases.append((total, count))
+
+    collect()
+    df = spark.createDataFrame(cases, "t bigint, n bigint")
+    got = df.select("t", "n", div_round_half_even(F.col("t"), F.col("n")).alias("r")).collect()
+    assert all(r.r == _half_even(r.t, r.n) for r in got)
+
+
+def test_day_first_date_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=400, deadline=None, database=None)
+    @given(st.one_of(
+        st.tuples(st.integers(0, 35), st.integers(0, 14), st.integers(1, 9999)).map(
+            lambda t: f"{t[0]}/{t[1]}/{t[2]:04d}"),
+        st.tuples(st.integers(1, 31), st.integers(1, 12), st.integers(2000, 2030)).map(
+            lambda t: f"{t[0]:02d}/{t[1]:02d}/{t[2]}"),
+        st.text(alphabet="0123456789/- ", max_size=12)))
+    def collect(text):
+        texts.append(text)
+
+    collect()
+
+    def expected(text):
+        parts = text.split("/")
+        if len(parts) != 3 or not all(p.isdigit() for p in parts):
+            return None
+        d, m, y = parts
+        if not (1 <= len(d) <= 2 and 1 <= len(m) <= 2 and len(y) == 4):
+            return None
+        try:
+            return dt.date(int(y), int(m), int(d))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    for r in df.select("d", day_first_date("d").alias("p")).collect():
+        assert r.p == expected(r.d), r.d
