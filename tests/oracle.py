@@ -18,7 +18,8 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).fetchdf()
 
 

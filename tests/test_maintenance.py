@@ -122,3 +122,37 @@ def test_refused_batches_leave_the_table_unchanged_and_retry_works(spark):
     with pytest.raises(ValueError):
         apply_table_changes(spark, doubled, t.product_changes, mt.PRODUCTS, other)
     assert before.count() > 0 and sorted(tuple(r) for r in latest_snapshot(spark, state_dir).collect()) == snap
+
+
+def test_apply_changes_random_histories(spark):
+    """Random edit histories over a few keys (so keys repeat heavily) agree with the replay."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    histories = []
+    change = st.tuples(st.sampled_from(["insert", "update", "delete", "Update", ""]),
+                       st.sampled_from(["K1", "K2", "K3", None]),
+                       st.one_of(st.none(), st.sampled_from(["n1", "n2"])),
+                       st.one_of(st.none(), st.floats(0, 100, allow_nan=False)),
+                       st.integers(0, 3))
+
+    @settings(max_examples=25, deadline=None, database=None)
+    @given(st.lists(change, min_size=1, max_size=25), st.sets(st.sampled_from(["K1", "K2", "K3"])))
+    def collect(changes, start_keys):
+        histories.append((changes, start_keys))
+
+    collect()
+    rows, base_rows = [], []
+    for h, (changes, start_keys) in enumerate(histories):
+        for key in sorted(start_keys):
+            base_rows.append((f"{h}-{key}", "old", "b", "s", 1.0, "T", 7))
+        for seq, (op, key, name, price, batch) in enumerate(changes):
+            k = None if key is None else f"{h}-{key}"
+            rows.append((len(rows) + 1, batch, seq + 1, op, k, name, None, None, price, None, None))
+    changes_df = spark.createDataFrame(rows, SCHEMAS["product_changes"])
+    table = spark.createDataFrame(base_rows, SCHEMAS["catalog"])
+    state, expected = replay([r.asDict() for r in table.collect()], [r.asDict() for r in changes_df.collect()],
+                             mt.PRODUCTS)
+    new_table, statuses = mt.apply_changes(table, changes_df, mt.PRODUCTS, chunk_rows=2)
+    assert {r.change_id: r.status for r in statuses.collect()} == expected
+    assert {r.product_id: r.asDict() for r in new_table.collect()} == state
