@@ -416,3 +416,39 @@ SELECT m.total_orders, m.total_revenue, m.estimated_profit, m.profit_margin, m.a
        (SELECT CAST(count(*) FILTER (WHERE tier IN ('Very High', 'High')) AS BIGINT) FROM g) AS strong_family_groups
 FROM m LEFT JOIN f ON true
 """
+
+
+PROFIT_FORECAST_BY_ORDER_TYPE_SQL = f"""
+WITH d AS (SELECT order_type, CAST(order_date AS DATE) AS day, {money('total_price')} AS revenue,
+                  CAST(count(*) AS BIGINT) AS orders
+           FROM ledger WHERE order_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, 0.6 * revenue AS daily_profit,
+             row_number() OVER (PARTITION BY order_type ORDER BY day DESC) AS newest_first FROM d),
+t AS (SELECT order_type, day, revenue, orders, daily_profit,
+             row_number() OVER (PARTITION BY order_type ORDER BY day) - 1 AS idx
+      FROM r WHERE newest_first <= 30),
+c AS (SELECT order_type, count(*) AS n FROM t GROUP BY 1),
+v AS (SELECT t.order_type, c.n, avg(daily_profit) FILTER (WHERE idx < 7) AS f,
+             avg(daily_profit) FILTER (WHERE idx >= c.n - 7) AS l
+      FROM t JOIN c ON t.order_type = c.order_type GROUP BY t.order_type, c.n),
+vel AS (SELECT order_type, CASE WHEN n >= 14 AND f > 0 THEN (l - f) / f * 100 ELSE 0.0 END AS velocity FROM v),
+s AS (SELECT order_type, count(*) AS n, avg(daily_profit) AS mp, stddev_samp(daily_profit) AS sd,
+             regr_slope(daily_profit, idx) AS slope, sum(revenue) AS revenue, sum(orders) AS orders,
+             min(day) AS first_day, max(day) AS last_day FROM t GROUP BY 1),
+w AS (SELECT CAST(max(order_date) AS DATE) AS as_of FROM ledger),
+x AS (SELECT s.*, vel.velocity,
+             ([0.85, 0.90, 0.95, 1.00, 1.05, 1.10, 1.15, 1.20, 1.10, 1.05, 1.25, 1.35])[month(w.as_of)] AS m
+      FROM s JOIN vel ON s.order_type = vel.order_type, w WHERE s.n >= 2),
+y AS (SELECT *, mp * 30 AS base, slope * 30 * 15 AS trend FROM x),
+z AS (SELECT *, base * (m - 1) AS season FROM y)
+SELECT order_type, round_even((base + trend + season) * 100.0, 0) / 100.0 AS predicted_profit,
+       CASE WHEN mp = 0 THEN 50.0
+            ELSE round_even(100.0 * least(0.95, greatest(0.5, 1.0 - sd / mp)) * 10.0, 0) / 10.0 END AS confidence,
+       CASE WHEN slope > 0 THEN 'increasing' ELSE 'decreasing' END AS direction,
+       round_even(base * 100.0, 0) / 100.0 AS base, round_even(trend * 100.0, 0) / 100.0 AS trend,
+       round_even(season * 100.0, 0) / 100.0 AS season, round_even(mp * 100.0, 0) / 100.0 AS avg_daily_profit,
+       round_even(revenue / orders * 100.0, 0) / 100.0 AS avg_order_value,
+       round_even(velocity * 10.0, 0) / 10.0 AS velocity, m AS seasonal_factor,
+       CAST(orders AS BIGINT) AS orders, first_day, last_day
+FROM z
+"""

@@ -89,4 +89,6 @@ JOBS_WITH_SQL = {
     "dashboard_snapshot": (ingest.dashboard_snapshot, kpis.DASHBOARD_SNAPSHOT_SQL),
     "ledger_dashboard_insights": (ledger_jobs.ledger_dashboard_insights, ledger.LEDGER_DASHBOARD_INSIGHTS_SQL),
     "ledger_report_summary": (ledger_jobs.ledger_report_summary, ledger.LEDGER_REPORT_SUMMARY_SQL),
+    "profit_forecast_by_order_type": (ledger_jobs.profit_forecast_by_order_type,
+                                      ledger.PROFIT_FORECAST_BY_ORDER_TYPE_SQL),
 }
