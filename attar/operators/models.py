@@ -73,6 +73,14 @@ class LinearModel:
 GRAM_SUMS_PER_PASS = 90
 
 
+def aggregate_in_passes(rows: DataFrame, exprs: list[Column], per_pass: int = GRAM_SUMS_PER_PASS) -> dict:
+    """One-row aggregates evaluated in passes of at most ``per_pass`` expressions, as one dict."""
+    out = {}
+    for start in range(0, len(exprs), per_pass):
+        out.update(rows.agg(*exprs[start:start + per_pass]).first().asDict())
+    return out
+
+
 def _gram(rows: DataFrame, zs: list[Column], y: Column) -> tuple[np.ndarray, np.ndarray, int]:
     """``Z'Z`` and ``Z'y`` of the given columns (a p x p system) and the row count.
 
@@ -83,9 +91,7 @@ def _gram(rows: DataFrame, zs: list[Column], y: Column) -> tuple[np.ndarray, np.
     sums = [F.count(F.lit(1)).alias("n")]
     sums += [F.sum(zs[i] * zs[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
     sums += [F.sum(zs[i] * y).alias(f"b{i}") for i in range(p)]
-    agg = {}
-    for start in range(0, len(sums), GRAM_SUMS_PER_PASS):
-        agg.update(rows.agg(*sums[start:start + GRAM_SUMS_PER_PASS]).first().asDict())
+    agg = aggregate_in_passes(rows, sums)
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):
@@ -165,8 +171,9 @@ def fit_price_linear(data: PriceData) -> LinearModel:
     """Least squares of the order total on the features scaled by their training mean and deviation."""
     exprs = data.feature_exprs
     names = data.spec.names
-    stats = data.train.agg(*[F.avg(exprs[n]).alias(f"m{i}") for i, n in enumerate(names)],
-                           *[F.stddev_pop(exprs[n]).alias(f"s{i}") for i, n in enumerate(names)]).first()
+    # A mean keeps 2 buffer fields and a deviation 3, so 18 features fit one generated-code pass.
+    stats = aggregate_in_passes(data.train, [F.avg(exprs[n]).alias(f"m{i}") for i, n in enumerate(names)]
+                                + [F.stddev_pop(exprs[n]).alias(f"s{i}") for i, n in enumerate(names)], per_pass=36)
     means = [float(stats[f"m{i}"] or 0.0) for i in range(len(names))]
     stds = [float(stats[f"s{i}"] or 0.0) for i in range(len(names))]
     scaled_exprs = {n: F.coalesce(scaled(exprs[n], F.lit(m), F.lit(s)), F.lit(0.0))
