@@ -178,14 +178,19 @@ def invalid_date_rows(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("dropped_rows"))
 
 
-def sales_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """The sales report page as one long table of (section, rank, label, value, share)."""
+def sales_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                 base: DataFrame | None = None) -> DataFrame:
+    """The sales report page as one long table of (section, rank, label, value, share).
+
+    ``base`` may hold an already materialised :func:`report_base`, so the
+    sections read the order rows once between them.
+    """
     def section(df: DataFrame, name: str, label: str, value: str, share=None) -> DataFrame:
         return df.select(F.lit(name).alias("section"), F.col("rank").cast("int").alias("rank"),
                          F.col(label).cast("string").alias("label"), F.col(value).cast("long").alias("value"),
                          (share if share is not None else F.lit(None)).cast("double").alias("share"))
 
-    base = report_base(orders, catalog, shoppers)
+    base = base if base is not None else report_base(orders, catalog, shoppers)
     order = {"top": [F.desc_nulls_last("units"), F.asc("name")], "bottom": [F.asc_nulls_last("units"), F.asc("name")]}
     names = _units_by_name(base, catalog)
     top = top_k_ranked(names, order["top"], 10)

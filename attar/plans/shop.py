@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from attar.operators import demand, inventory, kpis, reports, sales, trends
+from attar.session import checkpoint_root
 from attar.sources.tables import ShopTables
 
 
@@ -104,8 +105,15 @@ def monthly_order_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """The sales report; its shared rollup is checkpointed once, so the order rows are read once.
+
+    Catalyst prunes each section's copy of the rollup differently, so without the
+    checkpoint every section would scan and shuffle the order rows again.
+    """
     t = ShopTables(spark, root)
-    return reports.sales_report(t.shop_orders, t.catalog, t.shoppers)
+    checkpoint_root(spark)
+    base = reports.report_base(t.shop_orders, t.catalog, t.shoppers).checkpoint(eager=True)
+    return reports.sales_report(t.shop_orders, t.catalog, t.shoppers, base=base)
 
 
 def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -25,3 +25,14 @@ def test_filters_reach_the_scan(spark):
     schemas, filters = _scans(ledger.order_type_patterns(spark, data_dir("sf0.01")))
     assert schemas == ["struct<order_type:string,total_price:double,total_quantity:double>"]
     assert filters == ["[IsNotNull(order_type)]"]
+
+
+def test_reports_scan_the_order_rows_once(spark):
+    """The report's sections read one checkpointed rollup instead of re-reading the order rows."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows in the static plan
+    try:
+        for job in (shop.sales_report,):
+            plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+            assert len(re.findall(r"FileScan parquet[^\n]*shop_orders", plan)) <= 1, job.__name__
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
