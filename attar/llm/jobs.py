@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.llm import decontamination, sharding
+from attar.llm import decontamination, sharding, token_counts, url_filter
+from attar.llm.url_filter import Rule
+
+#: Top-level domains and sections that the page filter decides without the classifier.
+PAGE_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,3 +34,18 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def count_document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of every whole document, and whether they exceed a context of ``limit`` tokens."""
+    vocabulary = token_counts.read_vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    rows = _table(spark, root, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.add_token_counts(rows, vocabulary)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
