@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.llm import decontamination, sharding, token_counts, url_filter
+from attar.llm import decontamination, pii, quality, sharding, token_counts, url_filter
 from attar.llm.url_filter import Rule
 
 #: Top-level domains and sections that the page filter decides without the classifier.
@@ -49,3 +49,17 @@ def judge_pages(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = _table(spark, root, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def measure_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality counts of every whole document, and whether the rules keep it."""
+    measured = quality.measure(_table(spark, root, "documents").select("doc_id", "text"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in every whole document."""
+    found = pii.find_private(_table(spark, root, "documents").select("doc_id", "text"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(pii.listed(exact), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
