@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.llm import decontamination, pii, quality, sharding, token_counts, url_filter
+from attar.llm import byte_bpe, decontamination, pii, quality, sharding, token_counts, url_filter
 from attar.llm.url_filter import Rule
 
 #: Top-level domains and sections that the page filter decides without the classifier.
@@ -63,3 +63,10 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["exact"])
     count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(pii.listed(exact), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
+
+
+def encode_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of every whole document, and of the bytes they decode to."""
+    vocabulary = token_counts.read_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return byte_bpe.digest(encoded, vocabulary)
