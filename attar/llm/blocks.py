@@ -31,11 +31,11 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[Dat
     return documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")).repartition("block"), n
 
 
-def pack(*arrays: np.ndarray | bytes) -> bytes:
+def pack(*arrays: np.ndarray | bytes, level: int = 1) -> bytes:
     """Several arrays in one compressed message."""
     parts = [a if isinstance(a, bytes) else a.tobytes() for a in arrays]
     sizes = np.array([len(p) for p in parts], dtype=np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(parts))
+    return zstandard.ZstdCompressor(level=level).compress(sizes + b"".join(parts))
 
 
 def unpack(message: bytes, *kinds: type | None) -> list:

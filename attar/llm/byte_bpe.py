@@ -20,11 +20,14 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from attar.llm.blocks import in_blocks, pack, unpack
 from attar.llm.token_counts import SPLIT_PATTERN
 
+#: Smaller blocks take less memory; larger ones send fewer words.
+BLOCK_BYTES = 10 << 20
+
 _split = regex.compile(SPLIT_PATTERN).findall
 
 
@@ -70,22 +73,24 @@ def _texts(table: pa.Table) -> list[str]:
     return [t or "" for t in table.column("text").to_pylist()]
 
 
-def encode(documents: DataFrame, vocabulary: bytes) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: bytes, digests: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``ids``, the tokens of the whole text.
 
     ``vocabulary`` is the content of a rank file, whose size is fixed. Each
     match of the split pattern is encoded separately, without special tokens.
     Null and empty texts have no ids; repeated rows are encoded alike; other
     columns pass through, but one named ``ids`` or ``block`` is replaced or dropped.
+    With ``digests``, the same tasks decode the ids again and return what
+    ``digest`` would instead of them.
     """
     documents = documents.drop("ids", "block")
     held = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    blocks, n = in_blocks(documents)
+    blocks, n = in_blocks(documents, BLOCK_BYTES)
 
     def ask(table: pa.Table) -> pa.Table:
         own = BlockWords(_texts(table), n)
         ends = [*own.starts[1:].tolist(), len(own.words)]
-        sent = [pack(np.array([len(w.encode()) for w in own.words[s:e]], np.int32), "".join(own.words[s:e]).encode())
+        sent = [pack(np.array([len(w.encode()) for w in own.words[s:e]], np.int32), "".join(own.words[s:e]).encode(), level=6)
                 for s, e in zip(own.starts.tolist(), ends)]
         return pa.table({"bucket": pa.array(own.buckets, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(sent), pa.int32()),
                          "words": pa.array(sent[:len(own.buckets)], pa.binary())})
@@ -98,7 +103,7 @@ def encode(documents: DataFrame, vocabulary: bytes) -> DataFrame:
             words = [joined[s:e] for s, e in zip([0, *ends], ends)]
             ids.update({w: encode_word(w.decode()) for w in words if w not in ids})
             own = [ids[w] for w in words]
-            answers.append(pack(np.array([len(i) for i in own], np.int32), np.array([t for i in own for t in i], np.int32)))
+            answers.append(pack(np.array([len(i) for i in own], np.int32), np.array([t for i in own for t in i], np.int32), level=6))
         return pa.table({"bucket": table["bucket"], "block": table["block"], "answer": pa.array(answers, pa.binary())})
 
     def reassemble(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -116,29 +121,39 @@ def encode(documents: DataFrame, vocabulary: bytes) -> DataFrame:
             lengths.append(int(sizes.sum()))
             values.append(flat[np.repeat(start[places] - ends + sizes, sizes) + np.arange(lengths[-1])])
         column = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values), pa.int32()))
-        return table.drop_columns(["text", "block"]).append_column("ids", column)
+        encoded = table.drop_columns(["text", "block"]).append_column("ids", column)
+        return _decode(encoded, held.value) if digests else encoded
 
     asked = blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, words binary")
     answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, block int, answer binary")
-    schema = blocks.drop("text", "block").schema.add("ids", ArrayType(IntegerType()))
+    rest = blocks.drop("text", "block").schema
+    schema = _digest_schema(rest) if digests else rest.add("ids", ArrayType(IntegerType()))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
 
 
+def _digest_schema(rest: StructType) -> StructType:
+    return rest.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+
+
+def _decode(table: pa.Table, vocabulary: bytes) -> pa.Table:
+    """Join ids with the bytes of their tokens; digest both sides of the join."""
+    token_bytes = _token_bytes(vocabulary)
+    sizes, ids_sha, decoded_sha = [], [], []
+    for ids in table.column("ids"):
+        own = ids.values.to_numpy()
+        sizes.append(len(own))
+        ids_sha.append(hashlib.sha256(" ".join(map(str, own.tolist())).encode()).hexdigest())
+        decoded_sha.append(hashlib.sha256(b"".join(token_bytes[own])).hexdigest())
+    return (table.drop_columns(["ids"]).append_column("n_tokens", pa.array(sizes, pa.int64()))
+            .append_column("ids_sha256", pa.array(ids_sha, pa.string())).append_column("decoded_sha256", pa.array(decoded_sha, pa.string())))
+
+
 def digest(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """Decode ``ids`` and replace them by n_tokens and the SHA-256 of the ids and of the decoded bytes."""
     held = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = _token_bytes(held.value)
-        numbers = np.array([str(i) for i in range(len(token_bytes))], dtype=object)
         for batch in batches:
-            ids = [i.values.to_numpy() for i in batch.column("ids")]
-            rest = [c for c in batch.schema.names if c != "ids"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([hashlib.sha256(" ".join(numbers[i]).encode()).hexdigest() for i in ids], pa.string()),
-                 pa.array([hashlib.sha256(b"".join(token_bytes[i])).hexdigest() for i in ids], pa.string())],
-                names=[*rest, "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    schema = encoded.drop("ids").schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
-    return encoded.mapInArrow(decode, schema)
+            yield from _decode(pa.Table.from_batches([batch]), held.value).to_batches()
+
+    return encoded.mapInArrow(decode, _digest_schema(encoded.drop("ids").schema))

@@ -68,8 +68,7 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the token ids of every whole document, and of the bytes they decode to."""
     vocabulary = token_counts.read_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return byte_bpe.digest(encoded, vocabulary)
+    return byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), vocabulary, digests=True)
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
