@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,50 @@ def unpack(message: bytes, *kinds: type | None) -> list:
     ends = np.cumsum(np.frombuffer(data, np.int64, len(kinds))) + 8 * len(kinds)
     starts = [8 * len(kinds), *ends[:-1]]
     return [data[s:e] if k is None else np.frombuffer(data[s:e], k) for k, s, e in zip(kinds, starts, ends)]
+
+
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by bucket, then by hash; the buckets present, and where each begins and ends."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((hashes, bucket))
+    present, starts = np.unique(bucket[order], return_index=True)
+    return order, present, np.append(starts, len(order))
+
+
+def messages(kind: str, buckets: np.ndarray, block: int, sent: list[bytes]) -> pa.Table:
+    return pa.table({"bucket": pa.array(buckets, pa.int32()), "block": pa.array([block] * len(sent), pa.int32()), kind: pa.array(sent, pa.binary())})
+
+
+def send_hashes(hashes: list[np.ndarray], block: int, buckets: int) -> pa.Table:
+    """Each distinct hash of a block once, as the 32 bits that its bucket does not imply, and whether the block repeats it."""
+    distinct, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+    order, present, ends = by_bucket(distinct, buckets)
+    short, again = (distinct[order] >> np.uint64(32)).astype(np.uint32), counts[order] > 1
+    return messages("sent", present, block, [pack(short[s:e], np.packbits(again[s:e])) for s, e in zip(ends, ends[1:])])
+
+
+def find_repeated(table: pa.Table) -> pa.Table:
+    """For every hash sent to a bucket, whether it occurs again anywhere.
+
+    Two hashes may share their bucket and 32 bits by chance; callers compare
+    what is behind the hashes.
+    """
+    parts = [unpack(m, np.uint32, np.uint8) for m in table["sent"].to_pylist()]
+    _, inverse, counts = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True, return_counts=True)
+    again, at = counts[inverse] > 1, 0
+    answers = []
+    for short, inside in parts:
+        twice = again[at:at + len(short)] | np.unpackbits(inside, count=len(short)).astype(bool)
+        answers.append(pack(np.packbits(twice), np.array([len(short)], np.int64)))
+        at += len(short)
+    return pa.table({"bucket": table["bucket"], "block": table["block"], "answer": pa.array(answers, pa.binary())})
+
+
+def repeated_hashes(hashes: list[np.ndarray], answers: pa.Table, buckets: int) -> np.ndarray:
+    """Those of the hashes that a block sent which occur again, sorted."""
+    distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
+    order, *_ = by_bucket(distinct, buckets)
+    parts = [unpack(m, np.uint8, np.int64) for m in answers.sort_by("bucket")["answer"].to_pylist()]
+    again = np.zeros(len(distinct), bool)
+    again[order] = np.concatenate([np.zeros(0, bool), *[np.unpackbits(bits, count=int(n[0])).astype(bool) for bits, n in parts]])
+    return distinct[again]

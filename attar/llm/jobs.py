@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.llm import byte_bpe, decontamination, pii, quality, sharding, substring_dedup, token_counts, url_filter
+from attar.llm import byte_bpe, decontamination, pii, quality, sharding, similarity_join, substring_dedup, token_counts, url_filter
 from attar.llm.url_filter import Rule
 
 #: Top-level domains and sections that the page filter decides without the classifier.
@@ -74,3 +74,8 @@ def encode_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every whole document without strings of 100 bytes that occur earlier in the corpus."""
     return substring_dedup.remove_repeats(_table(spark, root, "documents"))
+
+
+def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicates that every document belongs to."""
+    return similarity_join.link_documents(_table(spark, root, "documents"))

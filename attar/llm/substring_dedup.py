@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from attar.llm.blocks import in_blocks, pack, unpack
+from attar.llm.blocks import by_bucket, find_repeated, in_blocks, messages, pack, repeated_hashes, send_hashes, unpack
 from attar.llm.hashing import prefix_sums, span_hashes
 
 #: Every distance below 57 is the difference of two of these modulo 57 (a perfect difference set).
@@ -65,39 +65,6 @@ class Block:
         return found
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by bucket, then by hash; the buckets present, and where each begins and ends."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-    order = np.lexsort((hashes, bucket))
-    present, starts = np.unique(bucket[order], return_index=True)
-    return order, present, np.append(starts, len(order))
-
-
-def _messages(kind: str, buckets: np.ndarray, block: int, sent: list[bytes]) -> pa.Table:
-    return pa.table({"bucket": pa.array(buckets, pa.int32()), "block": pa.array([block] * len(sent), pa.int32()), kind: pa.array(sent, pa.binary())})
-
-
-def send_samples(block: Block, buckets: int) -> pa.Table:
-    """Each distinct sample of the block once, shortened to the bits that its bucket does not imply."""
-    hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *block.samples()]), return_counts=True)
-    order, present, ends = _by_bucket(hashes, buckets)
-    short, again = (hashes[order] >> np.uint64(32)).astype(np.uint32), counts[order] > 1
-    return _messages("sent", present, block.number, [pack(short[s:e], np.packbits(again[s:e])) for s, e in zip(ends, ends[1:])])
-
-
-def rank_samples(table: pa.Table) -> pa.Table:
-    """For every sample of a bucket, whether its string occurs again anywhere."""
-    parts = [unpack(m, np.uint32, np.uint8) for m in table["sent"].to_pylist()]
-    values, inverse, counts = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True, return_counts=True)
-    again, at = counts[inverse] > 1, 0
-    answers = []
-    for short, inside in parts:
-        twice = again[at:at + len(short)] | np.unpackbits(inside, count=len(short)).astype(bool)
-        answers.append(pack(np.packbits(twice), np.array([len(short)], np.int64)))
-        at += len(short)
-    return pa.table({"bucket": table["bucket"], "block": table["block"], "answer": pa.array(answers, pa.binary())})
-
-
 def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
     """The suffixes that may have a twin, as fragments of text, each distinct fragment once.
 
@@ -105,12 +72,7 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
     travel along and come back with the answer.
     """
     samples = block.samples()
-    hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *samples]))
-    order, *_ = _by_bucket(hashes, buckets)
-    parts = [unpack(m, np.uint8, np.int64) for m in answers.sort_by("bucket")["answer"].to_pylist()]
-    repeated = np.zeros(len(hashes), bool)
-    repeated[order] = np.concatenate([np.zeros(0, bool), *[np.unpackbits(bits, count=int(n[0])).astype(bool) for bits, n in parts]])
-    hot = hashes[repeated]
+    hot = repeated_hashes(samples, answers, buckets)
 
     rows = []  # document, first and last window, smallest anchor and hash of each run of windows
     for d, own in enumerate(samples):
@@ -140,7 +102,7 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
     repeats = np.stack([doc[~new], start[~new], end[~new] + block.length - 1]).astype(np.int32)
 
     doc, start, end = doc[new], start[new], end[new]
-    order, present, ends = _by_bucket(anchor[new], buckets)
+    order, present, ends = by_bucket(anchor[new], buckets)
     ids = np.array([k[1] if k[0] else np.iinfo(np.int64).min for k in block.keys], np.int64)
     sent = []
     for s, e in zip(ends, ends[1:]):
@@ -149,7 +111,7 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
         sent.append(pack(ids[doc[own]], doc[own].astype(np.int32), start[own].astype(np.int32), (end - start)[own].astype(np.int32), text, b""))
     if repeats.size:
         present, sent = np.append(present, block.number % buckets), [*sent, pack(b"", b"", b"", b"", b"", repeats)]
-    return _messages("sent", present, block.number, sent)
+    return messages("sent", present, block.number, sent)
 
 
 def sort_suffixes(table: pa.Table, length: int) -> pa.Table:
@@ -213,8 +175,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     blocks, n = in_blocks(documents.select("doc_id", "text"))
     sent, asked = "bucket int, block int, sent binary", "bucket int, block int, answer binary"
-    samples = blocks.groupBy("block").applyInArrow(lambda t: send_samples(Block(t, length), n), sent)
-    ranks = samples.groupBy("bucket").applyInArrow(rank_samples, asked)
+    samples = blocks.groupBy("block").applyInArrow(lambda t: send_hashes(Block(t, length).samples(), t["block"][0].as_py(), n), sent)
+    ranks = samples.groupBy("bucket").applyInArrow(find_repeated, asked)
     suffixes = blocks.groupBy("block").cogroup(ranks.groupBy("block")).applyInArrow(lambda t, a: send_suffixes(Block(t, length), a, n), sent)
     repeats = suffixes.groupBy("bucket").applyInArrow(lambda t: sort_suffixes(t, length), asked)
 
