@@ -94,7 +94,9 @@ def _candidates(table: pa.Table, answers: pa.Table, k: int, percent: int, bucket
     signs, sketches, elements = [], [], []
     for i, own in zip(block.ids, block.sets):
         mine = block.signs.pop(i, np.zeros(0, np.uint64))
-        mine = mine[np.isin(mine, shared)].view(np.int64)
+        if len(shared):
+            mine = mine[shared[np.minimum(np.searchsorted(shared, mine), len(shared) - 1)] == mine]
+        mine = (mine if len(shared) else mine[:0]).view(np.int64)
         signs.append(mine)
         sketches.append(sketch(own) if len(mine) else None)
         elements.append(own.view(np.int64) if len(mine) else None)
