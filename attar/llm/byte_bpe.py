@@ -26,7 +26,7 @@ from attar.llm.blocks import in_blocks, pack, unpack
 from attar.llm.token_counts import SPLIT_PATTERN
 
 #: Smaller blocks take less memory; larger ones send fewer words.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 14 << 20
 
 _split = regex.compile(SPLIT_PATTERN).findall
 

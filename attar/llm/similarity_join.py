@@ -164,25 +164,25 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
         lambda t, a: _candidates(t, a, k, percent, n),
         "doc_id long, n_shingles long, set_id long, signs array<long>, sketch array<long>, elements array<long>").checkpoint()
 
-    sets = rows.where(F.size("signs") > 0).dropDuplicates(["set_id"])
-    signed = sets.select("set_id", F.col("n_shingles").alias("size"), "sketch", F.size("signs").alias("degree"), F.explode("signs").alias("sign"))
-    hub = F.max(F.struct("degree", "set_id", "size", "sketch"))
-    hubs = signed.groupBy("sign").agg(hub.alias("hub"), F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least != most")
-    groups = signed.join(hubs.select("sign", "hub"), "sign").checkpoint()
-    spokes = (groups.select(F.col("hub.set_id").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.sketch").alias("a_sketch"),
-                            F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"))
-              .where((F.col("a") != F.col("b")) & _could_link(percent)).select("a", "b").distinct())
-    links = _verified(spokes, sets, percent).checkpoint()
+    shared = rows.where(F.size("signs") > 0)
+    signed = shared.select(F.explode("signs").alias("sign"), "set_id", F.col("n_shingles").alias("size"), F.size("signs").alias("degree"))
+    hubs = (signed.groupBy("sign").agg(F.max(F.struct("degree", "set_id", "size")).alias("hub"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+            .where("least != most").select("sign", "hub"))
+    groups = signed.drop("degree").join(hubs, "sign").checkpoint()
+    near = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
+    spokes = groups.where(near & (F.col("set_id") != F.col("hub.set_id"))).select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    elements = shared.select("set_id", "elements").dropDuplicates(["set_id"])
+    links = _verified(spokes, elements, percent).checkpoint()
     labels = components(links)
 
-    placed = groups.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "sign", "set_id", "size", "sketch", F.coalesce("label", "set_id").alias("label"))
+    placed = groups.select("sign", "set_id", "size").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     open_signs = placed.groupBy("sign").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("sign")
-    placed = placed.join(open_signs, "sign").checkpoint()
+    sketches = shared.select("set_id", "sketch").dropDuplicates(["set_id"])
+    placed = placed.join(open_signs, "sign").distinct().join(sketches, "set_id")
     left, right = (placed.select("sign", *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch", "label")], F.col("set_id").alias(c)) for c in "ab")
     apart = (F.col("a_label") < F.col("b_label")) & _could_link(percent)
     rest = left.join(right, "sign").where(apart).select("a", "b").distinct()
-    labels = components(links.union(_verified(rest, sets, percent)).checkpoint())
+    labels = components(links.union(_verified(rest, elements, percent)).checkpoint())
 
     named = rows.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("label", "set_id"))
