@@ -24,8 +24,6 @@ from attar.session import checkpoint_root
 
 #: 64-bit words of the parity sketch that bounds how much two sets differ.
 SKETCH = 8
-#: Parts beyond the number that two similar sets can differ in; a set with more empty parts signs those too.
-SPARE = 3
 
 
 def shingles(text: bytes, k: int) -> np.ndarray:
@@ -50,15 +48,28 @@ def _most(band: int, percent: int) -> int:
     return (100 - percent) * 2 * largest // (100 + percent)
 
 
+def _spare(most: int, percent: int) -> int:
+    """Parts beyond those that can differ: three, and twice the empty parts to expect in the smallest set of a band.
+
+    Two similar sets agree in more parts than this. A set with no more empty
+    parts than this therefore shares one that is not empty; only the rare set
+    with more must sign its empty parts.
+    """
+    t = percent / 100
+    return 3 + math.ceil(2 * most * math.exp(-t * t * (1 + t) / (2 * (1 - t))))
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """One hash for each part of the domain and size band: the part's elements, or its emptiness where that may matter."""
     found = []
     for band in bands(len(elements), percent):
-        parts = _most(band, percent) + 1 + SPARE
+        most = _most(band, percent)
+        spare = _spare(most, percent)
+        parts = most + 1 + spare
         part = ((elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums, here = np.add.reduceat(elements * (elements | np.uint64(1)), starts), part[starts]
-        if parts - len(here) > SPARE:
+        if parts - len(here) > spare:
             empty = np.setdiff1d(np.arange(parts), here)
             sums, here = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(here, empty)
         found.append(gram_hashes(np.stack([sums, here.astype(np.uint64) + np.uint64(band << 40)], axis=1).ravel(), 2)[::2])
