@@ -59,12 +59,21 @@ def messages(kind: str, buckets: np.ndarray, block: int, sent: list[bytes]) -> p
     return pa.table({"bucket": pa.array(buckets, pa.int32()), "block": pa.array([block] * len(sent), pa.int32()), kind: pa.array(sent, pa.binary())})
 
 
-def send_hashes(hashes: list[np.ndarray], block: int, buckets: int) -> pa.Table:
-    """Each distinct hash of a block once, as the 32 bits that its bucket does not imply, and whether the block repeats it."""
-    distinct, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+def send_hashes(hashes: list[np.ndarray], block: int, buckets: int, owners: list[int] | None = None) -> pa.Table:
+    """Each distinct hash of a block once, as the 32 bits that its bucket does not imply, and whether the block repeats it.
+
+    With ``owners``, a name for each array, only hashes of different owners
+    count as repeated, so copies of an owner in other blocks do not.
+    """
+    distinct, first, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_index=True, return_counts=True)
+    tags = np.zeros(0, np.uint32)
+    if owners is not None:
+        names = (np.array(owners, np.int64).view(np.uint64) & np.uint64(2**32 - 1)).astype(np.uint32)
+        tags = np.repeat(names, [len(h) for h in hashes])[first]
     order, present, ends = by_bucket(distinct, buckets)
     short, again = (distinct[order] >> np.uint64(32)).astype(np.uint32), counts[order] > 1
-    return messages("sent", present, block, [pack(short[s:e], np.packbits(again[s:e])) for s, e in zip(ends, ends[1:])])
+    tags = tags[order] if owners is not None else tags
+    return messages("sent", present, block, [pack(short[s:e], np.packbits(again[s:e]), tags[s:e]) for s, e in zip(ends, ends[1:])])
 
 
 def find_repeated(table: pa.Table) -> pa.Table:
@@ -73,11 +82,17 @@ def find_repeated(table: pa.Table) -> pa.Table:
     Two hashes may share their bucket and 32 bits by chance; callers compare
     what is behind the hashes.
     """
-    parts = [unpack(m, np.uint32, np.uint8) for m in table["sent"].to_pylist()]
-    _, inverse, counts = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True, return_counts=True)
-    again, at = counts[inverse] > 1, 0
+    parts = [unpack(m, np.uint32, np.uint8, np.uint32) for m in table["sent"].to_pylist()]
+    values, tags = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+    tags = tags if len(tags) else np.arange(len(values))
+    order = np.argsort(values, kind="stable")
+    new = np.concatenate([[True], values[order][1:] != values[order][:-1]])
+    starts = np.flatnonzero(new)
+    differ = np.minimum.reduceat(tags[order], starts) != np.maximum.reduceat(tags[order], starts)
+    again, at = np.zeros(len(values), bool), 0
+    again[order] = differ[np.cumsum(new) - 1]
     answers = []
-    for short, inside in parts:
+    for short, inside, _ in parts:
         twice = again[at:at + len(short)] | np.unpackbits(inside, count=len(short)).astype(bool)
         answers.append(pack(np.packbits(twice), np.array([len(short)], np.int64)))
         at += len(short)

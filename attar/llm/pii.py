@@ -112,7 +112,7 @@ def find_tokens(documents: list[str], spans: list[list[tuple[int, int, int]]]) -
                 skip.append((seen[alike], n))
             seen[alike] = n
     pairs = lambda p: np.array(p, dtype=np.int64).reshape(-1, 2)
-    return Tokens(np.array(rows, dtype=np.int64).reshape(-1, 3), np.array(features, dtype=float).reshape(len(rows), -1),
+    return Tokens(np.array(rows, dtype=np.int64).reshape(-1, 3), np.array(features, dtype=float).reshape(-1, len(_features(""))),
                   np.array(labels, dtype=np.int64), pairs(chain), pairs(skip))
 
 

@@ -98,6 +98,10 @@ class SetBlock:
         self.signs = {i: signatures(s, percent) for i, s in distinct.items()}
 
 
+def _ask(block: SetBlock, number: int, buckets: int) -> pa.Table:
+    return send_hashes(list(block.signs.values()), number, buckets, list(block.signs))
+
+
 def _candidates(table: pa.Table, answers: pa.Table, k: int, percent: int, buckets: int) -> pa.Table:
     """Every document with its set's name and size; a set that shares signatures comes along, once in a block."""
     block = SetBlock(table, k, percent)
@@ -169,7 +173,7 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
     checkpoint_root(documents.sparkSession)
     blocks, n = in_blocks(documents.select("doc_id", "text"))
     sent = blocks.groupBy("block").applyInArrow(
-        lambda t: send_hashes(list(SetBlock(t, k, percent).signs.values()), t["block"][0].as_py(), n), "bucket int, block int, sent binary")
+        lambda t: _ask(SetBlock(t, k, percent), t["block"][0].as_py(), n), "bucket int, block int, sent binary")
     answers = sent.groupBy("bucket").applyInArrow(find_repeated, "bucket int, block int, answer binary")
     rows = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda t, a: _candidates(t, a, k, percent, n),
