@@ -46,7 +46,7 @@ def _units_by_name(rollup: DataFrame, catalog: DataFrame) -> DataFrame:
     per_product = rollup.groupBy("product_id").agg(F.sum("units").alias("units"))
     names = catalog.select("product_id", "name").where(F.col("name").isNotNull())
     return (per_product.join(names, "product_id", "inner")
-            .groupBy("name").agg(F.sum("units").cast("long").alias("units")))
+            .groupBy("name").agg(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units")))
 
 
 def _units_by_city(rollup: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def top_products(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, k:
 
 
 _UNITS_BY_NAME_SQL = """
-SELECT c.name, CAST(sum(o.quantity) AS BIGINT) AS units
+SELECT c.name, CAST(coalesce(sum(o.quantity), 0) AS BIGINT) AS units
 FROM shop_orders o JOIN catalog c ON o.product_id = c.product_id
 JOIN shoppers s ON o.customer_id = s.customer_id
 WHERE c.name IS NOT NULL GROUP BY c.name

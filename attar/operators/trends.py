@@ -22,7 +22,7 @@ def monthly_product_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     # Undated rows are dropped through an aggregate column, so each date is parsed once.
     per = (with_order_day(orders).where(F.col("product_id").isNotNull())
            .groupBy("product_id", F.trunc("order_day", "month").alias("month"))
-           .agg(F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("orders"),
+           .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"), F.count(F.lit(1)).alias("orders"),
                 F.count("order_day").alias("_dated"))
            .where(F.col("_dated") > 0).drop("_dated"))
     return (per.join(catalog.select("product_id", "name"), "product_id", "inner")
@@ -31,7 +31,7 @@ def monthly_product_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 MONTHLY_PRODUCT_SALES_SQL = f"""
 SELECT o.product_id, c.name, date_trunc('month', o.d)::DATE AS month,
-       CAST(sum(o.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS orders
+       CAST(coalesce(sum(o.quantity), 0) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS orders
 FROM (SELECT *, {day_first('order_date')} AS d FROM shop_orders) o
 JOIN catalog c ON o.product_id = c.product_id
 WHERE o.d IS NOT NULL GROUP BY o.product_id, c.name, date_trunc('month', o.d)

@@ -195,3 +195,13 @@ def test_forecast_per_series_equals_forecast_of_each_series(spark):
         one = ledger_df.where(F.col("order_type") == r.order_type)
         alone = ledger.profit_trend_slope(ledger.trailing_active_days(ledger.daily_sales(one))).first()
         assert (r.days, r.slope, r.direction) == (alone.days, alone.slope, alone.direction)
+
+
+def test_month_with_only_null_quantities_sells_nothing(spark):
+    catalog = spark.createDataFrame([("P1", "Rose")], "product_id string, name string")
+    orders = spark.createDataFrame([("P1", "01/01/2025", 8), ("P1", "01/02/2025", 4), ("P1", "01/03/2025", None)],
+                                   "product_id string, order_date string, quantity long")
+    monthly = trends.monthly_product_sales(orders, catalog)
+    assert [r.units for r in monthly.orderBy("month").collect()] == [8, 4, 0]
+    r = trends.product_trends(monthly).first()
+    assert (r.slope, r.avg_monthly, r.last_units, r.months) == (-4.0, 4.0, 0, 3)
