@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from attar.operators import maintenance as mt
-from attar.session import new_run_dir
+from attar.session import new_run_dir, state_dir
 from attar.sources.sinks import write_table
-from attar.sources.snapshots import apply_batches
+from attar.sources.snapshots import all_statuses, apply_batches
 from attar.sources.tables import ShopTables
 
 
@@ -63,20 +63,22 @@ def _refuse_duplicate_keys(key: str):
 
 
 def apply_table_changes(spark: SparkSession, table: DataFrame, changes: DataFrame, spec: mt.TableSpec,
-                        state_dir: str) -> DataFrame:
-    """Apply all uncommitted change batches to the table kept under ``state_dir``; return statuses."""
-    return apply_batches(spark, table, changes, state_dir,
+                        folder: str) -> DataFrame:
+    """Apply all uncommitted change batches to the table kept under ``folder``; return their statuses."""
+    return apply_batches(spark, table, changes, folder,
                          lambda base, pending: mt.apply_changes(base, pending, spec),
                          _refuse_duplicate_keys(spec.key))
 
 
 def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return apply_table_changes(spark, t.catalog, t.product_changes, mt.PRODUCTS,
-                               new_run_dir(spark, "catalog_changes"))
+    """Bring the kept catalog up to date with the change batches; the status of every change, earlier runs' too."""
+    t, folder = ShopTables(spark, root), state_dir(spark, "catalog_changes", root)
+    applied = apply_table_changes(spark, t.catalog, t.product_changes, mt.PRODUCTS, folder)
+    return all_statuses(spark, folder, applied)
 
 
 def apply_shopper_changes(spark: SparkSession, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return apply_table_changes(spark, t.shoppers, t.shopper_changes, mt.CUSTOMERS,
-                               new_run_dir(spark, "customer_changes"))
+    """Bring the kept customer table up to date with the change batches; the status of every change, earlier runs' too."""
+    t, folder = ShopTables(spark, root), state_dir(spark, "customer_changes", root)
+    applied = apply_table_changes(spark, t.shoppers, t.shopper_changes, mt.CUSTOMERS, folder)
+    return all_statuses(spark, folder, applied)

@@ -1,15 +1,16 @@
 """Streaming jobs over the tables as they stand: each file present is one arrival.
 
-A production deployment points the same functions at the landing folder the
-files arrive in and keeps ``out_dir`` between runs; each run picks up only
-files it has not processed.
+With ``spark.attar.outputDir`` set, a job keeps its stream checkpoint and results
+between runs, and each run picks up only files it has not processed. A landing
+folder that files keep arriving in is read by the functions of
+``attar.streaming.ledger_stream``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attar.session import new_run_dir
+from attar.session import state_dir
 from attar.sources.tables import table_path
 from attar.streaming import ledger_stream as ls
 
@@ -21,18 +22,18 @@ def _file_pattern(root: str, table: str) -> str:
 
 
 def live_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "live_metrics")
+    out = state_dir(spark, "live_metrics", root)
     ls.run_live_metrics(spark, _file_pattern(root, "ledger"), out)
     return ls.live_metrics(spark, out)
 
 
 def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "daily_sales")
+    out = state_dir(spark, "daily_sales", root)
     ls.run_daily_sales(spark, _file_pattern(root, "ledger"), out)
     return ls.daily_sales_now(spark, out)
 
 
 def product_units_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = new_run_dir(spark, "product_units")
+    out = state_dir(spark, "product_units", root)
     ls.run_product_units(spark, _file_pattern(root, "shop_orders"), out)
     return ls.product_units_now(spark, out)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -81,3 +82,16 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, never-used folder for one run of ``job``."""
     return os.path.join(output_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def state_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its progress over the tables under ``root``.
+
+    With ``spark.attar.outputDir`` set, every run over the same tables gets the
+    same folder, so a job goes on where the last run stopped. Without it, each
+    run gets a new folder and starts afresh.
+    """
+    if not spark.conf.get(OUTPUT_DIR_CONF, None):
+        return new_run_dir(spark, job)
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), "state", f"{job}-{name}")

@@ -31,6 +31,12 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _statuses_of(snapshot: str) -> str:
+    """Where the attempt that wrote ``snapshot`` keeps its statuses."""
+    snapshots, attempt = os.path.split(snapshot)
+    return os.path.join(os.path.dirname(snapshots), "statuses", attempt)
+
+
 def apply_batches(spark: SparkSession, table: DataFrame, changes: DataFrame, state_dir: str,
                   apply: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
                   validate: Callable[[DataFrame], None] | None = None) -> DataFrame:
@@ -50,8 +56,8 @@ def apply_batches(spark: SparkSession, table: DataFrame, changes: DataFrame, sta
         base = spark.read.parquet(latest["snapshot"])
         pending = changes.join(commits.select("batch_id").distinct(), "batch_id", "left_anti")
     batch_ids = pending.select("batch_id").distinct()
-    if batch_ids.isEmpty():
-        return spark.createDataFrame([], changes.select("change_id").schema).limit(0)
+    if batch_ids.isEmpty():  # no rows, with the columns that statuses have
+        return apply(base, pending)[1].limit(0) if commits is None else spark.read.parquet(_statuses_of(latest["snapshot"])).limit(0)
     new_version = version + 1
     attempt = f"version={new_version}-{uuid.uuid4().hex[:12]}"
     new_table, statuses = apply(base, pending)
@@ -59,13 +65,23 @@ def apply_batches(spark: SparkSession, table: DataFrame, changes: DataFrame, sta
     new_table.write.parquet(snap)
     if validate is not None:
         validate(spark.read.parquet(snap))
-    stat_path = os.path.join(state_dir, "statuses", attempt)
+    stat_path = _statuses_of(snap)
     statuses.write.parquet(stat_path)
+    # One file, so that a commit is recorded whole or not at all.
     (batch_ids.select(F.lit(new_version).alias("version"), "batch_id", F.lit(snap).alias("snapshot"))
-     .write.mode("append").parquet(commits_path))
+     .repartition(1).write.mode("append").parquet(commits_path))
     return spark.read.parquet(stat_path)
 
 
+def all_statuses(spark: SparkSession, state_dir: str, otherwise: DataFrame) -> DataFrame:
+    """The statuses of every committed change, over all runs; ``otherwise`` before the first commit."""
+    commits = _try_read(spark, os.path.join(state_dir, "commits"))
+    if commits is None:
+        return otherwise
+    # One row for each run that committed.
+    return spark.read.parquet(*[_statuses_of(r["snapshot"]) for r in commits.select("snapshot").distinct().collect()])
+
+
 def latest_snapshot(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The table as of the last committed version, or None before the first commit."""
     commits = _try_read(spark, os.path.join(state_dir, "commits"))
