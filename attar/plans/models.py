@@ -32,17 +32,19 @@ def _cleaned(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return ledger, profiling.clean_ledger(ledger, fixed)
 
 
+#: Session setting for the number of partitions that models are fitted on.
+TRAINING_PARTITIONS_CONF = "spark.attar.trainingPartitions"
+
+
 def _spread(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Rows reused by iterative fitting, spread over at least the cluster's default parallelism.
+    """Rows reused by iterative fitting, dealt out and ordered by their own values.
 
-    A small table read from one file is one partition, which would leave every
-    fitting pass to a single core; large inputs already have enough partitions
-    and are left as they are.
+    Bagging draws by partition and position, so a forest would otherwise depend
+    on how the input files were split. Only ``spark.attar.trainingPartitions``
+    (32 unless set) decides; set it to a few times the cores of a large cluster.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    n = int(spark.conf.get(TRAINING_PARTITIONS_CONF, "32"))
+    return rows.repartition(n, *rows.columns).sortWithinPartitions(*rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _price_data(spark: SparkSession, root: str) -> M.PriceData:
