@@ -1,9 +1,8 @@
 """Which products will sell in the next 30 days, and which need restocking.
 
-The order rows are read once and reduced to one row per (product, day); the
-newest and oldest valid dates come from that reduced table (Spark reuses the
-same shuffle for both uses), and the per-product statistics are a second,
-small aggregate. The catalog is then the driving side of a left join, so
+The order rows are reduced to one row per (product, day); the newest and oldest
+valid dates come from that reduced table, and the per-product statistics are a
+second, small aggregate. Spark may read the orders once for each of the two. The catalog is then the driving side of a left join, so
 unsold products are scored too. No per-product loop, no driver round trip.
 """
 

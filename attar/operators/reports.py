@@ -223,7 +223,7 @@ def star_integrity_report(orders: DataFrame, catalog: DataFrame, shoppers: DataF
 
     The repeated-row check needs every row grouped by all its columns; all
     other checks are derived from that same grouping (distinct rows with their
-    multiplicity), so the order rows are scanned and shuffled once.
+    multiplicity), which Spark computes once for each family of checks.
     """
     distinct = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")

@@ -35,11 +35,6 @@ def profit_target_plan(spark: SparkSession, root: str) -> DataFrame:
     return planning.profit_target_plan(t.profit_targets, live, break_even_baseline(spark, root))
 
 
-def profit_plan_with_model(spark: SparkSession, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return planning.profit_plan_with_model(t.profit_targets, kpis.business_metrics(t.shop_orders, t.catalog))
-
-
 def price_quotes(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     return pricing.price_quotes(t.price_requests, t.catalog)
