@@ -1,14 +1,15 @@
 """Which products will sell in the next 30 days, and which need restocking.
 
-The order rows are reduced to one row per (product, day); the newest and oldest
-valid dates come from that reduced table, and the per-product statistics are a
-second, small aggregate. Spark may read the orders once for each of the two. The catalog is then the driving side of a left join, so
-unsold products are scored too. No per-product loop, no driver round trip.
+A first pass over the date column alone finds the newest and oldest valid date.
+The second reduces the order rows to one row per product, with partial sums on
+each task. The catalog is then the driving side of a left join, so unsold
+products are scored too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,50 +30,31 @@ class DemandRules:
     cheap_price: float = 80.0
 
 
-def _daily_product_units(orders: DataFrame) -> DataFrame:
-    """Rows, units and non-null quantities per (product, day).
-
-    Undated rows stay in the aggregate (under a NULL day) and are dropped by
-    the consumers: a filter on the parsed date before the aggregate would be
-    pushed into the scan and parse every date twice.
-    """
-    return (with_order_day(orders).groupBy("product_id", "order_day")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"),
-                 F.count("quantity").alias("quantities")))
-
-
-def _date_bounds(daily: DataFrame) -> DataFrame:
-    """Newest and oldest valid date, read off the per-(product, day) table.
-
-    Tying the bounds to the aggregate's ``rows`` column keeps them on that table,
-    so Spark reuses its shuffle instead of re-reading and re-parsing every order row.
-    """
-    day = F.when(F.col("rows") > 0, F.col("order_day"))
-    return daily.agg(F.max(day).alias("newest"), F.min(day).alias("oldest"))
+def _date_bounds(orders: DataFrame) -> tuple[date | None, date | None]:
+    """Newest and oldest valid order date; reads only the date column."""
+    return tuple(with_order_day(orders).agg(F.max("order_day"), F.min("order_day")).first())
 
 
-def _stats_from_daily(daily: DataFrame, catalog: DataFrame, bounds: DataFrame, recent_days: int) -> DataFrame:
-    known = daily.join(catalog.select("product_id", "unit_price"), "product_id", "inner")
+def _product_stats(orders: DataFrame, catalog: DataFrame, newest: date | None, recent_days: int) -> DataFrame:
     dated = F.col("order_day").isNotNull()
-    recent = F.col("order_day") >= F.date_sub("newest", recent_days)
-    return (known.crossJoin(F.broadcast(bounds))  # one row
-            .groupBy("product_id", "unit_price")
-            .agg(F.sum(F.when(dated, F.col("units"))).alias("units"),
-                 F.sum(F.when(dated, F.col("rows"))).alias("orders"),
-                 F.sum(F.when(dated, F.col("quantities"))).alias("quantities"),
-                 F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0)).alias("recent_units"))
+    recent = F.col("order_day") >= F.date_sub(F.lit(newest).cast("date"), recent_days)
+    # Undated rows are dropped through an aggregate column, so each date is parsed once.
+    return (with_order_day(orders).groupBy("product_id")
+            .agg(F.sum(F.when(dated, F.col("quantity"))).alias("units"),
+                 F.count("order_day").alias("orders"),
+                 F.count(F.when(dated, F.col("quantity"))).alias("quantities"),
+                 F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)).alias("recent_units"))
             .where(F.col("orders") > 0)
-            .select("product_id", F.col("units").cast("long").alias("units"),
-                    (F.col("units") * F.col("unit_price")).alias("revenue"),
+            .join(catalog.select("product_id", "unit_price"), "product_id")
+            .select("product_id", "units", (F.col("units") * F.col("unit_price")).alias("revenue"),
                     F.try_divide(F.col("units"), F.col("quantities")).alias("avg_order_size"),
-                    F.col("orders").cast("long").alias("orders"),
-                    F.col("recent_units").cast("long").alias("recent_units")))
+                    "orders", "recent_units"))
 
 
 def product_sales_stats(orders: DataFrame, catalog: DataFrame, rules: DemandRules = DemandRules()) -> DataFrame:
     """Per sold product (valid dates, known keys): units, revenue, mean order size, orders, recent units."""
-    daily = _daily_product_units(orders)
-    return _stats_from_daily(daily, catalog, _date_bounds(daily), rules.recent_days)
+    newest, _ = _date_bounds(orders)
+    return _product_stats(orders, catalog, newest, rules.recent_days)
 
 
 PRODUCT_SALES_STATS_SQL = f"""
@@ -100,10 +82,9 @@ def restock_action(pct: Column, predicted: Column, stock: Column, sold: Column)
 
 
 def _forecast_wide(orders: DataFrame, catalog: DataFrame, rules: DemandRules) -> DataFrame:
-    daily = _daily_product_units(orders)
-    bounds = _date_bounds(daily).where(F.col("newest").isNotNull())
-    stats = _stats_from_daily(daily, catalog, bounds, rules.recent_days)
-    span = F.greatest(F.lit(1), F.datediff("newest", "oldest"))
+    newest, oldest = _date_bounds(orders)
+    stats = _product_stats(orders, catalog, newest, rules.recent_days)
+    span = max(1, (newest - oldest).days) if newest else 1
     stock, price = F.col("stock"), F.col("unit_price")
     scarcity = F.lit(0.5) * F.coalesce(F.greatest(F.lit(0.0), F.lit(rules.scarcity_stock) - stock), F.lit(0.0))
     cheap = F.lit(0.3) * F.coalesce(F.greatest(F.lit(0.0), F.lit(rules.cheap_price) - price), F.lit(0.0))
@@ -123,7 +104,7 @@ def _forecast_wide(orders: DataFrame, catalog: DataFrame, rules: DemandRules) ->
     ], F.greatest(F.lit(5.0), s * 3))
     pct = F.when(sold, pct_sold).otherwise(F.greatest(F.lit(5.0), r1(s * 2)))
     predicted = F.when(sold, r1(units.cast("double") / span * rules.horizon_days)).otherwise(F.lit(0.0))
-    return (catalog.crossJoin(F.broadcast(bounds))  # one row; no valid dates gives no rows
+    return (catalog.where(F.lit(newest is not None))  # no valid dates give no rows
             .join(stats, "product_id", "left")
             .select(F.col("product_id"), F.col("name").alias("product_name"), F.col("type").alias("product_type"),
                     stock.alias("current_stock"), price.alias("unit_price"),

@@ -110,15 +110,18 @@ SELECT products, revenue, low_stock, product_types FROM k, r
 
 
 def profitability_features(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Shop-level inputs for profit planning (one row)."""
-    totals = _revenue_by_product(orders, catalog).agg(
-        F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
-        F.count("product_id").alias("products"))
-    buyers = orders.agg(F.count_distinct("customer_id").alias("customers"))
+    """Shop-level inputs for profit planning (one row); the orders are read once, for both keys."""
+    per_key = (orders.groupingSets([["product_id"], ["customer_id"]], "product_id", "customer_id")
+               .agg((F.grouping("product_id") == 0).alias("by_product"), F.count(F.lit(1)).alias("orders"),
+                    F.sum("quantity").alias("units")))
+    priced = per_key.join(catalog.select("product_id", "unit_price"), "product_id", "left")
+    totals = priced.agg(
+        F.coalesce(money_sum(F.col("units") * F.col("unit_price")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("by_product"), F.col("orders"))), F.lit(0)).alias("orders"),
+        F.count("product_id").alias("products"), F.count("customer_id").alias("customers"))
     price = catalog.agg(F.avg("unit_price").alias("avg_catalog_price"))
     o, c = F.col("orders"), F.col("customers")
-    return (totals.crossJoin(buyers).crossJoin(price)
+    return (totals.crossJoin(price)
             .select("revenue", "orders",
                     F.when(o > 0, F.col("revenue") / o).otherwise(0.0).alias("avg_order_value"),
                     "customers", "products",
@@ -142,25 +145,15 @@ FROM t, p
 
 
 def regional_monthly_metrics(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Orders, units and revenue per customer region and month, for dated order rows.
-
-    Rows are first reduced per (customer, product, month), so a customer with a
-    third of all orders reaches the customer join as a handful of rows.
-    """
+    """Orders, units and revenue per customer region and month, for dated order rows."""
+    joined = (with_order_day(orders).join(shoppers.select("customer_id", "region"), "customer_id", "left")
+              .join(catalog.select("product_id", "unit_price"), "product_id", "left")
+              .withColumn("revenue", F.col("quantity") * F.col("unit_price")))
     # Undated rows are dropped through an aggregate column, so each date is parsed once.
-    per_key = (with_order_day(orders)
-               .groupBy("customer_id", "product_id", F.trunc("order_day", "month").alias("month"))
-               .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
-                    F.count("order_day").alias("_dated"))
-               .where(F.col("_dated") > 0))
-    regions = shoppers.select("customer_id", "region")
-    prices = catalog.select("product_id", "unit_price")
-    joined = (per_key.join(regions, "customer_id", "left").join(prices, "product_id", "left")
-              .withColumn("revenue", F.col("units") * F.col("unit_price")))
-    return (joined.groupBy("region", "month")
-            .agg(F.sum("orders").cast("long").alias("orders"),
-                 F.sum("units").cast("long").alias("units"),
-                 F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue")))
+    return (joined.groupBy("region", F.trunc("order_day", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+                 F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"), F.count("order_day").alias("_dated"))
+            .where(F.col("_dated") > 0).drop("_dated"))
 
 
 REGIONAL_MONTHLY_METRICS_SQL = f"""

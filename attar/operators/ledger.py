@@ -82,17 +82,33 @@ FROM t
 """
 
 
+def _counted(trailing: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """The kept days with ``_n``, how many their series has (at most 30, so the window is small)."""
+    return trailing.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*(by or [F.lit(1)]))))
+
+
+def _week_means(week: int) -> tuple[Column, Column]:
+    """Mean daily profit of the first and of the last ``week`` kept days."""
+    p = F.col("daily_profit")
+    return F.avg(F.when(F.col("idx") < week, p)), F.avg(F.when(F.col("idx") >= F.col("_n") - week, p))
+
+
+def _has_velocity(n: Column, first: Column, week: int) -> Column:
+    return (F.coalesce(n, F.lit(0)) >= 2 * week) & (first > 0)
+
+
+def _velocity(ok: Column) -> Column:
+    """Percent change from the first mean ``f`` to the last ``l``, 0 where there is none."""
+    return F.when(ok, (F.col("l") - F.col("f")) / F.col("f") * 100).otherwise(0.0)
+
+
 def profit_velocity(trailing: DataFrame, week: int = 7, by: tuple[str, ...] = ()) -> DataFrame:
     """Percent change of mean daily profit from the first to the last ``week`` kept days (a row per series)."""
-    # At most 30 kept days per series, so counting them in a window is cheap.
-    series = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-    df = trailing.withColumn("_n", F.count(F.lit(1)).over(series)).groupBy(*by).agg(
-        F.first("_n").alias("_n"),
-        F.avg(F.when(F.col("idx") < week, F.col("daily_profit"))).alias("f"),
-        F.avg(F.when(F.col("idx") >= F.col("_n") - week, F.col("daily_profit"))).alias("l"))
-    ok = (F.coalesce(F.col("_n"), F.lit(0)) >= 2 * week) & (F.col("f") > 0)
+    first, last = _week_means(week)
+    df = _counted(trailing, by).groupBy(*by).agg(F.max("_n").alias("_n"), first.alias("f"), last.alias("l"))
+    ok = _has_velocity(F.col("_n"), F.col("f"), week)
     return df.select(*by, F.when(ok, F.col("f")).alias("first_mean"), F.when(ok, F.col("l")).alias("last_mean"),
-                     F.when(ok, (F.col("l") - F.col("f")) / F.col("f") * 100).otherwise(0.0).alias("velocity"))
+                     _velocity(ok).alias("velocity"))
 
 
 PROFIT_VELOCITY_SQL = f"""
@@ -118,24 +134,25 @@ def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: i
     ``as_of`` picks the seasonal month and defaults to the latest order date of
     the whole ledger. With ``by``, one forecast per series (leading columns).
     """
-    trailing = trailing_active_days(daily_sales(ledger, by=by), by=by)
-    p = F.col("daily_profit")
+    trailing = _counted(trailing_active_days(daily_sales(ledger, by=by), by=by), by)
+    p, week = F.col("daily_profit"), 7
+    first, last = _week_means(week)
     stats = trailing.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_p"), F.stddev_samp(p).alias("sd_p"),
         F.regr_slope(p, F.col("idx")).alias("slope"), F.sum("revenue").alias("revenue"),
-        F.sum("orders").alias("orders"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    velocity = profit_velocity(trailing, by=by)
-    when = (F.broadcast(latest_order_day(ledger)) if as_of is None
-            else ledger.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of")))
+        F.sum("orders").alias("orders"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        first.alias("f"), last.alias("l"))
+    # The newest day of any series is the ledger's; there is one row per series here.
+    newest = F.max("last_day").over(Window.partitionBy(F.lit(1)))
+    stats = stats.withColumn("as_of", newest if as_of is None else F.lit(as_of).cast("date"))
     m = F.element_at(F.array(*[F.lit(x) for x in SEASONAL_FACTORS]), F.month("as_of"))
     base = F.col("mean_p") * horizon
     trend = F.col("slope") * horizon * 15
     season = base * (F.col("m") - 1)
     clamp = F.least(F.lit(0.95), F.greatest(F.lit(0.5), F.lit(1.0) - F.try_divide(F.col("sd_p"), F.col("mean_p"))))
     confidence = F.when(F.col("mean_p") == 0, F.lit(50.0)).otherwise(r1(F.lit(100.0) * clamp))
-    enough = stats.where(F.col("n") >= 2)
-    paired = enough.join(velocity, list(by)) if by else enough.crossJoin(velocity)
-    df = (paired.crossJoin(when).withColumn("m", m)
+    df = (stats.where(F.col("n") >= 2).withColumn("m", m)
+          .withColumn("velocity", _velocity(_has_velocity(F.col("n"), F.col("f"), week)))
           .withColumn("base", base).withColumn("trend", trend).withColumn("season", season))
     return df.select(
         *by, r2(F.col("base") + F.col("trend") + F.col("season")).alias("predicted_profit"),

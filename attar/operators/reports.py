@@ -1,10 +1,11 @@
 """Sales-report and dashboard views over the joined sales.
 
-The report rows are order rows whose product and customer both exist. Rows
-are reduced per (customer, product, report key) before the joins, the
-customer and product checks are semi joins, and top-k lists use
-``orderBy().limit()`` (a bounded top-k per partition, then one merge), so no
-task ever holds more than ``k`` candidates per partition.
+The report rows are order rows whose product and customer both exist. The
+dimensions are joined first, and the rows then aggregated by the report's own
+key (name, city, mode or month), so the shuffle after the joins carries a few
+partial rows per key. Top-k lists use ``orderBy().limit()`` (a bounded top-k per
+partition, then one merge), so no task ever holds more than ``k`` candidates
+per partition.
 """
 
 from __future__ import annotations
@@ -17,62 +18,27 @@ from attar.operators.sales import with_order_day
 from attar.operators.sql_snippets import day_first
 
 
-def star_rollup(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, *keys) -> DataFrame:
-    """Order rows and units per (customer, product, *keys) for rows matching both dimensions."""
-    per = (orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-           .groupBy("customer_id", "product_id", *keys)
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
-    return (per.join(shoppers.select("customer_id"), "customer_id", "left_semi")
-            .join(catalog.select("product_id"), "product_id", "left_semi"))
+def joined_sales(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Order rows whose product and customer exist, with the product's name and the customer's city.
 
-
-def report_base(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Joined-sales rows reduced per (customer, product, shipping mode, month), for the whole report.
-
-    Every report section is derived from this one frame, so the order rows
-    are scanned and shuffled once per report. Rows without a valid date or
-    mode stay (under NULL keys); ``dated`` and ``moded`` count the rows that
-    have one, and sections filter on those aggregate columns.
+    No join hints: Spark broadcasts a small dimension, and adaptive execution
+    splits the partitions of hot keys where it is too large for that.
     """
-    per = (with_order_day(orders).where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-           .groupBy("customer_id", "product_id", "shipping_mode", F.trunc("order_day", "month").alias("month"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
-                F.count("order_day").alias("dated"), F.count("shipping_mode").alias("moded")))
-    return (per.join(shoppers.select("customer_id"), "customer_id", "left_semi")
-            .join(catalog.select("product_id"), "product_id", "left_semi"))
-
+    return (orders.join(catalog.select("product_id", "name"), "product_id")
+            .join(shoppers.select("customer_id", "city"), "customer_id"))
 
-def _units_by_name(rollup: DataFrame, catalog: DataFrame) -> DataFrame:
-    per_product = rollup.groupBy("product_id").agg(F.sum("units").alias("units"))
-    names = catalog.select("product_id", "name").where(F.col("name").isNotNull())
-    return (per_product.join(names, "product_id", "inner")
-            .groupBy("name").agg(F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units")))
 
-
-def _units_by_city(rollup: DataFrame, shoppers: DataFrame) -> DataFrame:
-    per_customer = rollup.groupBy("customer_id").agg(F.sum("units").alias("units"))
-    cities = shoppers.select("customer_id", "city").where(F.col("city").isNotNull())
-    return (per_customer.join(cities, "customer_id", "inner")
-            .groupBy("city").agg(F.sum("units").cast("long").alias("units")))
+def units_by_name(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return (joined_sales(orders, catalog, shoppers).where(F.col("name").isNotNull())
+            .groupBy("name").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
 
 
-def _mode_shares(rollup: DataFrame) -> DataFrame:
-    by_mode = (rollup.where(F.col("moded") > 0).groupBy("shipping_mode")
-               .agg(F.sum("orders").cast("long").alias("orders")))
+def _with_share(by_mode: DataFrame) -> DataFrame:
     # One row per distinct mode, so the share's total is a window over a handful of rows.
     total = F.sum("orders").over(Window.partitionBy(F.lit(1)))
     return by_mode.select("shipping_mode", "orders", (F.col("orders") * 100.0 / total).alias("share"))
 
 
-def _monthly_orders(rollup: DataFrame) -> DataFrame:
-    return (rollup.where(F.col("dated") > 0).groupBy("month")
-            .agg(F.sum("orders").cast("long").alias("orders")))
-
-
-def units_by_name(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    return _units_by_name(star_rollup(orders, catalog, shoppers), catalog)
-
-
 def top_products(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product names with the most units sold (names shared by products merge)."""
     by_name = units_by_name(orders, catalog, shoppers)
@@ -106,7 +72,8 @@ FROM ({_UNITS_BY_NAME_SQL}) ORDER BY units ASC NULLS LAST, name LIMIT 5
 
 def top_cities(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` customer cities (as stored) with the most units bought."""
-    by_city = _units_by_city(star_rollup(orders, catalog, shoppers), shoppers)
+    by_city = (joined_sales(orders, catalog, shoppers).where(F.col("city").isNotNull())
+               .groupBy("city").agg(F.sum("quantity").alias("units")))
     return top_k_ranked(by_city, [F.desc_nulls_last("units"), F.asc("city")], k).select("rank", "city", "units")
 
 
@@ -140,8 +107,8 @@ FROM d WHERE order_date IS NOT NULL ORDER BY order_date DESC, order_id LIMIT 5
 
 def shipping_mode_distribution(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Joined-sales order rows per shipping mode, with each mode's percent share."""
-    rollup = star_rollup(orders, catalog, shoppers, "shipping_mode")
-    return _mode_shares(rollup.withColumn("moded", F.col("shipping_mode").isNotNull().cast("int")))
+    moded = joined_sales(orders, catalog, shoppers).where(F.col("shipping_mode").isNotNull())
+    return _with_share(moded.groupBy("shipping_mode").agg(F.count(F.lit(1)).alias("orders")))
 
 
 SHIPPING_MODE_DISTRIBUTION_SQL = """
@@ -153,13 +120,10 @@ SELECT shipping_mode, orders, orders * 100.0 / sum(orders) OVER () AS share FROM
 """
 
 
-def monthly_order_trend(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Joined-sales order rows per calendar month (first day), for rows with a valid date."""
-    per = star_rollup(with_order_day(orders), catalog, shoppers, F.trunc("order_day", "month").alias("month"))
-    # Undated rows are dropped through an aggregate column, so each date is parsed once.
-    return (per.groupBy("month").agg(F.sum("orders").cast("long").alias("orders"),
-                                     F.count("month").alias("_dated"))
-            .where(F.col("_dated") > 0).drop("_dated"))
+def monthly_order_counts(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Joined-sales order rows per calendar month (first day); those without a valid date are under a NULL month."""
+    return (joined_sales(with_order_day(orders), catalog, shoppers)
+            .groupBy(F.trunc("order_day", "month").alias("month")).agg(F.count(F.lit(1)).alias("orders")))
 
 
 MONTHLY_ORDER_TREND_SQL = f"""
@@ -171,34 +135,48 @@ WHERE d IS NOT NULL GROUP BY 1
 """
 
 
-def invalid_date_rows(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Joined-sales rows left out of date-based reports because their date is invalid (one row)."""
-    bad = with_order_day(orders).where(F.col("order_day").isNull())
-    return star_rollup(bad, catalog, shoppers).agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("dropped_rows"))
+def undated_orders(counts: DataFrame) -> DataFrame:
+    """One row: the order rows that :func:`monthly_order_counts` found without a valid date."""
+    undated = F.sum(F.when(F.col("month").isNull(), F.col("orders")))
+    return counts.agg(F.coalesce(undated, F.lit(0)).alias("dropped_rows"))
+
+
+REPORT_KEYS = ["name", "city", "shipping_mode", "month"]
+
 
+def report_totals(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Order rows and units per product name, per city, per shipping mode and per month, in one pass.
 
-def sales_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame,
-                 base: DataFrame | None = None) -> DataFrame:
+    ``key`` names the column that a row is grouped by; the others are NULL. The
+    table has a row per distinct value of each key, however many orders there are.
+    """
+    rows = (joined_sales(with_order_day(orders), catalog, shoppers)
+            .select("name", "city", "shipping_mode", F.trunc("order_day", "month").alias("month"), "quantity"))
+    key = F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in REPORT_KEYS])
+    return (rows.groupingSets([[c] for c in REPORT_KEYS], *REPORT_KEYS)
+            .agg(key.alias("key"), F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
+
+
+def sales_report(totals: DataFrame) -> DataFrame:
     """The sales report page as one long table of (section, rank, label, value, share).
 
-    ``base`` may hold an already materialised :func:`report_base`, so the
-    sections read the order rows once between them.
+    Every section reads ``totals``, see :func:`report_totals`; materialise it first.
     """
     def section(df: DataFrame, name: str, label: str, value: str, share=None) -> DataFrame:
         return df.select(F.lit(name).alias("section"), F.col("rank").cast("int").alias("rank"),
                          F.col(label).cast("string").alias("label"), F.col(value).cast("long").alias("value"),
                          (share if share is not None else F.lit(None)).cast("double").alias("share"))
 
-    base = base if base is not None else report_base(orders, catalog, shoppers)
-    order = {"top": [F.desc_nulls_last("units"), F.asc("name")], "bottom": [F.asc_nulls_last("units"), F.asc("name")]}
-    names = _units_by_name(base, catalog)
-    top = top_k_ranked(names, order["top"], 10)
-    bottom = top_k_ranked(names, order["bottom"], 5)
-    cities = top_k_ranked(_units_by_city(base, shoppers), [F.desc_nulls_last("units"), F.asc("city")], 5)
-    modes = _mode_shares(base).withColumn("rank", F.row_number().over(
+    def per(key: str) -> DataFrame:
+        return totals.where((F.col("key") == key) & F.col(key).isNotNull()).select(key, "orders", "units")
+
+    names = per("name").withColumn("units", F.coalesce("units", F.lit(0)))
+    top = top_k_ranked(names, [F.desc("units"), F.asc("name")], 10)
+    bottom = top_k_ranked(names, [F.asc("units"), F.asc("name")], 5)
+    cities = top_k_ranked(per("city"), [F.desc_nulls_last("units"), F.asc("city")], 5)
+    modes = _with_share(per("shipping_mode")).withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("orders"), F.asc("shipping_mode"))))
-    months = (_monthly_orders(base).withColumn("rank", F.row_number().over(Window.orderBy("month")))
+    months = (per("month").withColumn("rank", F.row_number().over(Window.orderBy("month")))
               .withColumn("label", F.date_format("month", "yyyy-MM")))
     return (section(top, "top_products", "name", "units")
             .unionByName(section(bottom, "bottom_products", "name", "units"))
@@ -221,34 +199,26 @@ UNION ALL SELECT 'monthly_orders', CAST(row_number() OVER (ORDER BY month) AS IN
 def star_integrity_report(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Data-quality checks over every order row: one row per check with its count and share.
 
-    The repeated-row check needs every row grouped by all its columns; all
-    other checks are derived from that same grouping (distinct rows with their
-    multiplicity), which Spark computes once for each family of checks.
+    One pass with left joins to the dimension keys makes all checks of single
+    rows. Only the repeated-row check groups the rows by all their columns.
     """
-    distinct = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-    rows = with_order_day(distinct).agg(
-        F.sum(n).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("order_day").isNull(), n)), F.lit(0)).alias("invalid_date"),
-        F.coalesce(F.sum(F.when(F.col("product_id").isNull(), n)), F.lit(0)).alias("null_product"),
-        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), n)), F.lit(0)).alias("null_customer"),
-        F.coalesce(F.sum(F.when(F.col("quantity").isNull(), n)), F.lit(0)).alias("null_quantity"),
-        F.coalesce(F.sum(F.when(F.col("quantity") <= 0, n)), F.lit(0)).alias("nonpositive_quantity"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"))
-
-    def unknown(key: str, dim: DataFrame, name: str) -> DataFrame:
-        # NULL keys are excluded inside the aggregate: a filter here would be pushed below the
-        # shared grouping and stop Spark from reusing its shuffle.
-        per_key = distinct.groupBy(key).agg(F.sum("n").alias("n"))
-        return (per_key.join(dim.select(key), key, "left_anti")
-                .agg(F.coalesce(F.sum(F.when(F.col(key).isNotNull(), F.col("n"))), F.lit(0)).alias(name)))
-
-    checks = ["invalid_date", "null_product", "unknown_product", "null_customer", "unknown_customer",
-              "null_quantity", "nonpositive_quantity", "repeated_row"]
-    wide = (rows.crossJoin(unknown("product_id", catalog, "unknown_product"))
-            .crossJoin(unknown("customer_id", shoppers, "unknown_customer")))
-    long = wide.select("rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows_failing")) for c in checks])).alias("c"))
+    known = [dim.select(key).distinct().withColumn(f"_{key}", F.lit(True))
+             for key, dim in (("product_id", catalog), ("customer_id", shoppers))]
+    product, customer, quantity = F.col("product_id"), F.col("customer_id"), F.col("quantity")
+    checks = {
+        "invalid_date": F.col("order_day").isNull(),
+        "null_product": product.isNull(),
+        "unknown_product": product.isNotNull() & F.col("_product_id").isNull(),
+        "null_customer": customer.isNull(),
+        "unknown_customer": customer.isNotNull() & F.col("_customer_id").isNull(),
+        "null_quantity": quantity.isNull(),
+        "nonpositive_quantity": quantity <= 0}
+    single = (with_order_day(orders).join(known[0], "product_id", "left").join(known[1], "customer_id", "left")
+              .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in checks.items()]))
+    copies = orders.groupBy(*orders.columns).agg((F.count(F.lit(1)) - 1).alias("more"))
+    repeated = copies.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("repeated_row"))
+    long = single.crossJoin(repeated).select("rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).alias("rows_failing")) for c in [*checks, "repeated_row"]])).alias("c"))
     return long.select(F.col("c.check").alias("check"), F.col("c.rows_failing").alias("rows_failing"),
                        F.try_divide(F.col("c.rows_failing"), F.col("rows").cast("double")).alias("share"))
 

@@ -8,11 +8,10 @@ whole history and a best seller costs no more than any other product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attar.functions import first_match, r1, r2
-from attar.operators.common import top_k_ranked
 from attar.operators.sales import with_order_day
 from attar.operators.sql_snippets import day_first
 
@@ -124,13 +123,13 @@ TREND_BOARDS = [
 
 def trend_leaderboards(trends: DataFrame) -> DataFrame:
     """Trend boards by score (then product id): 15 overall, 5 rising, 5 declining, 3 stable."""
-    order = [F.desc("score"), F.asc("product_id")]
-    boards = None
-    for name, classes, k in TREND_BOARDS:
-        rows = trends if classes is None else trends.where(F.col("trend").isin(*classes))
-        board = top_k_ranked(rows, order, k).select(F.lit(name).alias("board"), "rank", "product_id", "trend", "score")
-        boards = board if boards is None else boards.unionByName(board)
-    return boards
+    boards = F.array(*[F.when(F.lit(True) if classes is None else F.col("trend").isin(*classes),
+                              F.struct(F.lit(name).alias("board"), F.lit(k).alias("k"))) for name, classes, k in TREND_BOARDS])
+    placed = trends.select(F.inline(F.array_compact(boards)), "product_id", "trend", "score")
+    rank = F.row_number().over(Window.partitionBy("board").orderBy(F.desc("score"), F.asc("product_id")))
+    # A constant bound lets Spark cut each partition to its best rows before the shuffle.
+    best = placed.withColumn("rank", rank).where(F.col("rank") <= max(k for *_, k in TREND_BOARDS))
+    return best.where(F.col("rank") <= F.col("k")).select("board", "rank", "product_id", "trend", "score")
 
 
 TREND_LEADERBOARDS_SQL = f"""

@@ -15,8 +15,10 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned ledger as a lazy frame (no write)."""
-    return profiling.clean_ledger(_ledger(spark, root))
+    """The cleaned ledger as a lazy frame (no write); its medians are computed once, as a one-row local table."""
+    ledger = _ledger(spark, root)
+    medians = profiling.ledger_medians(ledger)
+    return profiling.clean_ledger(ledger, spark.createDataFrame([tuple(medians.first())], medians.schema))
 
 
 def clean_ledger(spark: SparkSession, root: str) -> DataFrame:

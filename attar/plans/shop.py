@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from attar.operators import demand, inventory, kpis, reports, sales, trends
-from attar.session import checkpoint_root
+from attar.session import checkpoint_root, new_run_dir
+from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
 
 
@@ -100,20 +103,23 @@ def shipping_mode_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_order_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Joined-sales order rows per calendar month, for rows with a valid date.
+
+    How many rows were left out for want of one is written to ``dropped_rows`` in
+    the run's output folder.
+    """
     t = ShopTables(spark, root)
-    return reports.monthly_order_trend(t.shop_orders, t.catalog, t.shoppers)
+    checkpoint_root(spark)
+    counts = reports.monthly_order_counts(t.shop_orders, t.catalog, t.shoppers).checkpoint()
+    write_table(reports.undated_orders(counts), os.path.join(new_run_dir(spark, "monthly_order_trend"), "dropped_rows"))
+    return counts.where("month is not null")
 
 
 def sales_report(spark: SparkSession, root: str) -> DataFrame:
-    """The sales report; its shared rollup is checkpointed once, so the order rows are read once.
-
-    Catalyst prunes each section's copy of the rollup differently, so without the
-    checkpoint every section would scan and shuffle the order rows again.
-    """
+    """The sales report; its sections read one small checkpointed table of totals, so the orders are read once."""
     t = ShopTables(spark, root)
     checkpoint_root(spark)
-    base = reports.report_base(t.shop_orders, t.catalog, t.shoppers).checkpoint(eager=True)
-    return reports.sales_report(t.shop_orders, t.catalog, t.shoppers, base=base)
+    return reports.sales_report(reports.report_totals(t.shop_orders, t.catalog, t.shoppers).checkpoint())
 
 
 def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:

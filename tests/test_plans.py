@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from attar.plans import ledger, shop
 from tests.conftest import data_dir
 
@@ -27,12 +29,16 @@ def test_filters_reach_the_scan(spark):
     assert filters == ["[IsNotNull(order_type)]"]
 
 
-def test_reports_scan_the_order_rows_once(spark):
-    """The report's sections read one checkpointed rollup instead of re-reading the order rows."""
+@pytest.mark.parametrize("job, table, most", [
+    (shop.sales_report, "shop_orders", 0),  # reads its checkpointed totals
+    (shop.product_demand_forecast, "shop_orders", 1), (shop.top_products, "shop_orders", 1),
+    (shop.profitability_features, "shop_orders", 1), (shop.trend_leaderboards, "shop_orders", 1),
+    (shop.star_integrity_report, "shop_orders", 2), (ledger.profit_forecast_30d, "ledger", 1)])
+def test_jobs_scan_their_large_table_once(spark, job, table, most):
+    """Only the integrity report reads it again, to look for repeated rows."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows in the static plan
     try:
-        for job in (shop.sales_report,):
-            plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
-            assert len(re.findall(r"FileScan parquet[^\n]*shop_orders", plan)) <= 1, job.__name__
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(rf"FileScan parquet[^\n]*{table}", plan)) <= most
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from attar.operators import demand, inventory, kpis, ledger, planning, pricing, trends
+from attar.operators import demand, inventory, kpis, ledger, planning, pricing, reports, trends
+from attar.plans import ingest
 from attar.sources.tables import SCHEMAS
 from tests.fixtures import shop_frames
 
@@ -205,3 +206,24 @@ def test_month_with_only_null_quantities_sells_nothing(spark):
     assert [r.units for r in monthly.orderBy("month").collect()] == [8, 4, 0]
     r = trends.product_trends(monthly).first()
     assert (r.slope, r.avg_monthly, r.last_units, r.months) == (-4.0, 4.0, 0, 3)
+
+
+def test_monthly_orders_count_the_undated_rows(spark):
+    # Made-up orders: two in March, one in April, three without a valid date, and one of an unknown product.
+    dates = [("P", "01/03/2025"), ("P", "9/3/2025"), ("P", "30/04/2025"), ("P", "31/02/2025"), ("P", "n/a"), ("P", None), ("X", "n/a")]
+    orders = spark.createDataFrame([(p, "C", d) for p, d in dates], "product_id string, customer_id string, order_date string")
+    catalog = spark.createDataFrame([("P", "Amber")], "product_id string, name string")
+    shoppers = spark.createDataFrame([("C", "Accra")], "customer_id string, city string")
+    counts = reports.monthly_order_counts(orders, catalog, shoppers)
+    assert {r.month: r.orders for r in counts.collect()} == {dt.date(2025, 3, 1): 2, dt.date(2025, 4, 1): 1, None: 3}
+    assert reports.undated_orders(counts).first()[0] == 3
+    assert reports.undated_orders(counts.where("month is not null")).first()[0] == 0
+
+
+def test_order_uploads_without_a_required_column_are_refused(spark, tmp_path):
+    # A made-up upload whose header lacks everything but the order id.
+    lines = [(1, 1, "orders", 0, "order_id"), (2, 1, "orders", 1, "SO-1")]
+    schema = SCHEMAS["csv_lines"]
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "csv_lines.parquet"))
+    with pytest.raises(ValueError, match="lack required columns"):
+        ingest.ingest_orders_csv(spark, str(tmp_path))
