@@ -180,20 +180,22 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
         "doc_id long, n_shingles long, set_id long, signs array<long>, sketch array<long>, elements array<long>").checkpoint()
 
     shared = rows.where(F.size("signs") > 0)
-    signed = shared.select(F.explode("signs").alias("sign"), "set_id", F.col("n_shingles").alias("size"), F.size("signs").alias("degree"))
-    hubs = (signed.groupBy("sign").agg(F.max(F.struct("degree", "set_id", "size")).alias("hub"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-            .where("least != most").select("sign", "hub"))
+    facts = shared.select("set_id", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["set_id"])
+    signed = shared.select(F.explode("signs").alias("sign"), "set_id", F.size("signs").alias("degree"))
+    hubs = (signed.groupBy("sign").agg(F.max(F.struct("degree", "set_id")).alias("hub"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
+            .where("least != most").select("sign", F.col("hub.set_id").alias("hub_id")))
     groups = signed.drop("degree").join(hubs, "sign").checkpoint()
-    near = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
-    spokes = groups.where(near & (F.col("set_id") != F.col("hub.set_id"))).select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    spokes = groups.where("set_id != hub_id").select(F.col("hub_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    for c in "ab":
+        spokes = spokes.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")]), c)
+    spokes = spokes.where(_could_link(percent)).select("a", "b")  # before the sets themselves move
     elements = shared.select("set_id", "elements").dropDuplicates(["set_id"])
     links = _verified(spokes, elements, percent).checkpoint()
     labels = components(links)
 
-    placed = groups.select("sign", "set_id", "size").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    placed = groups.select("sign", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     open_signs = placed.groupBy("sign").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("sign")
-    sketches = shared.select("set_id", "sketch").dropDuplicates(["set_id"])
-    placed = placed.join(open_signs, "sign").distinct().join(sketches, "set_id")
+    placed = placed.join(open_signs, "sign").distinct().join(facts, "set_id")
     left, right = (placed.select("sign", *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch", "label")], F.col("set_id").alias(c)) for c in "ab")
     apart = (F.col("a_label") < F.col("b_label")) & _could_link(percent)
     rest = left.join(right, "sign").where(apart).select("a", "b").distinct()
