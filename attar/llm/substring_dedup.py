@@ -5,24 +5,30 @@ difference cover decides first which suffixes can have a twin: it samples
 positions so that any two equal windows hold a sampled position at the same
 distance from their starts. The samples are ranked once over the whole corpus;
 a suffix without any repeated sample is unique and goes no further. The others
-fall into buckets, which are sorted one at a time.
+fall into buckets, which are sorted one at a time. Neighbouring suffixes travel
+together, named by a short string that they share; where that string is so common
+that its suffixes would fill a task, each suffix goes by its own hash instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from attar.llm.blocks import by_bucket, find_repeated, in_blocks, messages, pack, repeated_hashes, send_hashes, unpack
-from attar.llm.hashing import prefix_sums, span_hashes
+from attar.llm.blocks import BLOCK_BYTES, by_bucket, find_repeated, in_blocks, messages, pack, repeated_hashes, send_hashes, unpack
+from attar.llm.hashing import prefix_sums, span_hashes, texts
 
 #: Every distance below 57 is the difference of two of these modulo 57 (a perfect difference set).
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
 #: Length of the strings whose smallest hash names a suffix's bucket, so that neighbours travel together.
 ANCHOR = 16
+#: An anchor with this many windows in the corpus is crowded: its windows travel one by one.
+CROWD = 1 << 20
 
 
 def sampled_positions(n: int) -> np.ndarray:
@@ -40,6 +46,55 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(values) - width + 1], low[width - span:]) if span < width else low
 
 
+def smallest_anchors(sums: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of each window of a text, from the text's prefix sums."""
+    at = np.arange(len(sums) - ANCHOR)
+    return smallest_in_windows(span_hashes(sums, at, at + ANCHOR), length - ANCHOR + 1)
+
+
+def crowded_anchors(documents: DataFrame, length: int, most_bytes: int, crowd: int) -> np.ndarray:
+    """The anchors of at least ``crowd`` windows, sorted; any other has fewer than twice as many.
+
+    A batch reports only anchors that are as dense in it as a crowded one is in
+    the whole corpus of at most ``most_bytes``, so few counts leave a task.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes, total = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+            for text in texts(batch):
+                total += len(text)
+                if len(text) >= length:
+                    low = smallest_anchors(prefix_sums(np.frombuffer(text, np.uint8)), length)
+                    starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
+                    found.append(low[starts])
+                    sizes.append(np.diff(starts, append=len(low)))
+            anchors, place = np.unique(np.concatenate(found), return_inverse=True)
+            windows = np.bincount(place, np.concatenate(sizes), len(anchors)).astype(np.int64)
+            dense = windows * most_bytes >= total * crowd
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[dense].view(np.int64)), pa.array(windows[dense])], names=["anchor", "windows"])
+
+    counts = documents.select("text").mapInArrow(count, "anchor long, windows long").groupBy("anchor").agg(F.sum("windows").alias("windows"))
+    return np.sort(counts.where(F.col("windows") >= crowd).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
+def window_hashes(text: np.ndarray, begin: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window of fragments that begin at ``begin``: its fragment, its place in it, and its hash."""
+    n = counts.astype(np.int64)
+    fragment = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at, sums = begin[fragment] + offset, prefix_sums(text)
+    hashes = [span_hashes(sums, a, a + length) for a in np.array_split(at, max(1, len(at) >> 20))]
+    return fragment, offset, np.concatenate(hashes)
+
+
+def joined_spans(docs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Document, start and end of the runs that neighbouring windows make."""
+    follows = (docs[1:] == docs[:-1]) & (starts[1:] == starts[:-1] + 1)
+    heads, tails = np.ones(len(docs), bool), np.ones(len(docs), bool)
+    heads[1:], tails[:-1] = ~follows, ~follows
+    return np.stack([docs[heads], starts[heads], starts[tails] + length]).astype(np.int32)
+
+
 class Block:
     """The distinct documents of a block in order, with what the steps need of each."""
 
@@ -65,11 +120,12 @@ class Block:
         return found
 
 
-def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
+def send_suffixes(block: Block, answers: pa.Table, buckets: int, crowded: np.ndarray) -> pa.Table:
     """The suffixes that may have a twin, as fragments of text, each distinct fragment once.
 
-    Repeats of a fragment inside the block are known to be repeats; their spans
-    travel along and come back with the answer.
+    Suffixes with a ``crowded`` anchor go as hashes instead, each distinct one
+    once and to the bucket of its hash. Repeats inside the block are known to be
+    repeats; their spans travel along and come back with the answer.
     """
     samples = block.samples()
     hot = repeated_hashes(samples, answers, buckets)
@@ -88,8 +144,7 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
         np.add.at(edges, np.minimum(twins + 1, n), -1)
         tied = np.cumsum(edges[:-1]) > 0
         sums = prefix_sums(text)
-        at = np.arange(len(text) - ANCHOR + 1)
-        low = smallest_in_windows(span_hashes(sums, at, at + ANCHOR), block.length - ANCHOR + 1)
+        low = smallest_anchors(sums, block.length)
         change = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (tied[1:] != tied[:-1])]))
         last = np.append(change[1:], n)
         keep = tied[change]
@@ -101,51 +156,79 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int) -> pa.Table:
     new[first] = True
     repeats = np.stack([doc[~new], start[~new], end[~new] + block.length - 1]).astype(np.int32)
 
-    doc, start, end = doc[new], start[new], end[new]
-    order, present, ends = by_bucket(anchor[new], buckets)
+    doc, start, end, anchor = doc[new], start[new], end[new], anchor[new]
     ids = np.array([k[1] if k[0] else np.iinfo(np.int64).min for k in block.keys], np.int64)
-    sent = []
-    for s, e in zip(ends, ends[1:]):
-        own = order[s:e]
-        text = b"".join(block.keys[d][2][i:j + block.length - 1] for d, i, j in zip(doc[own].tolist(), start[own].tolist(), end[own].tolist()))
-        sent.append(pack(ids[doc[own]], doc[own].astype(np.int32), start[own].astype(np.int32), (end - start)[own].astype(np.int32), text, b""))
-    if repeats.size:
-        present, sent = np.append(present, block.number % buckets), [*sent, pack(b"", b"", b"", b"", b"", repeats)]
-    return messages("sent", present, block.number, sent)
+    fragments = lambda own: b"".join(block.keys[d][2][i:j + block.length - 1] for d, i, j in zip(doc[own].tolist(), start[own].tolist(), end[own].tolist()))
+    common = np.isin(anchor, crowded)
+    single, alone = np.flatnonzero(common), np.flatnonzero(~common)
+    sent = {}
+    order, present, ends = by_bucket(anchor[alone], buckets)
+    for bucket, s, e in zip(present.tolist(), ends, ends[1:]):
+        own = alone[order[s:e]]
+        sent[bucket] = [ids[doc[own]], doc[own].astype(np.int32), start[own].astype(np.int32), (end - start)[own].astype(np.int32), fragments(own)]
+
+    single = single[np.lexsort((start[single], doc[single]))]
+    counts = (end - start)[single]
+    fragment, offset, hashes = window_hashes(np.frombuffer(fragments(single), np.uint8), np.cumsum(counts + block.length - 1) - counts - block.length + 1, counts, block.length)
+    owner, place = doc[single][fragment], start[single][fragment] + offset
+    hashes, first = np.unique(hashes, return_index=True)
+    again = np.ones(len(owner), bool)
+    again[first] = False
+    repeats = np.concatenate([repeats, joined_spans(owner[again], place[again], block.length)], axis=1)
+    order, present, ends = by_bucket(hashes, buckets)
+    windows = {}
+    for bucket, s, e in zip(present.tolist(), ends, ends[1:]):
+        own = first[order[s:e]]
+        windows[bucket] = [hashes[order[s:e]], ids[owner[own]], owner[own].astype(np.int32), place[own].astype(np.int32)]
+
+    home = {block.number % buckets} if repeats.size else set()
+    used = sorted({*sent, *windows, *home})
+    return messages("sent", np.array(used, np.int32), block.number, [
+        pack(*sent.get(b, [b""] * 5), repeats if b in home else b"", *windows.get(b, [b""] * 4)) for b in used])
 
 
 def sort_suffixes(table: pa.Table, length: int) -> pa.Table:
     """Sort one bucket's suffixes to ``length`` bytes; all but the earliest of equal ones are repeats.
 
     Sorting by a 64-bit hash of the bytes groups equal suffixes as their
-    alphabetical order would.
+    alphabetical order would. Those that came as hashes are compared apart, as
+    equal suffixes all come in the same way.
     """
     blocks = table["block"].to_pylist()
-    parts = [unpack(m, np.int64, np.int32, np.int32, np.int32, np.uint8, np.int32) for m in table["sent"].to_pylist()]
+    parts = [unpack(m, np.int64, np.int32, np.int32, np.int32, np.uint8, np.int32, np.uint64, np.int64, np.int32, np.int32) for m in table["sent"].to_pylist()]
     ids, docs, starts, counts = (np.concatenate([p[k] for p in parts]) for k in range(4))
     text = np.concatenate([p[4] for p in parts])
     owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
     begin = np.cumsum(counts + np.int64(length - 1)) - counts - length + 1
     order = np.lexsort((starts, docs, np.array(blocks)[owner], ids)) if len(ids) else np.zeros(0, np.int64)
-    n = counts[order].astype(np.int64)
-    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = np.repeat(begin[order], n) + offset
-    hashes = np.concatenate([span_hashes(prefix_sums(text), a, a + length) for a in np.array_split(at, max(1, len(at) >> 20))]) if len(at) else np.zeros(0, np.uint64)
-    again = np.ones(len(at), bool)
+    fragment, offset, hashes = window_hashes(text, begin[order], counts[order], length)
+    again = np.ones(len(hashes), bool)
     again[np.unique(hashes, return_index=True)[1]] = False
     # neighbouring repeats of a fragment make one span
-    fragment = np.repeat(order, n)
-    joined = np.concatenate([[False], again[1:] & again[:-1] & (fragment[1:] == fragment[:-1])]) if len(at) else again
+    fragment = order[fragment]
+    joined = np.concatenate([[False], again[1:] & again[:-1] & (fragment[1:] == fragment[:-1])]) if len(again) else again
     heads = np.flatnonzero(again & ~joined)
-    tails = np.flatnonzero(again & ~np.append(joined[1:], False)) if len(at) else heads
+    tails = np.flatnonzero(again & ~np.append(joined[1:], False)) if len(again) else heads
     place = starts[fragment[heads]] + offset[heads]
     spans = np.stack([docs[fragment[heads]], place, place + (tails - heads) + length]).astype(np.int32)
+    singles = later_windows([p[6:] for p in parts], blocks, length)
     answers = []
     for i, part in enumerate(parts):
-        answers.append(pack(np.concatenate([part[5].reshape(3, -1), spans[:, owner[fragment[heads]] == i]], axis=1).astype(np.int32)))
+        answers.append(pack(np.concatenate([part[5].reshape(3, -1), spans[:, owner[fragment[heads]] == i], singles[i]], axis=1).astype(np.int32)))
     return pa.table({"bucket": table["bucket"], "block": table["block"], "answer": pa.array(answers, pa.binary())})
 
 
+def later_windows(parts: list[list[np.ndarray]], blocks: list[int], length: int) -> list[np.ndarray]:
+    """For each block, the spans of its single windows that are not the earliest with their hash."""
+    hashes, ids, docs, starts = (np.concatenate([p[k] for p in parts]) for k in range(4))
+    owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+    order = np.lexsort((starts, docs, np.array(blocks)[owner], ids, hashes))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    ends = np.cumsum([0, *[len(p[0]) for p in parts]])
+    return [np.stack([docs[s:e], starts[s:e], starts[s:e] + length])[:, again[s:e]] for s, e in zip(ends, ends[1:])]
+
+
 def cut(block: Block, answers: pa.Table) -> list[tuple[int, int, int, str]]:
     """Size, removed bytes, removed runs and digest of the rest, for each row of the block."""
     spans = np.concatenate([np.zeros((3, 0), np.int32), *[unpack(m, np.int32)[0].reshape(3, -1) for m in answers["answer"].to_pylist()]], axis=1)
@@ -164,7 +247,7 @@ def cut(block: Block, answers: pa.Table) -> list[tuple[int, int, int, str]]:
     return [found[d] for d in block.rows]
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = CROWD) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
@@ -172,12 +255,14 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     ids come first, null texts are empty, and texts shorter than ``length`` stay
     whole. Rows with the same id and text are one document and get the same
     result. ``length`` must be at least 72, so that a sampled string fits in.
+    Anchors with ``crowd`` windows or more are spread over all buckets.
     """
     blocks, n = in_blocks(documents.select("doc_id", "text"))
+    crowded = crowded_anchors(documents, length, n * BLOCK_BYTES, crowd)
     sent, asked = "bucket int, block int, sent binary", "bucket int, block int, answer binary"
     samples = blocks.groupBy("block").applyInArrow(lambda t: send_hashes(Block(t, length).samples(), t["block"][0].as_py(), n), sent)
     ranks = samples.groupBy("bucket").applyInArrow(find_repeated, asked)
-    suffixes = blocks.groupBy("block").cogroup(ranks.groupBy("block")).applyInArrow(lambda t, a: send_suffixes(Block(t, length), a, n), sent)
+    suffixes = blocks.groupBy("block").cogroup(ranks.groupBy("block")).applyInArrow(lambda t, a: send_suffixes(Block(t, length), a, n, crowded), sent)
     repeats = suffixes.groupBy("bucket").applyInArrow(lambda t: sort_suffixes(t, length), asked)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:

@@ -10,10 +10,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from attar.llm import (byte_bpe, chat, decontamination, pii, quality, sharding, similarity_join, substring_dedup,
+from attar.llm import (blocks, byte_bpe, chat, decontamination, pii, quality, sharding, similarity_join, substring_dedup,
                        token_counts, url_filter)
 
 SCHEMA = "doc_id long, text string, hash long, block string, label string"
@@ -81,11 +83,32 @@ def test_repeated_passages_equal_brute_force(docs, empty, rows):
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected[known, doc_id, text] = (len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest())
-    found = substring_dedup.remove_repeats(docs, length).collect()
-    assert _sorted(found) == _sorted((r[0], *expected[r[0] is not None, r[0] or 0, (r[1] or "").encode()]) for r in rows)
+    for crowd in (substring_dedup.CROWD, 150, 1):  # no, some and all anchors are crowded
+        found = substring_dedup.remove_repeats(docs, length, crowd).collect()
+        assert _sorted(found) == _sorted((r[0], *expected[r[0] is not None, r[0] or 0, (r[1] or "").encode()]) for r in rows)
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_in_every_document_fills_no_single_bucket(spark):
+    length, buckets, shared = 100, 16, _words(60, 7)
+    texts = [f"{_words(40, 100 + i)} {shared} {_words(40, 900 + i)}" for i in range(400)]
+    table = pa.table({"doc_id": range(400), "text": texts, "block": [0] * 400})
+    block = substring_dedup.Block(table, length)
+    asked = blocks.send_hashes(block.samples(), 0, buckets)
+    answers = pa.concat_tables(blocks.find_repeated(asked.slice(i, 1)) for i in range(len(asked)))
+    data = spark.createDataFrame([(t,) for t in texts], "text string")
+    crowded = substring_dedup.crowded_anchors(data, length, sum(map(len, texts)), 4000)
+    kinds = [np.int64, np.int32, np.int32, np.int32, np.uint8, np.int32, np.uint64, np.int64, np.int32, np.int32]
+
+    def fullest(common) -> float:
+        """Share of all windows in the fullest bucket."""
+        parts = [blocks.unpack(m, *kinds) for m in substring_dedup.send_suffixes(block, answers, buckets, common)["sent"].to_pylist()]
+        windows = [int(p[3].sum()) + len(p[6]) for p in parts]
+        return max(windows) / sum(windows)
+
+    assert fullest(crowded[:0]) > 0.2 and fullest(crowded) < 0.1
+
+
 def test_difference_cover_aligns_any_two_positions():
     cover = set(substring_dedup.COVER.tolist())
     n = substring_dedup.PERIOD
