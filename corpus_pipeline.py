@@ -21,12 +21,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group that shares 80 % of its runs of five words."""
+    """Keep one document of each group that shares 80 % of its runs of five words.
+
+    It is the one with the smallest id; null ids come last. Rows are told apart by
+    id and text, as ids may be missing or repeated; of rows that repeat both, one
+    stays. Documents without words belong to no group and all stay.
+    """
     docs = docs.select(*COLUMNS)
-    linked = similarity_join.link_documents(docs, k=5, percent=80)
-    # Documents without words belong to no group; without an id, no document is the first of one.
-    dropped = linked.where("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    has_words = F.coalesce(F.col("text").rlike(r"[^\t-\r ]"), F.lit(False))
+    rows = docs.where(has_words).withColumn("row", F.xxhash64("doc_id", "text"))
+    linked = similarity_join.link_documents(rows.select(F.col("row").alias("doc_id"), "text"), k=5, percent=80)
+    groups = linked.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("group").agg(first).select("first.row")
+    # Aggregating before the join merges repeated rows where they are read.
+    single = rows.groupBy("row").agg(F.min(F.struct(*COLUMNS)).alias("doc"))
+    return single.join(kept, "row", "left_semi").select("doc.*").unionByName(docs.where(~has_words))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
