@@ -125,20 +125,37 @@ class Field:
     skip: np.ndarray
 
 
-def fit(tokens: Tokens, steps: int = 400) -> Field:
+#: How often tokens have a set of features (as bits) and a label, or edges of a kind have two labels.
+COUNTS = "kind string, a long, b long, n long"
+
+
+def count_labels(tokens: Tokens) -> pa.Table:
+    """The label statistics of the tokens, all that training needs of them."""
+    features = tokens.features.astype(np.int64) @ (1 << np.arange(tokens.features.shape[1]))
+    found = []
+    for kind, a, b in [("token", features, tokens.labels), *[(k, tokens.labels[p[:, 0]], tokens.labels[p[:, 1]]) for k, p in (("chain", tokens.chain), ("skip", tokens.skip))]]:
+        pairs, n = np.unique(np.stack([a, b], axis=1), axis=0, return_counts=True)
+        found.append(pa.table({"kind": pa.array([kind] * len(n), pa.string()), "a": pairs[:, 0], "b": pairs[:, 1], "n": n}))
+    return pa.concat_tables(found)
+
+
+def fit(counts: pa.Table, steps: int = 400) -> Field:
     """Piecewise training: the node weights by logistic regression, each edge table by its label statistics."""
-    x, target = tokens.features, np.eye(LABELS)[tokens.labels]
+    kind, a, b, n = (counts[c].to_numpy() for c in ("kind", "a", "b", "n"))
+    nodes = kind == "token"
+    x, target = (a[nodes, None] >> np.arange(len(_features("")))) & 1, np.eye(LABELS)[b[nodes]]
+    share = (n[nodes] / n[nodes].sum())[:, None]
     weights = np.zeros((x.shape[1], LABELS))
     for _ in range(steps):
-        weights += 2.0 * (x.T @ (target - _softmax(x @ weights)) / len(x) - 1e-4 * weights)
+        weights += 2.0 * (x.T @ (share * (target - _softmax(x @ weights))) - 1e-4 * weights)
 
-    def table(pairs: np.ndarray) -> np.ndarray:
+    def table(edges: np.ndarray) -> np.ndarray:
         joint = np.eye(LABELS) * 0.5 + 0.5
-        np.add.at(joint, (tokens.labels[pairs[:, 0]], tokens.labels[pairs[:, 1]]), 1)
+        np.add.at(joint, (a[edges], b[edges]), n[edges])
         joint /= joint.sum()
         return np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
 
-    return Field(weights, table(tokens.chain), table(tokens.skip))
+    return Field(weights, table(kind == "chain"), table(kind == "skip"))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -193,14 +210,13 @@ def train(documents: DataFrame, rows: int = 5_000) -> Field | None:
     share = min(1.0, rows / max(documents.count(), 1))
     texts = documents.select("text").where(F.col("text").rlike("[0-9@]")).sample(share, seed=1)
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # only the lines with a digit or an at sign leave the task, not whole texts
-            kept = ["\n".join(line[:1000] for line in t.split("\n") if _HINT.search(line)) for t in _strings(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], names=["text"])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # whole texts are read here, and only counts leave the task
+            own = _strings(batch)
+            yield from count_labels(find_tokens(own, [exact_spans(t) for t in own])).to_batches()
 
-    lines = texts.mapInArrow(near, "text string").toArrow().column("text").to_pylist()
-    tokens = find_tokens(lines, [exact_spans(t) for t in lines])
-    return fit(tokens) if len(tokens.labels) and tokens.labels.any() else None
+    counts = texts.mapInArrow(count, COUNTS).groupBy("kind", "a", "b").agg(F.sum("n").alias("n")).orderBy("kind", "a", "b").toArrow()
+    return fit(counts) if any(k == "token" and b for k, b in zip(counts["kind"].to_pylist(), counts["b"].to_pylist())) else None
 
 
 def find_private(documents: DataFrame, field: Field | None = None) -> DataFrame:

@@ -142,6 +142,14 @@ def test_personal_data_patterns_and_field(spark, docs, empty):
     assert pii.find_private(docs).where("size(spans) > 0").count() == 0 and pii.find_private(empty).count() == 0
 
 
+def test_training_reads_whole_lines(spark):
+    filler = "words " * 300
+    data = spark.createDataFrame([(f"{filler} mail a{i}@example.com now, page {i}",) for i in range(40)], "text string")
+    field = pii.train(data)
+    tokens = pii.find_tokens(["b7@example.org"], [[]])
+    assert field is not None and pii.marginals(field, tokens).argmax() == 1 + pii.KINDS.index("email")
+
+
 def test_repeats_of_a_token_share_their_label():
     import numpy as np
     field = pii.Field(np.zeros((20, pii.LABELS)), np.zeros((pii.LABELS, pii.LABELS)), np.log(np.eye(pii.LABELS) * 9 + 1))
