@@ -127,6 +127,8 @@ class Field:
 
 #: How often tokens have a set of features (as bits) and a label, or edges of a kind have two labels.
 COUNTS = "kind string, a long, b long, n long"
+#: The most that tokens of documents without personal data weigh in training, for each token of the others.
+OTHERS = 10
 
 
 def count_labels(tokens: Tokens) -> pa.Table:
@@ -205,18 +207,29 @@ def _strings(batch: pa.RecordBatch) -> list[str]:
     return [t or "" for t in batch.column("text").to_pylist()]
 
 
-def train(documents: DataFrame, rows: int = 5_000) -> Field | None:
-    """Fit the field on about ``rows`` sampled documents, labelled by the exact patterns; None if they hold no personal data."""
-    share = min(1.0, rows / max(documents.count(), 1))
-    texts = documents.select("text").where(F.col("text").rlike("[0-9@]")).sample(share, seed=1)
+def train(documents: DataFrame) -> Field | None:
+    """Fit the field on all documents, labelled by the exact patterns; None if they hold no personal data.
 
+    Tokens of documents without personal data weigh at most ``OTHERS`` times as
+    much as the rest together, so that rare items are learned in a large corpus too.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # whole texts are read here, and only counts leave the task
-            own = _strings(batch)
-            yield from count_labels(find_tokens(own, [exact_spans(t) for t in own])).to_batches()
-
-    counts = texts.mapInArrow(count, COUNTS).groupBy("kind", "a", "b").agg(F.sum("n").alias("n")).orderBy("kind", "a", "b").toArrow()
-    return fit(counts) if any(k == "token" and b for k, b in zip(counts["kind"].to_pylist(), counts["b"].to_pylist())) else None
+        for batch in batches:  # only counts leave the task, not texts
+            found = [(t, exact_spans(t)) for t in _strings(batch)]
+            for private in (True, False):
+                own = [f for f in found if bool(f[1]) == private]
+                counts = count_labels(find_tokens([t for t, _ in own], [s for _, s in own]))
+                yield from counts.append_column("private", pa.array([private] * len(counts), pa.bool_())).to_batches()
+
+    texts = documents.select("text").where(F.col("text").rlike("[0-9@]"))
+    keys = ["private", "kind", "a", "b"]
+    counts = texts.mapInArrow(count, f"{COUNTS}, private boolean").groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(*keys).toArrow()
+    private, n = counts["private"].to_numpy(), counts["n"].to_numpy().astype(float)
+    tokens = counts["kind"].to_numpy() == "token"
+    if not (tokens & (counts["b"].to_numpy() > 0)).any():
+        return None
+    n[~private] *= min(1.0, OTHERS * n[tokens & private].sum() / max(n[tokens & ~private].sum(), 1.0))
+    return fit(counts.set_column(counts.schema.get_field_index("n"), "n", pa.array(n)))
 
 
 def find_private(documents: DataFrame, field: Field | None = None) -> DataFrame:

@@ -150,6 +150,13 @@ def test_training_reads_whole_lines(spark):
     assert field is not None and pii.marginals(field, tokens).argmax() == 1 + pii.KINDS.index("email")
 
 
+def test_training_finds_rare_personal_data(spark):
+    text = F.when(F.col("id") % 10_000 == 7, F.concat(F.lit("mail a"), "id", F.lit("@example.com now"))).otherwise(F.concat(F.lit("page "), "id", F.lit(" of 99")))
+    field = pii.train(spark.range(40_000).select(text.alias("text")))
+    tokens = pii.find_tokens(["b7@example.org"], [[]])
+    assert field is not None and pii.marginals(field, tokens)[0, 1 + pii.KINDS.index("email")] >= 0.9
+
+
 def test_repeats_of_a_token_share_their_label():
     import numpy as np
     field = pii.Field(np.zeros((20, pii.LABELS)), np.zeros((pii.LABELS, pii.LABELS)), np.log(np.eye(pii.LABELS) * 9 + 1))
