@@ -73,7 +73,7 @@ def _texts(table: pa.Table) -> list[str]:
     return [t or "" for t in table.column("text").to_pylist()]
 
 
-def encode(documents: DataFrame, vocabulary: bytes, digests: bool = False) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: bytes, digests: bool = False, keep_ids: bool = False) -> DataFrame:
     """Replace the column ``text`` by ``ids``, the tokens of the whole text.
 
     ``vocabulary`` is the content of a rank file, whose size is fixed. Each
@@ -81,7 +81,7 @@ def encode(documents: DataFrame, vocabulary: bytes, digests: bool = False) -> Da
     Null and empty texts have no ids; repeated rows are encoded alike; other
     columns pass through, but one named ``ids`` or ``block`` is replaced or dropped.
     With ``digests``, the same tasks decode the ids again and return what
-    ``digest`` would instead of them.
+    ``digest`` would instead of them, or beside them with ``keep_ids``.
     """
     documents = documents.drop("ids", "block")
     held = documents.sparkSession.sparkContext.broadcast(vocabulary)
@@ -122,12 +122,13 @@ def encode(documents: DataFrame, vocabulary: bytes, digests: bool = False) -> Da
             values.append(flat[np.repeat(start[places] - ends + sizes, sizes) + np.arange(lengths[-1])])
         column = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values), pa.int32()))
         encoded = table.drop_columns(["text", "block"]).append_column("ids", column)
-        return _decode(encoded, held.value) if digests else encoded
+        return _decode(encoded, held.value, keep_ids) if digests else encoded
 
     asked = blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, words binary")
     answers = asked.groupBy("bucket").applyInArrow(answer, "bucket int, block int, answer binary")
     rest = blocks.drop("text", "block").schema
-    schema = _digest_schema(rest) if digests else rest.add("ids", ArrayType(IntegerType()))
+    schema = rest.add("ids", ArrayType(IntegerType())) if keep_ids or not digests else rest
+    schema = _digest_schema(schema) if digests else schema
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
 
 
@@ -135,7 +136,7 @@ def _digest_schema(rest: StructType) -> StructType:
     return rest.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
 
 
-def _decode(table: pa.Table, vocabulary: bytes) -> pa.Table:
+def _decode(table: pa.Table, vocabulary: bytes, keep_ids: bool = False) -> pa.Table:
     """Join ids with the bytes of their tokens; digest both sides of the join."""
     token_bytes = _token_bytes(vocabulary)
     sizes, ids_sha, decoded_sha = [], [], []
@@ -144,7 +145,7 @@ def _decode(table: pa.Table, vocabulary: bytes) -> pa.Table:
         sizes.append(len(own))
         ids_sha.append(hashlib.sha256(" ".join(map(str, own.tolist())).encode()).hexdigest())
         decoded_sha.append(hashlib.sha256(b"".join(token_bytes[own])).hexdigest())
-    return (table.drop_columns(["ids"]).append_column("n_tokens", pa.array(sizes, pa.int64()))
+    return ((table if keep_ids else table.drop_columns(["ids"])).append_column("n_tokens", pa.array(sizes, pa.int64()))
             .append_column("ids_sha256", pa.array(ids_sha, pa.string())).append_column("decoded_sha256", pa.array(decoded_sha, pa.string())))
 
 

@@ -56,8 +56,11 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of each document, for training."""
-    return byte_bpe.encode(docs.select("doc_id", "text", "lang", "source"), token_counts.read_vocabulary("byte_bpe_50k.tiktoken"))
+    """The token ids of each document, for training, and whether they decode to its text."""
+    text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = byte_bpe.encode(docs.select("doc_id", "text", "lang", "source", text_sha256), token_counts.read_vocabulary("byte_bpe_50k.tiktoken"),
+                              digests=True, keep_ids=True)
+    return encoded.select("doc_id", "lang", "source", "ids", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"))
 
 
 STAGES = [

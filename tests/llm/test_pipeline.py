@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -26,3 +27,10 @@ def test_one_document_of_each_group_stays(spark):
     assert len([t for t in texts if t[0] is None and t[1] in (unnamed, unnamed + " end")]) == 1
     rest = [t for t in texts if not (t[1] or "").startswith(unnamed)]
     assert sorted(rest, key=str) == sorted([(1, copied), (2, clean), (5, repeated), (6, None), (6, None), (None, " ")], key=str)
+
+
+def test_encoded_documents_decode_to_their_text(spark):
+    texts = {1: "it's  fine\n\n é日本", 2: "", 3: None}
+    found = corpus_pipeline.encode(spark, _documents(spark, texts.items()), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+    assert all(r.round_trip for r in found) and {r.doc_id: len(r.ids) > 0 for r in found} == {1: True, 2: False, 3: False}
