@@ -1,15 +1,19 @@
 """Corpus jobs: each takes ``(spark, root)`` and returns one row for each row of its table.
 
-``root`` holds ``documents``, ``benchmark``, ``pages`` and ``conversations`` as Parquet.
+``root`` holds ``documents``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.llm import byte_bpe, decontamination, pii, quality, sharding, similarity_join, substring_dedup, token_counts, url_filter
+from attar.llm import (byte_bpe, clustering, decontamination, phrases, pii, quality, sharding, similarity_join, substring_dedup, token_counts,
+                       token_files, url_filter)
 from attar.llm.url_filter import Rule
+from attar.session import new_run_dir
 
 #: Top-level domains and sections that the page filter decides without the classifier.
 PAGE_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
@@ -79,3 +83,29 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The component of near-duplicates that every document belongs to."""
     return similarity_join.link_documents(_table(spark, root, "documents"))
+
+
+def write_token_files(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the tokens of every whole document to searchable files, and list the documents as the files hold them."""
+    vocabulary = token_counts.read_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
+    path = new_run_dir(spark, "token_files")
+    token_files.write_tokens(_table(spark, root, "documents"), vocabulary, path, special={"<|endoftext|>": 50256})
+    return token_files.read_documents(spark, path)
+
+
+def cluster_embeddings(spark: SparkSession, root: str, clusters: int = 8, rounds: int = 10, seed: int = 3) -> DataFrame:
+    """The cluster of every whole 64-part embedding, in units of 1/1024, and how tight the clusters are."""
+    vectors = clustering.integer_vectors(_table(spark, root, "embeddings"), "embedding", width=64, scale=1024)
+    first = clustering.first_vectors(vectors, "vec_id", "embedding", clusters, seed)
+    found, centroids = clustering.cluster(vectors, "vec_id", "embedding", first, rounds)
+    found = found.checkpoint()
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    totals = (found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row a cluster
+              .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
+    totals = totals.crossJoin(totals.agg(F.sum("cluster_inertia").alias("inertia")))
+    return found.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(_table(spark, root, "documents"))
