@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,10 +48,10 @@ class WordTokens(dict):
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        tokens = self[word] = np.array(self.encoding.encode_ordinary(" " + word), np.uint32).tobytes()
+        tokens = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
         return tokens
 
     def tokens(self, text: str, stretch: int = STRETCH) -> bytes:

@@ -17,6 +17,11 @@ import numpy as np
 BLOCK = 2048
 
 
+def _places(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the zeros and of the ones; on random bits faster than masks."""
+    return np.flatnonzero(~ones), np.flatnonzero(ones)
+
+
 @dataclass
 class Plane:
     """One bit of every id, packed, with the number of ones before each block."""
@@ -28,8 +33,10 @@ class Plane:
     @classmethod
     def of(cls, bits: np.ndarray) -> Plane:
         packed = np.packbits(bits, bitorder="little")
-        ends = np.add.reduceat(bits, np.arange(0, len(bits), BLOCK), dtype=np.int64).cumsum() if len(bits) else np.zeros(0, np.int64)
-        return cls(packed, np.concatenate([[0], ends]).astype(np.uint32), int(len(bits) - (ends[-1] if len(ends) else 0)))
+        whole = np.zeros(-(-len(bits) // BLOCK) * BLOCK // 8, np.uint8)
+        whole[:len(packed)] = packed
+        ones = np.concatenate([[0], np.bitwise_count(whole.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.int64).cumsum()])
+        return cls(packed, ones.astype(np.uint32), int(len(bits) - ones[-1]))
 
     def get(self, at: int) -> int:
         return int(self.bits[at >> 3] >> (at & 7) & 1)
@@ -60,8 +67,8 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             bits = (ids >> ids.dtype.type(level) & ids.dtype.type(1)).astype(np.uint8)
             planes.append(Plane.of(bits))
-            ones = bits.view(bool)
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            zeros, ones = _places(bits.view(bool))
+            ids = np.concatenate([ids.take(zeros), ids.take(ones)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> tuple[bytes, bytes]:
@@ -78,13 +85,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, by undoing the moves from the last bit up."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, plane in enumerate(reversed(self.planes)):
-            ones = np.unpackbits(plane.bits, count=self.size, bitorder="little").view(bool)
+            zeros, ones = _places(np.unpackbits(plane.bits, count=self.size, bitorder="little").view(bool))
             back = np.empty_like(ids)
-            back[~ones], back[ones] = ids[:plane.zeros], ids[plane.zeros:] | np.uint32(1 << level)
+            back[zeros], back[ones] = ids[:plane.zeros], ids[plane.zeros:] | ids.dtype.type(1 << level)
             ids = back
-        return ids
+        return ids.astype(np.uint32)
 
     def __getitem__(self, at: int) -> int:
         """The id at a place."""
