@@ -9,9 +9,7 @@ tokens. Spark commits the files, so a lost executor leaves no half-written shard
 from __future__ import annotations
 
 import base64
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,63 +26,26 @@ from attar.llm.wavelet import WaveletMatrix
 
 #: Tokens after which a shard is closed; a longer document makes a longer shard.
 SHARD_TOKENS = 4 << 20
-#: Characters of a text that are split into words at once, and words whose tokens a task remembers.
-STRETCH, REMEMBERED = 1 << 20, 500_000
 #: Ends each document.
 END = 0
 
-# No token holds a space after another character, so a text may be cut before any
-# space that a visible character follows.
-_cut = re.compile(r" (?=\S)")
-_spaces = re.compile(r" (?:\s|\Z)")
-
-
-class WordTokens(dict):
-    """The tokens, as little-endian 32-bit integers, of a space followed by a word."""
-
-    def __init__(self, vocabulary: bytes, special: dict[str, int]):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.special = special
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        tokens = self[word] = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
-        return tokens
-
-    def tokens(self, text: str, stretch: int = STRETCH) -> bytes:
-        """All tokens of a text; a special string in it is one token."""
-        if any(s in text for s in self.special):
-            return self.encode(text)
-        found, start = [], 0
-        while start < len(text):
-            if len(self) > REMEMBERED:
-                self.clear()
-            cut = _cut.search(text, start + stretch)
-            end = cut.start() if cut else len(text)
-            part, start = text[start:end], end
-            first, *words = _cut.split(part) if _spaces.search(part) else part.split(" ")
-            found += [self.encode(first), *map(self.__getitem__, words)]
-        return b"".join(found)
-
 
 @lru_cache(maxsize=1)
-def _words(vocabulary: bytes, special: tuple) -> WordTokens:
-    return WordTokens(vocabulary, dict(special))
+def _encoding(vocabulary: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, ends array<long>, bits binary, ones binary"
 
 
-def _shard(number: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    matrix = WaveletMatrix.build(np.frombuffer(b"".join(texts), np.uint32))
+def _shard(number: int, doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+    matrix = WaveletMatrix.build(np.concatenate(texts))
     bits, ones = matrix.to_bytes()
     longs = pa.list_(pa.int64())
     return pa.RecordBatch.from_pydict({
         "shard": pa.array([number], pa.int64()), "n_tokens": pa.array([matrix.size], pa.int64()), "doc_ids": pa.array([doc_ids], longs),
-        "ends": pa.array([np.cumsum([len(t) // 4 for t in texts])], longs), "bits": pa.array([bits], pa.binary()), "ones": pa.array([ones], pa.binary())})
+        "ends": pa.array([np.cumsum([len(t) for t in texts])], longs), "bits": pa.array([bits], pa.binary()), "ones": pa.array([ones], pa.binary())})
 
 
 def write_tokens(documents: DataFrame, vocabulary: bytes, path: str, special: dict[str, int] | None = None, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -98,14 +59,13 @@ def write_tokens(documents: DataFrame, vocabulary: bytes, path: str, special: di
     held, special = documents.sparkSession.sparkContext.broadcast(vocabulary), tuple((special or {}).items())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, number = _words(held.value, special), TaskContext.get().partitionId() << 32
+        tokens, number = _encoding(held.value, special).encode_to_numpy, TaskContext.get().partitionId() << 32
         doc_ids, texts, size = [], [], 0
-        end = np.array([END], np.uint32).tobytes()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                texts.append(words.tokens(text.as_py() or "") + end)
+                texts.append(np.append(tokens(text.as_py() or "", allowed_special="all"), np.uint32(END)))
                 doc_ids.append(doc_id)
-                size += len(texts[-1]) // 4
+                size += len(texts[-1])
                 if size >= shard_tokens:
                     yield _shard(number, doc_ids, texts)
                     number, doc_ids, texts, size = number + 1, [], [], 0

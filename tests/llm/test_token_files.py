@@ -37,13 +37,6 @@ def library(texts):
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [token_files.END] for t in texts]
 
 
-def test_texts_may_be_encoded_in_stretches():
-    words = token_files.WordTokens(token_counts.read_vocabulary("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
-    for stretch in (1, 7, 40):
-        for text, ids in zip(TEXTS, library(TEXTS)):
-            assert np.frombuffer(words.tokens(text or "", stretch), np.uint32).tolist() == ids[:-1]
-
-
 def test_files_hold_what_the_library_encodes(spark, tmp_path):
     rows = [(i * 3, t, "shard", 1) for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows[::-1], "doc_id long, text string, shard string, bits int").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
