@@ -25,11 +25,11 @@ from attar.session import checkpoint_root
 
 LONGEST = 4
 #: Bytes of text whose phrases are hashed at once, and of all texts behind one merged range of prefixes.
-STRETCH, RANGE_BYTES = 2 << 20, 16 << 20
+STRETCH, RANGE_BYTES = 1 << 20, 8 << 20
 #: A key has 48 bits: the first 20 name the phrase's prefix, the others the phrase.
 PREFIX_BITS, PHRASE_BITS = 20, 28
 #: Phrases at which a container bursts, and at which a task spills.
-BURST, HELD = 1 << 18, 1 << 22
+BURST, HELD = 1 << 18, 1 << 21
 #: log2 of the bits in the filter of frequent phrases (16 MB). A fuller filter lets more
 #: phrases through to the exact count; raise it for corpora of many terabytes.
 FILTER_BITS = 27
@@ -127,14 +127,14 @@ class Container:
 def merge(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """One sorted run from several, with the counts of equal keys added up."""
     if not runs:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint32)
     if len(runs) == 1:
         return runs[0]
     keys, counts = (np.concatenate(part) for part in zip(*runs))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts, starts)
+    return keys[starts], np.add.reduceat(counts, starts, dtype=counts.dtype)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -153,7 +153,7 @@ def _runs(trie: Container, ranges: int) -> Iterator[pa.RecordBatch]:
     at = ((keys >> np.uint64(PHRASE_BITS)) * np.uint64(ranges) >> np.uint64(PREFIX_BITS)).astype(np.int32)
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else []
     for start, end in zip(starts, [*starts[1:], len(at)]):
-        run = pack(_planes(np.diff(keys[start:end], prepend=np.uint64(0))), _planes(counts[start:end].astype(np.uint32)))
+        run = pack(_planes(np.diff(keys[start:end], prepend=np.uint64(0))), _planes(counts[start:end]))
         yield pa.RecordBatch.from_pydict({"range": pa.array([at[start]], pa.int32()), "run": pa.array([run], pa.binary())})
 
 
@@ -161,7 +161,8 @@ def _count_keys(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.R
     trie = Container()
     for stretch in stretches(batches):
         for n in range(1, LONGEST + 1):
-            trie.add(*np.unique(stretch.phrases(n)[2], return_counts=True))
+            keys, counts = np.unique(stretch.phrases(n)[2], return_counts=True)
+            trie.add(keys, counts.astype(np.uint32))
         if trie.held() > HELD:
             yield from _runs(trie, ranges)
     yield from _runs(trie, ranges)

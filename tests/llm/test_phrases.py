@@ -59,7 +59,8 @@ def test_bursting_and_spilling_keep_every_count(monkeypatch):
         keys = rng.integers(0, 2**48, 40, dtype=np.uint64)
         keys[:20] = keys[:20] % np.uint64(300)  # many keys below one prefix
         expected.update(keys.tolist())
-        trie.add(*np.unique(keys, return_counts=True))
+        keys, counts = np.unique(keys, return_counts=True)
+        trie.add(keys, counts.astype(np.uint32))
         if step % 25 == 24:
             runs.append(trie.take())
     assert trie.children is not None
