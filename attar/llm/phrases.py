@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ BURST, HELD = 1 << 18, 1 << 21
 #: phrases through to the exact count; raise it for corpora of many terabytes.
 FILTER_BITS = 27
 #: Distinct phrases that a task counts before it passes them on.
-COUNTED = 200_000
+COUNTED = 800_000
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _IN_PIECE = np.ones(256, dtype=bool)
@@ -181,26 +182,34 @@ def _frequent_keys(table: pa.Table, least: int) -> pa.Table:
 
 def _count_texts(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
     """Language, phrase, its number of words, and its count; the phrase of no words counts all words."""
-    frequent, found = held.value, {}
+    frequent = held.value
+    number, langs, texts, sizes, counts = {}, [], [], array("i"), array("q")
+
+    def count(key: int | str, lang: str, text: Callable[[], str], size: int, n: int) -> None:
+        at = number.setdefault(key, len(counts))
+        if at == len(counts):
+            langs.append(lang)
+            texts.append(text())
+            sizes.append(size)
+            counts.append(0)
+        counts[at] += n
 
     def flush() -> pa.RecordBatch:
-        columns = list(zip(*found.values())) or [()] * 4
-        found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                          names=["lang", "phrase", "words", "n"])
+        columns = [pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())]
+        number.clear()
+        for column in (langs, texts, sizes, counts):
+            del column[:]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
 
     for stretch in stretches(batches):
-        found.setdefault(stretch.lang, [stretch.lang, "", 0, 0])[3] += len(stretch.words)
+        count(stretch.lang, stretch.lang, str, 0, len(stretch.words))
         for n in range(1, LONGEST + 1):
             first, whole, keys = stretch.phrases(n)
             kept = may_hold(frequent, keys) & may_hold(frequent, mix(keys))
-            hashes, at, counts = np.unique(whole[kept], return_index=True, return_counts=True)
-            for h, start, count in zip(hashes.tolist(), first[kept][at].tolist(), counts.tolist()):
-                if h in found:
-                    found[h][3] += count
-                else:
-                    found[h] = [stretch.lang, stretch.text(start, n), n, count]
-        if len(found) > COUNTED:
+            hashes, at, times = np.unique(whole[kept], return_index=True, return_counts=True)
+            for key, start, own in zip(hashes.tolist(), first[kept][at].tolist(), times.tolist()):
+                count(key, stretch.lang, lambda: stretch.text(start, n), n, own)
+        if len(number) > COUNTED:
             yield flush()
     yield flush()
 
