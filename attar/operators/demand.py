@@ -241,14 +241,13 @@ FROM fc
 def top_demand_products(forecast: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products most likely to sell (rounded percent, then product id)."""
     order = [F.desc("likelihood_percent"), F.asc("product_id")]
-    return top_k_ranked(forecast, order, k).select("rank", "product_id", "likelihood", "likelihood_percent",
-                                              "predicted_30day_sales", "action")
+    return top_k_ranked(forecast, order, k).select("rank", *FORECAST_COLUMNS)
 
 
 TOP_DEMAND_PRODUCTS_SQL = f"""
 WITH fc AS ({PRODUCT_DEMAND_FORECAST_SQL})
 SELECT CAST(row_number() OVER (ORDER BY likelihood_percent DESC, product_id) AS INTEGER) AS rank,
-       product_id, likelihood, likelihood_percent, predicted_30day_sales, action
+       *
 FROM fc ORDER BY likelihood_percent DESC, product_id LIMIT 20
 """
 

@@ -42,6 +42,35 @@ FROM ledger WHERE order_date IS NOT NULL GROUP BY 1
 """
 
 
+def monthly_ledger_sales(daily: DataFrame, profit_rate: float = PROFIT_RATE) -> DataFrame:
+    """Per calendar month with ledger rows: revenue, order rows and profit at a flat rate, from :func:`daily_sales`."""
+    return (daily.groupBy(F.trunc("day", "month").alias("month"))
+            .agg(F.coalesce(money_sum("revenue"), F.lit(0.0)).alias("revenue"), F.sum("orders").alias("orders"))
+            .withColumn("profit", F.lit(profit_rate) * F.col("revenue")))
+
+
+MONTHLY_LEDGER_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, coalesce({money('total_price')}, 0.0) AS revenue,
+       CAST(count(*) AS BIGINT) AS orders, 0.6 * coalesce({money('total_price')}, 0.0) AS profit
+FROM ledger WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+
+def payment_method_mix(ledger: DataFrame) -> DataFrame:
+    """Per payment method as stored (missing ones form a group): order rows, revenue and percent of all rows."""
+    every = Window.partitionBy(F.lit(1))  # over one row a payment method
+    return (ledger.groupBy("payment_method")
+            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(money_sum("total_price"), F.lit(0.0)).alias("revenue"))
+            .withColumn("share", F.col("orders") * 100 / F.sum("orders").over(every)))
+
+
+PAYMENT_METHOD_MIX_SQL = f"""
+SELECT payment_method, CAST(count(*) AS BIGINT) AS orders, coalesce({money('total_price')}, 0.0) AS revenue,
+       100 * count(*) / (SELECT count(*) FROM ledger) AS share
+FROM ledger GROUP BY payment_method
+"""
+
+
 def trailing_active_days(daily: DataFrame, days: int = 30, by: tuple[str, ...] = ()) -> DataFrame:
     """The latest ``days`` days that had orders, indexed from 0 at the oldest kept day.
 
@@ -134,7 +163,13 @@ def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: i
     ``as_of`` picks the seasonal month and defaults to the latest order date of
     the whole ledger. With ``by``, one forecast per series (leading columns).
     """
-    trailing = _counted(trailing_active_days(daily_sales(ledger, by=by), by=by), by)
+    return profit_forecast_of_days(daily_sales(ledger, by=by), None if as_of is None else F.lit(as_of), horizon, by)
+
+
+def profit_forecast_of_days(daily: DataFrame, as_of: Column | None = None, horizon: int = 30,
+                            by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`profit_forecast_30d` from :func:`daily_sales`; ``as_of`` may differ between series."""
+    trailing = _counted(trailing_active_days(daily, by=by), by)
     p, week = F.col("daily_profit"), 7
     first, last = _week_means(week)
     stats = trailing.groupBy(*by).agg(
@@ -144,7 +179,7 @@ def profit_forecast_30d(ledger: DataFrame, as_of: date | None = None, horizon: i
         first.alias("f"), last.alias("l"))
     # The newest day of any series is the ledger's; there is one row per series here.
     newest = F.max("last_day").over(Window.partitionBy(F.lit(1)))
-    stats = stats.withColumn("as_of", newest if as_of is None else F.lit(as_of).cast("date"))
+    stats = stats.withColumn("as_of", newest if as_of is None else as_of.cast("date"))
     m = F.element_at(F.array(*[F.lit(x) for x in SEASONAL_FACTORS]), F.month("as_of"))
     base = F.col("mean_p") * horizon
     trend = F.col("slope") * horizon * 15

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attar.functions import day_first_date
-from attar.operators.sql_snippets import day_first
+from attar.functions import day_first_date, money_sum
+from attar.operators.sql_snippets import day_first, money
 
 ORDER_DATE = "order_date"
 
@@ -169,3 +169,55 @@ SELECT r.request_id, r.product_id, c.product_id IS NOT NULL AS found,
        c.name, c.type, c.unit_price, c.stock
 FROM price_requests r LEFT JOIN catalog c ON r.product_id = c.product_id
 """
+
+
+def customer_purchases(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per customer row: orders, units, revenue, and first and last valid order date; zeros for those who never ordered."""
+    priced = with_order_day(orders).join(catalog.select("product_id", "unit_price"), "product_id", "left")
+    bought = priced.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+        money_sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
+        F.min("order_day").alias("first_order"), F.max("order_day").alias("last_order"))
+    return (shoppers.select("customer_id").join(bought, "customer_id", "left")
+            .select("customer_id", F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("units", F.lit(0)).alias("units"),
+                    F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "first_order", "last_order"))
+
+
+CUSTOMER_PURCHASES_SQL = f"""
+WITH o AS (SELECT o.*, {day_first('order_date')} AS day, c.unit_price FROM shop_orders o LEFT JOIN catalog c USING (product_id)),
+b AS (SELECT customer_id, count(*) AS orders, sum(quantity) AS units, {money('quantity * unit_price')} AS revenue,
+             min(day) AS first_order, max(day) AS last_order FROM o GROUP BY customer_id)
+SELECT s.customer_id, CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(units, 0) AS BIGINT) AS units,
+       coalesce(revenue, 0.0) AS revenue, first_order, last_order
+FROM shoppers s LEFT JOIN b ON s.customer_id = b.customer_id
+"""
+
+FACT_TEXTS = ["order_type", "payment_method", "shipping_mode", "order_status"]
+
+
+def dated_and_undated(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order rows with their day-first date parsed, and the rows as stored whose date is no valid day."""
+    rows = with_order_day(orders)
+    return (rows.where("order_day is not null").withColumn(ORDER_DATE, F.col("order_day")).drop("order_day"),
+            rows.where("order_day is null").drop("order_day"))
+
+
+def sales_fact(dated: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row for each different order row, with unified spellings, the catalog price and the revenue.
+
+    Type, payment, shipping and status lose outer spaces and capitals. Rows that are
+    then equal in every column are one sale sent more than once.
+    """
+    unified = {c: F.lower(F.trim(c)) for c in FACT_TEXTS}
+    columns = ["order_id", ORDER_DATE, *FACT_TEXTS, "customer_id", "product_id", "quantity"]
+    return (dated.withColumns(unified).select(*columns).distinct()
+            .join(catalog.select("product_id", "unit_price"), "product_id", "left")
+            .select(*columns, "unit_price", (F.col("quantity") * F.col("unit_price")).alias("revenue")))
+
+
+SALES_FACT_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, {day_first('order_date')} AS order_date, {', '.join(f"lower(trim({c}, ' ')) AS {c}" for c in FACT_TEXTS)},
+                  customer_id, product_id, quantity FROM shop_orders)
+SELECT o.*, unit_price, quantity * unit_price AS revenue
+FROM o LEFT JOIN catalog c ON o.product_id = c.product_id WHERE order_date IS NOT NULL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attar.operators import demand, kpis, ledger as L, reports, sales
-from attar.session import new_run_dir
+from attar.session import checkpoint_root, new_run_dir
 from attar.sources import csv_uploads as cu
 from attar.sources.sinks import read_csv_snapshot, write_csv_snapshot, write_json_records, write_table
 from attar.sources.tables import SCHEMAS, ShopTables
@@ -58,18 +58,21 @@ def export_results_json(spark: SparkSession, root: str) -> DataFrame:
     """Write the dashboard's tables and analysis results as JSON records; list what was written."""
     t = ShopTables(spark, root)
     orders, catalog, shoppers, ledger = t.shop_orders, t.catalog, t.shoppers, t.ledger
-    forecast = demand.product_demand_forecast(orders, catalog)
+    out = new_run_dir(spark, "json_export")
+    checkpoint_root(spark)
+    forecast = spark.read.parquet(write_table(demand.product_demand_forecast(orders, catalog), os.path.join(out, "forecast_table")))
+    totals = reports.report_totals(orders, catalog, shoppers).checkpoint()
     results = {
         "catalog": catalog, "shoppers": shoppers,
         "order_details": sales.order_details(orders, shoppers, catalog),
         "business_metrics": kpis.business_metrics(orders, catalog),
         "ledger_metrics": L.ledger_metrics(ledger),
-        "sales_report": reports.sales_report(orders, catalog, shoppers),
+        "sales_report": reports.sales_report(totals),
         "product_demand_forecast": forecast,
         "demand_summary": demand.demand_summary(forecast),
         "profit_forecast_30d": L.profit_forecast_30d(ledger),
     }
-    paths = write_json_records(results, new_run_dir(spark, "json_export"))
+    paths = write_json_records(results, os.path.join(out, "records"))
     counts = None
     for name, path in paths.items():
         one = spark.read.text(path).agg(F.lit(name).alias("name"), F.lit(path).alias("path"),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attar.operators import backtests
 from attar.operators import ledger as L
+from attar.session import checkpoint_root
 from attar.sources.tables import ShopTables
 
 
@@ -72,3 +74,17 @@ def ledger_report_summary(spark: SparkSession, root: str) -> DataFrame:
 def profit_forecast_by_order_type(spark: SparkSession, root: str) -> DataFrame:
     """The 30-day profit forecast for each order type as stored, to compare retail with wholesale."""
     return L.profit_forecast_30d(_ledger(spark, root), by=("order_type",))
+
+
+def monthly_ledger_sales(spark: SparkSession, root: str) -> DataFrame:
+    return L.monthly_ledger_sales(daily_sales(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return L.payment_method_mix(_ledger(spark, root))
+
+
+def profit_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Test the profit forecast on every past month's end; the ledger is read once, into a row a day."""
+    checkpoint_root(spark)
+    return backtests.profit_forecast_backtest(daily_sales(spark, root).checkpoint())

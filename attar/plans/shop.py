@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from attar.operators import demand, inventory, kpis, reports, sales, trends
+from attar.operators import backtests, demand, inventory, kpis, reports, sales, trends
 from attar.session import checkpoint_root, new_run_dir
 from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
@@ -186,3 +187,29 @@ def recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return inventory.top_recommendations(inventory_recommendations(spark, root))
+
+
+def customer_purchases(spark: SparkSession, root: str) -> DataFrame:
+    t = ShopTables(spark, root)
+    return sales.customer_purchases(t.shop_orders, t.catalog, t.shoppers)
+
+
+def demand_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Test the demand forecast on every past month's end; the comparison of each product is written beside the summary."""
+    t = ShopTables(spark, root)
+    path = os.path.join(new_run_dir(spark, "demand_backtest"), "products")
+    return backtests.demand_forecast_backtest(spark.read.parquet(write_table(
+        backtests.product_forecast_comparison(t.shop_orders, t.catalog), path)))
+
+
+def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean sales table, a folder for each month, and set rows without a valid date aside."""
+    t = ShopTables(spark, root)
+    out = new_run_dir(spark, "sales_fact")
+    dated, undated = sales.dated_and_undated(t.shop_orders)
+    write_table(undated, os.path.join(out, "undated_rows"))
+    fact = sales.sales_fact(dated, t.catalog)
+    # Rebalancing gives each month as many files as its size needs.
+    (fact.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month")
+     .write.partitionBy("month").parquet(os.path.join(out, "sales")))
+    return spark.read.parquet(os.path.join(out, "sales")).select(*fact.columns)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from attar.operators import (demand, features, inventory, kpis, ledger, maintenance, planning, pricing,
+from attar.operators import (backtests, demand, features, inventory, kpis, ledger, maintenance, planning, pricing,
                              profiling, reports, sales, trends)
 from attar.plans import ingest, ledger as ledger_jobs, maintenance as edits, models, planning as plan_jobs
 from attar.plans import preparation as prep, shop, streams
 from attar.streaming import ledger_stream
 
 JOBS_WITH_SQL = {
+    "monthly_ledger_sales": (ledger_jobs.monthly_ledger_sales, ledger.MONTHLY_LEDGER_SALES_SQL),
+    "payment_method_mix": (ledger_jobs.payment_method_mix, ledger.PAYMENT_METHOD_MIX_SQL),
+    "customer_purchases": (shop.customer_purchases, sales.CUSTOMER_PURCHASES_SQL),
+    "demand_forecast_backtest": (shop.demand_forecast_backtest, backtests.DEMAND_FORECAST_BACKTEST_SQL),
+    "build_sales_fact": (shop.build_sales_fact, sales.SALES_FACT_SQL),
     "daily_sales": (ledger_jobs.daily_sales, ledger.DAILY_SALES_SQL),
     "product_sales_stats": (shop.product_sales_stats, demand.PRODUCT_SALES_STATS_SQL),
     "monthly_product_sales": (shop.monthly_product_sales, trends.MONTHLY_PRODUCT_SALES_SQL),
