@@ -24,7 +24,11 @@ from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegr
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from attar.functions import money_sum, round_half_even
 from attar.operators.features import OneHotSpec, ROW_ID, fit_one_hot, scaled, train_test_split
+from attar.operators.kpis import CostModel
+from attar.operators.pricing import price_quotes
+from attar.operators.sales import with_order_day
 
 LABEL = "total_price"
 
@@ -167,21 +171,25 @@ def price_data(clean: DataFrame, seed: int = 42, test_share: float = 0.2) -> Pri
     return PriceData(train_test_split(clean, seed, test_share), fit_one_hot(clean))
 
 
-def fit_price_linear(data: PriceData) -> LinearModel:
-    """Least squares of the order total on the features scaled by their training mean and deviation."""
-    exprs = data.feature_exprs
-    names = data.spec.names
+def fit_scaled_linear(rows: DataFrame, names: list[str], label: str, exprs: dict[str, Column] | None = None) -> LinearModel:
+    """Least squares on features scaled by their mean and deviation over ``rows``; a missing value counts as the mean."""
+    exprs = exprs or {n: F.col(n) for n in names}
     # A mean keeps 2 buffer fields and a deviation 3, so 18 features fit one generated-code pass.
-    stats = aggregate_in_passes(data.train, [F.avg(exprs[n]).alias(f"m{i}") for i, n in enumerate(names)]
+    stats = aggregate_in_passes(rows, [F.avg(exprs[n]).alias(f"m{i}") for i, n in enumerate(names)]
                                 + [F.stddev_pop(exprs[n]).alias(f"s{i}") for i, n in enumerate(names)], per_pass=36)
     means = [float(stats[f"m{i}"] or 0.0) for i in range(len(names))]
     stds = [float(stats[f"s{i}"] or 0.0) for i in range(len(names))]
     scaled_exprs = {n: F.coalesce(scaled(exprs[n], F.lit(m), F.lit(s)), F.lit(0.0))
                     for n, m, s in zip(names, means, stds)}
-    fit = fit_least_squares(data.train, names, LABEL, scaled_exprs, prescaled=True)
+    fit = fit_least_squares(rows, names, label, scaled_exprs, prescaled=True)
     return LinearModel(names, fit.coefficients, fit.intercept, means, stds, fit.info)
 
 
+def fit_price_linear(data: PriceData) -> LinearModel:
+    """Least squares of the order total on the features scaled by their training mean and deviation."""
+    return fit_scaled_linear(data.train, data.spec.names, LABEL, data.feature_exprs)
+
+
 def price_linear_scores(data: PriceData, model: LinearModel) -> DataFrame:
     """Every ledger row with its side, label and the linear model's prediction."""
     return data.rows.select(*ROW_ID, "split", LABEL, model.predict(data.feature_exprs).alias("prediction"))
@@ -271,6 +279,34 @@ def profit_model_table(model: LinearModel, r2: float | None, spark: SparkSession
     return spark.createDataFrame(rows, "term string, coefficient double, r2 double, rows bigint")
 
 
+SHOP_PROFIT_TERMS = ["avg_order_value", "orders", "customers", "orders_per_customer", "avg_catalog_price"]
+
+
+def shop_profit_features(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame, costs: CostModel = CostModel()) -> DataFrame:
+    """Per customer region and month of dated order rows: five features of the shop, and the profit of an order."""
+    group = ["region", "month"]
+    rows = (with_order_day(orders).withColumn("month", F.trunc("order_day", "month")).where("month is not null")
+            .join(shoppers.select("customer_id", "region"), "customer_id", "left"))
+    by_product = rows.groupBy(*group, "product_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"))
+    sold = (by_product.join(catalog.select("product_id", "unit_price"), "product_id", "left").groupBy(*group)
+            .agg(F.sum("orders").alias("orders"), F.avg("unit_price").alias("avg_catalog_price"),
+                 F.coalesce(money_sum(F.col("units") * F.col("unit_price")), F.lit(0.0)).alias("revenue")))
+    buyers = rows.groupBy(*group).agg(F.count_distinct("customer_id").alias("customers"))
+    same = F.col("s.region").eqNullSafe(F.col("b.region")) & (F.col("s.month") == F.col("b.month"))
+    profit = F.lit(1 - costs.cogs_rate) * F.col("revenue") - F.lit(costs.fixed_costs)
+    return (sold.alias("s").join(buyers.alias("b"), same).select("s.*", "b.customers")
+            .select(*group, (F.col("revenue") / F.col("orders")).alias("avg_order_value"), "orders", "customers",
+                    F.coalesce(F.try_divide(F.col("orders"), F.col("customers")), F.lit(0.0)).alias("orders_per_customer"),
+                    "avg_catalog_price", (profit / F.col("orders")).alias("profit_per_order")))
+
+
+def expected_order_profit(features: DataFrame, model: LinearModel) -> DataFrame:
+    """One row: the model's profit per order over the regions of the newest month, each weighted by its orders."""
+    newest = features.agg(F.max("month").alias("month"))
+    return (features.join(F.broadcast(newest), "month").withColumn("predicted", model.predict())
+            .agg(F.try_divide(F.sum(F.col("predicted") * F.col("orders")), F.sum("orders")).alias("profit_per_order")))
+
+
 # ------------------------------------------------------------- persistence
 
 def save_model(model, path: str, spark: SparkSession) -> None:
@@ -290,6 +326,35 @@ def load_model(kind: str, path: str, spark: SparkSession):
     return PipelineModel.load(path)
 
 
+@dataclass
+class SavedPriceModels:
+    """What a session needs to price orders: encoding, medians for missing values, and the best model."""
+
+    spec: OneHotSpec
+    medians: dict[str, float]
+    best: str
+    path: str
+
+    def model(self, name: str | None = None):
+        """A saved model by its name, the best one unless given."""
+        name = name or self.best
+        return load_model(name, os.path.join(self.path, f"price_{name}"), SparkSession.active())
+
+
+def save_price_models(models: dict, spec: OneHotSpec, medians: dict[str, float], best: str, path: str, spark: SparkSession) -> None:
+    """Write the price models under ``path`` with everything that scoring needs besides them."""
+    for name, model in models.items():
+        save_model(model, os.path.join(path, f"price_{name}"), spark)
+    doc = json.dumps({"numeric": spec.numeric, "levels": spec.levels, "medians": medians, "best": best})
+    spark.createDataFrame([(doc,)], "preparation string").coalesce(1).write.text(os.path.join(path, "preparation"))
+
+
+def load_price_models(path: str, spark: SparkSession) -> SavedPriceModels:
+    doc = json.loads(spark.read.text(os.path.join(path, "preparation")).first()[0])
+    spec = OneHotSpec(tuple(doc["numeric"]), tuple((c, tuple(values)) for c, values in doc["levels"]))
+    return SavedPriceModels(spec, doc["medians"], doc["best"], path)
+
+
 def same_values(a: DataFrame, b: DataFrame) -> bool:
     """Two frames hold exactly the same multiset of rows."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
@@ -320,16 +385,37 @@ def order_request_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                     ship.alias("shipping_method")))
 
 
-def score_order_rows(rows: DataFrame, data: PriceData, best: str, model) -> DataFrame:
-    """Predict each 'ok' row with the chosen model, rounded to 2 decimals."""
-    from attar.functions import r2 as round2
-    if best == "linear":
-        pred = model.predict(data.feature_exprs)
-        scored = rows.withColumn("prediction", pred)
+def score_order_rows(rows: DataFrame, saved: SavedPriceModels) -> DataFrame:
+    """Predict each 'ok' row with the best saved model, rounded to 2 decimals."""
+    data, model = PriceData(rows, saved.spec), saved.model()
+    if saved.best == "linear":
+        scored = rows.withColumn("prediction", model.predict(data.feature_exprs))
     else:
         scored = model.transform(_assembled(data, rows)).drop("features")
     return scored.select("request_id", "status",
-                         F.when(F.col("status") == "ok", round2("prediction")).alias("prediction"))
+                         F.when(F.col("status") == "ok", round_half_even("prediction", 2)).alias("prediction"))
+
+
+def answer_price_requests(requests: DataFrame, catalog: DataFrame, saved: SavedPriceModels) -> DataFrame:
+    """One answer per request: from the best saved model for a product, from mean prices for a product type.
+
+    A product counts before a type. Empty text is no product and no type. An unknown
+    product gets no prices, nor does a request that names neither.
+    """
+    asked = requests.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("product_id", "product_type")})
+    by_product = asked.where("product_id is not null")
+    prices = by_product.join(catalog.select("product_id", "unit_price"), "product_id").select("request_id", "unit_price")
+    null = lambda kind: F.lit(None).cast(kind)
+    modelled = (score_order_rows(order_request_rows(by_product, catalog), saved).join(prices, "request_id", "left")
+                .select("request_id", "status", F.lit("model").alias("source"), "unit_price",
+                        F.col("prediction").alias("predicted_price"), null("int").alias("profit_margin")))
+    quoted = (price_quotes(asked.where("product_id is null and product_type is not null"), catalog)
+              .select("request_id", F.lit("ok").alias("status"), F.lit("type_mean").alias("source"), "unit_price",
+                      F.col("total").alias("predicted_price"), F.col("margin").alias("profit_margin")))
+    open_ = (asked.where("product_id is null and product_type is null")
+             .select("request_id", F.lit("no_product").alias("status"), null("string").alias("source"), null("double").alias("unit_price"),
+                     null("double").alias("predicted_price"), null("int").alias("profit_margin")))
+    return modelled.unionByName(quoted).unionByName(open_)
 
 
 PRODUCT_PRICE_FEATURES = {"category_encoded": 0.0, "demand_score": 50.0, "stock_level": 100.0,

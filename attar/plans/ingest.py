@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from attar.operators import demand, kpis, ledger as L, reports, sales
 from attar.session import checkpoint_root, new_run_dir
 from attar.sources import csv_uploads as cu
+from attar.sources.csv_files import LEDGER_HEADERS, read_ledger_csv, write_ledger_csv
 from attar.sources.sinks import read_csv_snapshot, write_csv_snapshot, write_json_records, write_table
 from attar.sources.tables import SCHEMAS, ShopTables
 
@@ -20,13 +21,17 @@ def _write_ingested(spark: SparkSession, table: DataFrame, quarantine: DataFrame
     return spark.read.parquet(write_table(table, os.path.join(out, "table")))
 
 
-def ingest_orders_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Parse order uploads, refuse uploads lacking a required column, write orders and quarantine."""
-    lines = ShopTables(spark, root).csv_lines
+def _refuse_bad_headers(lines: DataFrame) -> None:
     headers, _, _ = cu.parse_uploads(lines, cu.ORDER_UPLOADS)
     bad = cu.missing_required(headers, cu.ORDER_UPLOADS).limit(5).collect()
     if bad:
         raise ValueError(f"order uploads lack required columns: {[(r.upload_id, r.missing) for r in bad]}")
+
+
+def ingest_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Parse order uploads, refuse uploads lacking a required column, write orders and quarantine."""
+    lines = ShopTables(spark, root).csv_lines
+    _refuse_bad_headers(lines)
     orders, quarantine = cu.ingest_orders(lines)
     return _write_ingested(spark, orders, quarantine, "orders_upload")
 
@@ -41,6 +46,36 @@ def ingest_customers_csv(spark: SparkSession, root: str) -> DataFrame:
     return _write_ingested(spark, customers, quarantine, "customers_upload")
 
 
+def load_shop_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Load a drop of customer, product and order files together, and report on each upload.
+
+    An orders upload without a required column stops the job before anything is
+    written. Lines set aside are written with their upload and line number.
+    """
+    lines = ShopTables(spark, root).csv_lines
+    _refuse_bad_headers(lines)
+    out, loaded, quarantine = new_run_dir(spark, "shop_uploads"), {}, os.path.join("quarantine", "file_kind=")
+    for kind, ingest in (("customers", cu.ingest_customers), ("products", cu.ingest_products), ("orders", cu.ingest_orders)):
+        table, refused = ingest(lines)
+        write_table(refused, os.path.join(out, quarantine + kind))
+        loaded[kind] = spark.read.parquet(write_table(table, os.path.join(out, kind)))
+    return cu.upload_report(lines, spark.read.parquet(os.path.join(out, "quarantine")), loaded["orders"], loaded["customers"], loaded["products"])
+
+
+def ingest_ledger_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger as the shop's wide CSV file, and load that file into a typed table."""
+    out = new_run_dir(spark, "ledger_csv")
+    write_ledger_csv(ShopTables(spark, root).ledger, os.path.join(out, "file"))
+    rows = read_ledger_csv(spark, os.path.join(out, "file")).drop("received_at")  # the file has no arrival time
+    return spark.read.parquet(write_table(rows, os.path.join(out, "table")))
+
+
+LEDGER_CSV_SQL = f"""
+SELECT {', '.join(f"nullif({c}, '') AS {c}" if SCHEMAS['ledger'][c].dataType.typeName() == 'string' else c for c in LEDGER_HEADERS.values())}
+FROM ledger
+"""
+
+
 def export_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write catalog, customers and orders as headed CSV under a new snapshot folder; count what was written."""
     t = ShopTables(spark, root)

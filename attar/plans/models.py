@@ -8,9 +8,11 @@ clean, split), so blocks lost with an executor are recomputed from it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +20,18 @@ from pyspark.sql import functions as F
 
 from attar.operators import kpis, models as M, planning, profiling
 from attar.operators.features import ROW_ID, fit_one_hot, train_test_split
-from attar.session import new_run_dir
+from attar.session import checkpoint_root, new_run_dir, state_dir
 from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
 
 
-def _cleaned(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(raw ledger, cleaned ledger) with the medians computed once, as a one-row local table."""
+def _cleaned(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, dict[str, float]]:
+    """(raw ledger, cleaned ledger, medians) with the medians computed once, as a one-row local table."""
     ledger = ShopTables(spark, root).ledger
     medians = profiling.ledger_medians(ledger)
     row = medians.first()
     fixed = spark.createDataFrame([tuple(row)], medians.schema)
-    return ledger, profiling.clean_ledger(ledger, fixed)
+    return ledger, profiling.clean_ledger(ledger, fixed), row.asDict()
 
 
 #: Session setting for the number of partitions that models are fitted on.
@@ -47,16 +49,17 @@ def _spread(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return rows.repartition(n, *rows.columns).sortWithinPartitions(*rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _price_data(spark: SparkSession, root: str) -> M.PriceData:
-    ledger, clean = _cleaned(spark, root)
+def _price_data(spark: SparkSession, root: str) -> tuple[M.PriceData, dict[str, float]]:
+    ledger, clean, medians = _cleaned(spark, root)
     rows = _spread(spark, train_test_split(clean))
     # Cleaning leaves the category columns untouched, so their vocabulary comes from the raw ledger.
-    return M.PriceData(rows, fit_one_hot(ledger))
+    return M.PriceData(rows, fit_one_hot(ledger)), medians
 
 
 @dataclass
 class PriceModels:
     data: M.PriceData
+    medians: dict[str, float]
     linear: M.LinearModel
     tree: object
     forest: object
@@ -66,30 +69,59 @@ class PriceModels:
                 "tree": M.tree_scores(self.data, self.tree),
                 "forest": M.tree_scores(self.data, self.forest)}
 
-    def model(self, name: str):
-        return {"linear": self.linear, "tree": self.tree, "forest": self.forest}[name]
+    def models(self) -> dict:
+        return {"linear": self.linear, "tree": self.tree, "forest": self.forest}
+
+    def save(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the models, what scoring needs besides them, and their grades; return the grades."""
+        board = write_table(M.model_leaderboard(M.regression_metrics_with_mean(self.scored())), os.path.join(path, "leaderboard"))
+        grades = spark.read.parquet(board)
+        M.save_price_models(self.models(), self.data.spec, self.medians, grades.where("best").first()["model"], path, spark)
+        self.data.rows.unpersist()
+        return grades
 
 
 def _fit_all(spark: SparkSession, root: str) -> PriceModels:
-    data = _price_data(spark, root)
-    return PriceModels(data, M.fit_price_linear(data), M.fit_price_tree(data), M.fit_price_forest(data))
+    data, medians = _price_data(spark, root)
+    return PriceModels(data, medians, M.fit_price_linear(data), M.fit_price_tree(data), M.fit_price_forest(data))
+
+
+def saved_models(spark: SparkSession, root: str, job: str, train: Callable[[str], object]) -> str:
+    """The folder of the models that ``job`` last saved for the tables under ``root``; trains them if there are none.
+
+    Models are found again if ``spark.attar.outputDir`` is set. ``train(path)`` writes
+    them to a new folder, which counts only once it is complete.
+    """
+    log = os.path.join(state_dir(spark, job, root), "saved")
+    try:
+        return spark.read.parquet(log).orderBy(F.desc("saved_at")).first()["path"]
+    except AnalysisException:  # none saved yet
+        path = new_run_dir(spark, job)
+        train(path)
+        spark.createDataFrame([(path,)], "path string").withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log)
+        return path
+
+
+def _saved_price_models(spark: SparkSession, root: str) -> M.SavedPriceModels:
+    path = saved_models(spark, root, "price_models", lambda path: _fit_all(spark, root).save(spark, path))
+    return M.load_price_models(path, spark)
 
 
 def price_linear_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the scaled least-squares price model, persist it, and score every ledger row."""
-    data = _price_data(spark, root)
+    data, _ = _price_data(spark, root)
     model = M.fit_price_linear(data)
     model.save(os.path.join(new_run_dir(spark, "price_linear"), "model"), spark)
     return M.price_linear_scores(data, model)
 
 
 def price_tree_model(spark: SparkSession, root: str) -> DataFrame:
-    data = _price_data(spark, root)
+    data, _ = _price_data(spark, root)
     return M.tree_scores(data, M.fit_price_tree(data))
 
 
 def price_forest_model(spark: SparkSession, root: str) -> DataFrame:
-    data = _price_data(spark, root)
+    data, _ = _price_data(spark, root)
     return M.tree_scores(data, M.fit_price_forest(data))
 
 
@@ -103,17 +135,11 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def train_price_models(spark: SparkSession, root: str) -> DataFrame:
     """End to end: clean, encode, split, fit three models, evaluate, grade, and save models and grades."""
-    fitted = _fit_all(spark, root)
-    board = M.model_leaderboard(M.regression_metrics_with_mean(fitted.scored()))
-    out = new_run_dir(spark, "price_models")
-    paths = M.model_paths(out)
-    for name in ("linear", "tree", "forest"):
-        M.save_model(fitted.model(name), paths[f"price_{name}"], spark)
-    return spark.read.parquet(write_table(board, paths["leaderboard"]))
+    return _fit_all(spark, root).save(spark, new_run_dir(spark, "price_models"))
 
 
 def _profit_rows(spark: SparkSession, root: str) -> DataFrame:
-    _, clean = _cleaned(spark, root)
+    _, clean, _ = _cleaned(spark, root)
     rows = planning.order_profit(clean, keep=[t for t in M.PROFIT_TERMS if t != "is_wholesale"])
     return _spread(spark, rows)
 
@@ -154,20 +180,16 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     profit_model, _ = M.fit_profit_linear(rows)
     baseline = planning.break_even_analysis(rows)
     scenarios = planning.profit_scenarios(ShopTables(spark, root).profit_targets, baseline)
-    paths = M.model_paths(new_run_dir(spark, "roundtrip"))
-    all_rows = fitted.data.rows
-    results = []
-    for name, kind in (("linear", "linear"), ("tree", "tree"), ("forest", "forest")):
-        key = f"price_{name}"
-        M.save_model(fitted.model(name), paths[key], spark)
-        again = M.load_model(kind, paths[key], spark)
-        if kind == "linear":
-            before = M.price_linear_scores(fitted.data, fitted.model(name))
-            after = M.price_linear_scores(fitted.data, again)
-        else:
-            before = M.tree_scores(fitted.data, fitted.model(name), all_rows)
-            after = M.tree_scores(fitted.data, again, all_rows)
-        results.append((key, all_rows.count(), M.predictions_identical(before, after, ROW_ID)))
+    out = new_run_dir(spark, "roundtrip")
+    paths = M.model_paths(out)
+    all_rows, results = fitted.data.rows, []
+    M.save_price_models(fitted.models(), fitted.data.spec, fitted.medians, "linear", out, spark)
+    saved = M.load_price_models(out, spark)
+    reloaded = M.PriceData(all_rows, saved.spec)  # encodes the rows with the saved vocabulary
+    for name, model in fitted.models().items():
+        score = M.price_linear_scores if name == "linear" else lambda data, m: M.tree_scores(data, m, all_rows)
+        results.append((f"price_{name}", all_rows.count(), M.predictions_identical(
+            score(fitted.data, model), score(reloaded, saved.model(name)), ROW_ID)))
     profit_model.save(paths["profit_linear"], spark)
     again = M.load_model("linear", paths["profit_linear"], spark)
     keyed = rows.select(*ROW_ID, *M.PROFIT_TERMS)
@@ -181,13 +203,15 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_order_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Predict each quote request's order total with the leaderboard's best price model."""
-    fitted = _fit_all(spark, root)
-    board = M.model_leaderboard(M.regression_metrics_with_mean(fitted.scored()))
-    best = board.where(F.col("best")).first()["model"]
+    """Predict each quote request's order total with the best saved price model."""
     t = ShopTables(spark, root)
-    rows = M.order_request_rows(t.price_requests, t.catalog)
-    return M.score_order_rows(rows, fitted.data, best, fitted.model(best))
+    return M.score_order_rows(M.order_request_rows(t.price_requests, t.catalog), _saved_price_models(spark, root))
+
+
+def answer_price_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every price request from the saved price models and the catalog's mean prices."""
+    t = ShopTables(spark, root)
+    return M.answer_price_requests(t.price_requests, t.catalog, _saved_price_models(spark, root))
 
 
 def score_product_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -206,12 +230,34 @@ def score_product_prices(spark: SparkSession, root: str) -> DataFrame:
             .select("product_id", *M.PRODUCT_PRICE_FEATURES, F.col("prediction").alias("predicted_price")))
 
 
+def _shop_profit_features(spark: SparkSession, root: str) -> DataFrame:
+    """One checkpointed row for each region and month, so that fitting and scoring read the orders once."""
+    t = ShopTables(spark, root)
+    checkpoint_root(spark)
+    return M.shop_profit_features(t.shop_orders, t.catalog, t.shoppers).checkpoint()
+
+
+def _train_shop_profit(spark: SparkSession, features: DataFrame, path: str) -> None:
+    M.fit_scaled_linear(features, M.SHOP_PROFIT_TERMS, "profit_per_order").save(path, spark)
+
+
+def train_shop_profit_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the model of profit per order; return every region and month with the saved model's prediction."""
+    features = _shop_profit_features(spark, root)
+    if features.isEmpty():
+        return features.withColumn("predicted_profit", F.lit(None).cast("double"))
+    path = new_run_dir(spark, "shop_profit_model")
+    _train_shop_profit(spark, features, path)
+    return features.withColumn("predicted_profit", M.LinearModel.load(path, spark).predict())
+
+
 def profit_plan_with_model(spark: SparkSession, root: str) -> DataFrame:
-    """Scenario plans using the profit regression's prediction for the mean order as profit per order."""
+    """Scenario plans from the profit per order that the saved shop profit model expects in the newest month."""
     t = ShopTables(spark, root)
-    rows = _profit_rows(spark, root)
-    model, _ = M.fit_profit_linear(rows)
-    mean_order = rows.agg(*[F.avg(c).alias(c) for c in M.PROFIT_TERMS])
-    predicted = mean_order.select(model.predict().alias("profit_per_order"))
+    features = _shop_profit_features(spark, root)
     live = kpis.business_metrics(t.shop_orders, t.catalog)
-    return planning.profit_plan_with_model(t.profit_targets, live, predicted)
+    if features.isEmpty():
+        return planning.profit_plan_with_model(t.profit_targets, live)
+    path = saved_models(spark, root, "shop_profit_model", lambda path: _train_shop_profit(spark, features, path))
+    expected = M.expected_order_profit(features, M.LinearModel.load(path, spark))
+    return planning.profit_plan_with_model(t.profit_targets, live, expected)

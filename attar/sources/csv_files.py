@@ -86,32 +86,44 @@ LEDGER_HEADERS = {
     "Shipping Cost": "shipping_cost",
 }
 
-# Order-date layouts tried in turn; the first that parses wins.
-LEDGER_DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "yyyy-MM-dd",
-                       "d/M/yyyy H:mm[:ss]", "d/M/yyyy")
+# Day-first order dates with an optional time; other dates are read as ISO text.
+DAY_FIRST_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?)?\s*$"
 
+#: Rows of a ledger file. A record may span lines, so a file is read by one task.
+LEDGER_FILE_ROWS = 1_000_000
 
-def read_ledger_csv(spark: SparkSession, path: str, date_formats=LEDGER_DATE_FORMATS) -> DataFrame:
-    """Read the wide sales-ledger CSV as the ledger table.
 
-    Headers are matched after trimming; columns the file lacks are NULL, and a
-    missing arrival stamp is taken from the order date.
+def wall_clock_time(text: Column) -> Column:
+    """A time as written, without a time zone, so clock changes cannot shift it; NULL if it is none."""
+    day, month, year, hour, minute, second = (F.nullif(F.regexp_extract(text, DAY_FIRST_TIME, i), F.lit("")) for i in range(1, 7))
+    part = lambda value, kind: F.coalesce(value, F.lit("0")).cast(kind)
+    return F.coalesce(text.try_cast("timestamp_ntz"), F.when(text.rlike(DAY_FIRST_TIME), F.try_make_timestamp_ntz(
+        year.cast("int"), month.cast("int"), day.cast("int"), part(hour, "int"), part(minute, "int"), part(second, "decimal(16,6)"))))
+
+
+def write_ledger_csv(ledger: DataFrame, path: str, rows_per_file: int = LEDGER_FILE_ROWS) -> None:
+    """Write the ledger as headed CSV files with the shop's column names; every value is quoted, NULL is empty."""
+    columns = [F.col(name).alias(header) for header, name in LEDGER_HEADERS.items()]
+    (ledger.select(*columns).write.options(header="true", quoteAll="true", escape='"', nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false",
+                                           ignoreTrailingWhiteSpace="false", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("maxRecordsPerFile", rows_per_file).csv(path))
+
+
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the wide sales-ledger CSV: one file, or a folder of files with equal headers.
+
+    Columns are found by their header, in any order and with any outer spaces;
+    those the file lacks are NULL. An empty field is NULL. All other text stays as it
+    is, line breaks included. Numbers and dates that cannot be read become NULL. The
+    file has no arrival time, so the order date stands in for it.
     """
-    raw = spark.read.options(**_READ).csv(path)
-    by_name = {c.strip(): c for c in raw.columns}
-    cols = {}
-    for header, name in LEDGER_HEADERS.items():
-        cols[name] = F.nullif(F.col(f"`{by_name[header]}`"), F.lit("")) if header in by_name else F.lit(None)
-    text_date = cols["order_date"]
-    # Parsed as a wall-clock time: the session zone is applied and taken off again.
-    cols["order_date"] = F.coalesce(*[F.try_to_timestamp(text_date, F.lit(fmt)).cast("timestamp_ntz")
-                                      for fmt in date_formats])
+    raw = spark.read.options(**_READ, multiLine="true").csv(path)
+    names = {c.strip(): i for i, c in enumerate(raw.columns)}
+    raw = raw.toDF(*[f"_{i}" for i in range(len(raw.columns))])
     out = []
-    for field in SCHEMAS["ledger"].fields:
-        if field.name == "received_at":
-            value = cols["order_date"]
-        else:
-            value = _typed(cols[field.name], field.dataType.simpleString()) \
-                if field.name != "order_date" else cols["order_date"]
-        out.append(value.cast(field.dataType).alias(field.name))
-    return raw.select(*out)
+    for header, name in LEDGER_HEADERS.items():
+        kind = SCHEMAS["ledger"][name].dataType
+        value = F.nullif(F.col(f"_{names[header]}"), F.lit("")) if header in names else F.lit(None).cast("string")
+        typed = value if kind.simpleString() == "string" else wall_clock_time(value) if name == "order_date" else value.try_cast(kind)
+        out.append(typed.alias(name))
+    return raw.select(*out).withColumn("received_at", F.col("order_date"))

@@ -41,7 +41,7 @@ def read_csv_snapshot(spark, path: str, schema) -> DataFrame:
 
     Empty fields read as NULL and quoted empty fields as empty strings.
     """
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine="true").csv(path)
     return raw.select([F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
 

@@ -9,6 +9,7 @@ from attar.plans import preparation as prep, shop, streams
 from attar.streaming import ledger_stream
 
 JOBS_WITH_SQL = {
+    "ingest_ledger_csv": (ingest.ingest_ledger_csv, ingest.LEDGER_CSV_SQL),
     "monthly_ledger_sales": (ledger_jobs.monthly_ledger_sales, ledger.MONTHLY_LEDGER_SALES_SQL),
     "payment_method_mix": (ledger_jobs.payment_method_mix, ledger.PAYMENT_METHOD_MIX_SQL),
     "customer_purchases": (shop.customer_purchases, sales.CUSTOMER_PURCHASES_SQL),

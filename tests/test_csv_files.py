@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from attar.sources import csv_files as cf
 from attar.sources.sinks import write_csv_snapshot
-from attar.sources.tables import ShopTables
+from attar.sources.tables import SCHEMAS, ShopTables
 from tests.conftest import data_dir
 
 
@@ -51,3 +52,29 @@ def test_ledger_file(spark):
     want = ledger.withColumn("received_at", F.col("order_date"))
     assert got.schema == ledger.schema
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_ledger_file_keeps_every_character_and_time(spark):
+    # Made-up values that a careless reader would split, trim, shift or drop.
+    texts = ["two\nlines", "windows\r\nlines", ' "quoted", with comma ', "back\\slash\\", "  spaces  ", '"', ",", "été", None, ""]
+    times = [dt.datetime(2025, 3, 30, 2, 30, 5, 123456), dt.datetime(2025, 10, 26, 2, 30), None]
+    rows = [(f"N{i}", times[i % 3], t, 1.1e10 if i else None, 0.1, 2.0, t, 5.0, None, None, 0.0, -1.5, t, t, 25.0, dt.datetime(2025, 1, 1))
+            for i, t in enumerate(texts)]
+    ledger = spark.createDataFrame(rows, SCHEMAS["ledger"])
+    path, zone = _folder(), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # where 02:30 on the first date does not exist
+    try:
+        cf.write_ledger_csv(ledger, path, rows_per_file=3)
+        got = {r.order_id: tuple(r)[:-1] for r in cf.read_ledger_csv(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {r[0]: tuple(v if v != "" else None for v in r[:-1]) for r in rows}
+
+
+def test_ledger_columns_are_found_by_name_in_any_order(spark):
+    path = _folder()
+    os.makedirs(path)
+    with open(os.path.join(path, "ledger.csv"), "w") as file:
+        file.write(' Shipping Cost ,Order Date,Total Price , Order ID,Colour\n25,3/4/2025 9:05,x,A1,red\n,2025-04-03,1.50,A2,\n3,31/2/2025,,A3,\n')
+    got = [(r.order_id, r.order_date, r.total_price, r.shipping_cost, r.oil_size) for r in cf.read_ledger_csv(spark, path).orderBy("order_id").collect()]
+    assert got == [("A1", dt.datetime(2025, 4, 3, 9, 5), None, 25.0, None), ("A2", dt.datetime(2025, 4, 3), 1.5, None, None), ("A3", None, None, 3.0, None)]
