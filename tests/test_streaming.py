@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from attar.operators import ledger as L
 from attar.streaming import ledger_stream as ls
@@ -56,6 +57,9 @@ def test_live_metrics_equal_ledger_metrics(spark):
     ls.run_live_metrics(spark, src, out, max_files_per_trigger=1)
     expected = L.ledger_metrics(spark.read.parquet(*parts)).drop("profit_margin").first()
     assert ls.live_metrics(spark, out).first() == expected
+    for batch in range(4):  # every batch wrote the whole row of the files so far
+        written = spark.read.parquet(os.path.join(out, "updates", f"batch_id={batch}"))
+        assert written.columns == list(expected.asDict()) and written.count() == 1
 
 
 def test_product_units_split(spark):
@@ -116,3 +120,19 @@ def test_continuous_run_picks_up_new_files(spark):
         query.stop()
     expected = L.ledger_metrics(spark.read.parquet(*parts)).drop("profit_margin").first()
     assert ls.live_metrics(spark, out).first() == expected
+
+
+def test_dates_in_the_future_close_no_day_and_snapshots_hold_everything(spark):
+    root = data_dir("sf0.001")
+    src, out = tempfile.mkdtemp(prefix="attar-src-"), tempfile.mkdtemp(prefix="attar-out-")
+    rows = spark.read.parquet(os.path.join(root, "ledger.parquet"))
+    # Made-up typing errors: orders dated years after they arrived, in the first and in a later file.
+    wrong = rows.orderBy("received_at").limit(3).withColumn("order_date", F.lit("2031-05-05 10:00:00").cast("timestamp_ntz"))
+    late = wrong.withColumn("received_at", F.lit("2025-02-01 00:00:00").cast("timestamp_ntz"))
+    both = rows.unionByName(wrong).unionByName(late)
+    staged = tempfile.mkdtemp(prefix="attar-staged-")
+    pq.write_table(both.toArrow(), os.path.join(staged, "all.parquet"))
+    parts = _write_parts(os.path.join(staged, "all.parquet"), src, 7, "received_at")
+    ls.run_daily_sales(spark, src, out, max_files_per_trigger=1, snapshot_every=3)
+    assert _rows(ls.daily_sales_now(spark, out)) == _rows(L.daily_sales(spark.read.parquet(*parts)))
+    assert sorted(d for d in os.listdir(os.path.join(out, "snapshots"))) == ["batch_id=2", "batch_id=5"]
