@@ -1,10 +1,8 @@
 """Profiling and cleaning of the sales ledger, as done before model training.
 
-Medians are exact (Spark's ``percentile``, which interpolates between the two
-middle values like the shop's notebook did). Its aggregation buffer holds one
-entry per distinct value, which for prices and shipping costs is small; the
-``approx_*`` variants use ``percentile_approx`` for columns whose distinct
-values would not fit. All statistics of one kind are computed in one pass.
+Medians and quartiles are exact and interpolate between the two middle values
+(see ``attar.operators.quantiles``); they are computed when the frame is built. The
+``approx_*`` variants take a single pass with ``percentile_approx`` instead.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attar.operators.quantiles import exact_quantiles
 from attar.sources.tables import LEDGER_COLUMNS
 
 # The ledger's numeric model features, in model order.
@@ -25,14 +24,17 @@ SIZE_FILL = "Not Specified"
 PICK_UP, DELIVERY = "Pick Up", "Delivery"
 
 
-def ledger_medians(ledger: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def ledger_medians(ledger: DataFrame) -> DataFrame:
     """One row: the median of each family price and of delivery shipping cost."""
-    def med(c: Column) -> Column:
-        return F.percentile(c, 0.5) if exact else F.percentile_approx(c, 0.5, accuracy)
-
     delivery_cost = F.when(F.col("shipping_method") == DELIVERY, F.col("shipping_cost"))
-    return ledger.agg(*[med(F.col(c)).alias(f"{c}_median") for c in PRICE_COLUMNS],
-                      med(delivery_cost).alias("delivery_shipping_median"))
+    return _one_row(ledger, {**{f"{c}_median": F.col(c) for c in PRICE_COLUMNS}, "delivery_shipping_median": delivery_cost}, [0.5], "[0]")
+
+
+def _one_row(rows: DataFrame, measures: dict[str, Column], shares: list[float], part: str = "") -> DataFrame:
+    """The exact quantiles of each measure as one row of arrays, or of their ``part``."""
+    found = exact_quantiles(rows, measures, shares)
+    row = rows.sparkSession.createDataFrame([tuple(found[m] for m in measures)], ", ".join(f"`{m}` array<double>" for m in measures))
+    return row.select(*[F.expr(f"`{m}`{part}").alias(m) for m in measures])
 
 
 def _fill_constants_cols() -> dict[str, Column]:
@@ -235,12 +237,9 @@ CORRELATION_MATRIX_SQL = "WITH c AS (" + CLEAN_LEDGER_SQL + ")\n" + "\nUNION ALL
 
 
 def _iqr(clean: DataFrame, features: list[str], exact: bool, accuracy: int) -> DataFrame:
-    def quartiles(c: str) -> Column:
-        if exact:
-            return F.percentile(F.col(c), [0.25, 0.75])
-        return F.percentile_approx(F.col(c), [0.25, 0.75], accuracy)
-
-    bounds = clean.agg(*[quartiles(c).alias(f"q_{c}") for c in features])
+    shares = [0.25, 0.75]
+    bounds = (_one_row(clean, {f"q_{c}": F.col(c) for c in features}, shares) if exact
+              else clean.agg(*[F.percentile_approx(F.col(c), shares, accuracy).alias(f"q_{c}") for c in features]))
     counted = clean.crossJoin(F.broadcast(bounds)).agg(  # one row of bounds
         *[F.first(f"q_{c}").alias(f"q_{c}") for c in features],
         *[F.count_if((F.col(c) < F.col(f"q_{c}")[0] - 1.5 * (F.col(f"q_{c}")[1] - F.col(f"q_{c}")[0]))
