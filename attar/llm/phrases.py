@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ BURST, HELD = 1 << 18, 1 << 21
 #: phrases through to the exact count; raise it for corpora of many terabytes.
 FILTER_BITS = 27
 #: Distinct phrases that a task counts before it passes them on.
-COUNTED = 800_000
+COUNTED = 1_000_000
 
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _IN_PIECE = np.ones(256, dtype=bool)
@@ -180,38 +180,48 @@ def _frequent_keys(table: pa.Table, least: int) -> pa.Table:
     return pa.table({"key": pa.array(np.concatenate([keys, mix(keys)]).view(np.int64))})
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
-    """Language, phrase, its number of words, and its count; the phrase of no words counts all words."""
-    frequent = held.value
-    number, langs, texts, sizes, counts = {}, [], [], array("i"), array("q")
-
-    def count(key: int | str, lang: str, text: Callable[[], str], size: int, n: int) -> None:
-        at = number.setdefault(key, len(counts))
-        if at == len(counts):
-            langs.append(lang)
-            texts.append(text())
-            sizes.append(size)
-            counts.append(0)
-        counts[at] += n
-
-    def flush() -> pa.RecordBatch:
-        columns = [pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())]
-        number.clear()
-        for column in (langs, texts, sizes, counts):
-            del column[:]
+class PhraseCounts:
+    """The text and count of each phrase that a task has met, found by its hash."""
+
+    def __init__(self):
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted by hash
+        self.texts, self.langs, self.words, self.counts = [], [], array("i"), np.zeros(0, np.int64)
+
+    def add(self, stretch: Stretch, n: int, hashes: np.ndarray, first: np.ndarray, times: np.ndarray) -> None:
+        """Take the distinct, sorted hashes of phrases of n words, a place of each, and how often it occurs."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        self.counts[self.rows[at[known]]] += times[known]
+        new = np.flatnonzero(~known)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.rows = np.insert(self.rows, at[new], len(self.counts) + np.arange(len(new)))
+        self.counts = np.append(self.counts, times[new])
+        self.texts += [stretch.text(start, n) for start in first[new].tolist()]
+        self.langs += [stretch.lang] * len(new)
+        self.words.extend([n] * len(new))
+
+    def table(self) -> pa.RecordBatch:
+        columns = [pa.array(self.langs, pa.string()), pa.array(self.texts, pa.string()), pa.array(self.words, pa.int32()), pa.array(self.counts)]
         return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
 
+
+def _count_texts(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
+    """Language, phrase, its number of words, and its count; the phrase of no words counts all words."""
+    frequent, found, total = held.value, PhraseCounts(), {}
     for stretch in stretches(batches):
-        count(stretch.lang, stretch.lang, str, 0, len(stretch.words))
+        total[stretch.lang] = total.get(stretch.lang, 0) + len(stretch.words)
         for n in range(1, LONGEST + 1):
             first, whole, keys = stretch.phrases(n)
             kept = may_hold(frequent, keys) & may_hold(frequent, mix(keys))
             hashes, at, times = np.unique(whole[kept], return_index=True, return_counts=True)
-            for key, start, own in zip(hashes.tolist(), first[kept][at].tolist(), times.tolist()):
-                count(key, stretch.lang, lambda: stretch.text(start, n), n, own)
-        if len(number) > COUNTED:
-            yield flush()
-    yield flush()
+            found.add(stretch, n, hashes, first[kept][at], times)
+        if len(found.texts) > COUNTED:
+            yield found.table()
+            found = PhraseCounts()
+    yield found.table()
+    yield pa.RecordBatch.from_pydict({"lang": pa.array(list(total), pa.string()), "phrase": pa.array([""] * len(total), pa.string()),
+                                      "words": pa.array([0] * len(total), pa.int32()), "n": pa.array(list(total.values()), pa.int64())})
 
 
 def count_phrases(documents: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
