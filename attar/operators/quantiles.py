@@ -34,7 +34,14 @@ def exact_quantiles(rows: DataFrame, measures: dict[str, Column], shares: list[f
 def _quantile(values: DataFrame, share: float, few: int) -> float:
     size = values.count()
     position = share * (size - 1)
-    first, last, margin = math.floor(position), math.ceil(position), 2 * RANK_ERROR
+    low, high = values_at(values, size, math.floor(position), math.ceil(position), few)
+    part = position - math.floor(position)
+    return low if part == 0 else (1 - part) * low + part * high
+
+
+def values_at(values: DataFrame, size: int, first: int, last: int, few: int = FEW) -> tuple[float, float]:
+    """The values at two neighbouring or equal ranks, from 0, of the ``size`` non-null doubles in the column ``value``."""
+    margin = 2 * RANK_ERROR
     while values.agg(F.approx_count_distinct("value")).first()[0] > few:
         ends = [max(0.0, first / size - margin), min(1.0, (last + 1) / size + margin)]
         low, high = values.agg(F.percentile_approx("value", ends, round(1 / RANK_ERROR))).first()[0]
@@ -51,5 +58,4 @@ def _quantile(values: DataFrame, share: float, few: int) -> float:
         while rank >= seen + row["count"]:
             seen, row = seen + row["count"], next(at)
         ends.append(row["value"])
-    part = position - math.floor(position)
-    return ends[0] if part == 0 else (1 - part) * ends[0] + part * ends[1]
+    return ends[0], ends[1]

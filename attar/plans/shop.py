@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.operators import backtests, demand, inventory, kpis, reports, sales, trends
+from attar.operators import backtests, customers, demand, inventory, kpis, reports, sales, trends
 from attar.session import checkpoint_root, new_run_dir
 from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
@@ -213,3 +213,15 @@ def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     (fact.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month")
      .write.partitionBy("month").parquet(os.path.join(out, "sales")))
     return spark.read.parquet(os.path.join(out, "sales")).select(*fact.columns)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Who comes back; the orders are reduced once, to a checkpointed row for each customer and month."""
+    t = ShopTables(spark, root)
+    checkpoint_root(spark)
+    return customers.customer_retention(customers.active_months(t.shop_orders, t.catalog, t.shoppers).checkpoint())
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return customers.customer_segments(customer_purchases(spark, root).checkpoint())
