@@ -80,9 +80,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
     classifier learns from at most ``sample`` of the distinct URLs that a rule
     decides, drawn by hash. Null and malformed URLs have an empty host and path.
     With nothing to learn from, everything that no rule blocks is allowed.
-    Columns named like the new ones are replaced.
+    Columns named like the new ones are replaced; all others stay, whatever their names.
     """
-    pages = match_rules(pages.drop("host", "path", "rule", "verdict"), rules)
+    pages = pages.drop("host", "path", "rule", "verdict")
+    given = [F.col("url") if c == "url" else F.col(f"page.`{c}`").alias(c) for c in pages.columns] + ["host", "path", "rule", "verdict"]
+    # The pages' own columns move aside, so that none clashes with those of the classifier.
+    pages = match_rules(pages.select("url", F.struct(F.lit(0).alias("url"), *[F.col(f"`{c}`") for c in pages.columns if c != "url"]).alias("page")), rules)
     if labelled is None:
         known = pages.where("rule is not null").select("host", "path", "verdict").distinct()
         labelled = known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample)
@@ -90,8 +93,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
         labelled = labelled.select("verdict", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     model = train(labelled)
     if model is None:
-        return pages.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
+        return pages.withColumn("verdict", F.coalesce("verdict", F.lit("allow"))).select(*given)
     scored = model.transform(_characters(pages))
     blocked = vector_to_array("probability")[1] > 0.5
     return (scored.withColumn("verdict", F.coalesce("verdict", F.when(blocked, "block").otherwise("allow")))
-            .select(*pages.columns))
+            .select(*given))

@@ -211,6 +211,16 @@ def test_url_rules_and_held_out_accuracy(spark):
     assert judged.where("verdict = expected").count() >= 95
 
 
+def test_url_columns_of_any_name_stay(spark):
+    names = ["features", "probability", "matched", "characters", "page", "label", "a.b"]
+    rows = spark.createDataFrame([(f"http://x{i}.{'net' if i % 2 else 'org'}/", *[f"{n}{i}" for n in names], "old") for i in range(6)], ["url", *names, "rule"])
+    rules = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "x0.org")]
+    for own in (rules, []):  # with and without anything to learn from
+        found = url_filter.judge_urls(rows, own)
+        assert found.columns == ["url", *names, "host", "path", "rule", "verdict"]
+        assert sorted(tuple(r)[:8] for r in found.collect()) == sorted(tuple(r)[:8] for r in rows.collect())
+
+
 def test_components_equal_brute_force(docs, empty, spark):
     rng = random.Random(5)
     origin = _words(150, 9).split()
