@@ -10,16 +10,19 @@ only sets with a shared signature are compared, and those exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attar.llm.blocks import find_repeated, in_blocks, repeated_hashes, send_hashes
-from attar.llm.hashing import VISIBLE, gram_hashes, word_hashes
+from attar.llm.blocks import BLOCK_BYTES, by_bucket, pack, unpack
+from attar.llm.filters import bit_filter, may_hold
+from attar.llm.hashing import VISIBLE, gram_hashes, texts, word_hashes
 from attar.session import checkpoint_root
 
 #: 64-bit words of the parity sketch that bounds how much two sets differ.
@@ -48,31 +51,26 @@ def _most(band: int, percent: int) -> int:
     return (100 - percent) * 2 * largest // (100 + percent)
 
 
-def _spare(most: int, percent: int) -> int:
-    """Parts beyond those that can differ: three, and twice the empty parts to expect in the smallest set of a band.
+def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+    """One hash for each signed part of the domain and size band.
 
-    Two similar sets agree in more parts than this. A set with no more empty
-    parts than this therefore shares one that is not empty; only the rare set
-    with more must sign its empty parts.
+    There are more parts than two similar sets can differ in, so they agree in
+    more than ``spare`` of them. Each set leaves out its ``spare`` weakest parts,
+    those with the fewest elements, as unrelated sets often share one. The
+    strongest part that two similar sets agree in is signed by both.
     """
-    t = percent / 100
-    return 3 + math.ceil(2 * most * math.exp(-t * t * (1 + t) / (2 * (1 - t))))
-
-
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of the domain and size band: the part's elements, or its emptiness where that may matter."""
     found = []
     for band in bands(len(elements), percent):
         most = _most(band, percent)
-        spare = _spare(most, percent)
+        spare = 2 + most // 4
         parts = most + 1 + spare
         part = ((elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        counts = np.bincount(part, minlength=parts)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums, here = np.add.reduceat(elements * (elements | np.uint64(1)), starts), part[starts]
-        if parts - len(here) > spare:
-            empty = np.setdiff1d(np.arange(parts), here)
-            sums, here = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(here, empty)
-        found.append(gram_hashes(np.stack([sums, here.astype(np.uint64) + np.uint64(band << 40)], axis=1).ravel(), 2)[::2])
+        sums = np.zeros(parts, np.uint64)
+        sums[part[starts]] = np.add.reduceat(elements * (elements | np.uint64(1)), starts)
+        signed = np.argsort(counts, kind="stable")[spare:]
+        found.append(gram_hashes(np.stack([sums[signed], signed.astype(np.uint64) + np.uint64(band << 40)], axis=1).ravel(), 2)[::2])
     return np.concatenate(found)
 
 
@@ -88,36 +86,86 @@ def _set_id(elements: np.ndarray) -> int:
     return int(gram_hashes(sums, 2).view(np.int64)[0])
 
 
-class SetBlock:
-    """The sets of a block's documents, and the signatures of each distinct set."""
-
-    def __init__(self, table: pa.Table, k: int, percent: int):
-        self.sets = [shingles(t or b"", k) for t in table["text"].cast(pa.binary()).to_pylist()]
-        self.ids = [_set_id(s) if len(s) else None for s in self.sets]
-        distinct = {i: s for i, s in zip(self.ids, self.sets) if i is not None}
-        self.signs = {i: signatures(s, percent) for i, s in distinct.items()}
-
-
-def _ask(block: SetBlock, number: int, buckets: int) -> pa.Table:
-    return send_hashes(list(block.signs.values()), number, buckets, list(block.signs))
-
-
-def _candidates(table: pa.Table, answers: pa.Table, k: int, percent: int, buckets: int) -> pa.Table:
-    """Every document with its set's name and size; a set that shares signatures comes along, once in a block."""
-    block = SetBlock(table, k, percent)
-    shared = repeated_hashes(list(block.signs.values()), answers, buckets)
-    signs, sketches, elements = [], [], []
-    for i, own in zip(block.ids, block.sets):
-        mine = block.signs.pop(i, np.zeros(0, np.uint64))
-        if len(shared):
-            mine = mine[shared[np.minimum(np.searchsorted(shared, mine), len(shared) - 1)] == mine]
-        mine = (mine if len(shared) else mine[:0]).view(np.int64)
-        signs.append(mine)
-        sketches.append(sketch(own) if len(mine) else None)
-        elements.append(own.view(np.int64) if len(mine) else None)
-    longs = pa.list_(pa.int64())
-    return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array([len(s) for s in block.sets], pa.int64()), "set_id": pa.array(block.ids, pa.int64()),
-                     "signs": pa.array(signs, longs), "sketch": pa.array(sketches, longs), "elements": pa.array(elements, longs)})
+def _pieces(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None]]]:
+    """Rows with some 16 MB of text at a time (a longer text comes alone), their sets, and the names of the sets."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(piece)]):
+            rows = batch.slice(start, end - start)
+            sets = [shingles(t, k) for t in texts(rows)]
+            yield rows, sets, [_set_id(s) if len(s) else None for s in sets]
+
+
+def _send_signatures(batches: Iterable[pa.RecordBatch], k: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The signatures of each distinct set, packed by bucket: 32 bits that the bucket does not imply, and whose they are."""
+    for _, sets, ids in _pieces(batches, k):
+        distinct = {i: s for i, s in zip(ids, sets) if i is not None}
+        if not distinct:
+            continue
+        names, signs = np.array(list(distinct), np.int64), [signatures(s, percent) for s in distinct.values()]
+        owners, signs = np.repeat(np.arange(len(names)), [len(s) for s in signs]), np.concatenate(signs)
+        order, present, ends = by_bucket(signs, buckets)
+        short, owners = (signs[order] >> np.uint64(32)).astype(np.uint32), owners[order]
+        sent = []
+        for s, e in zip(ends, ends[1:]):
+            here, owner = np.unique(owners[s:e], return_inverse=True)
+            # Sorted numbers differ little in their high bytes, which compress well when they stand together.
+            planes = [np.ascontiguousarray(x.astype(np.uint32).view(np.uint8).reshape(-1, 4).T) for x in (short[s:e], owner)]
+            sent.append(pack(*planes, names[here]))
+        yield pa.record_batch({"bucket": pa.array(present, pa.int32()), "sent": pa.array(sent, pa.binary())})
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _pair_up(table: pa.Table) -> pa.Table:
+    """In a bucket, pair the sets of each signature with the one among them that meets the most others.
+
+    That is usually the original of the copies. ``crowd`` tells whether a
+    signature of the pair has more than two sets, which may then link without it.
+    """
+    parts = [unpack(m, np.uint8, np.uint8, np.int64) for m in table["sent"].to_pylist()]
+    sign = np.concatenate([_numbers(p[0]) for p in parts])
+    names, place = np.unique(np.concatenate([p[2][_numbers(p[1])] for p in parts]), return_inverse=True)
+    both = np.unique(sign.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64))
+    sign, place = both >> np.uint64(32), (both & np.uint64(2**32 - 1)).astype(np.int64)
+    _, sizes = np.unique(sign, return_counts=True)
+    size = np.repeat(sizes, sizes)
+    sign, place, size, sizes = sign[size > 1], place[size > 1], size[size > 1], sizes[sizes > 1]
+    meets = np.bincount(place, weights=size, minlength=len(names))
+    order = np.lexsort((place, -meets[place], sign))
+    hub = np.repeat(place[order][np.cumsum(sizes) - sizes], sizes)
+    pairs = np.unique(np.stack([hub, place, size > 2], axis=1)[hub != place], axis=0)
+    return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]], "crowd": pairs[:, 2].astype(bool)})
+
+
+def _describe(batches: Iterable[pa.RecordBatch], k: int, paired: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every document with its set's name and size, and a sketch of each set that the filter ``paired`` may hold, once a piece."""
+    for rows, sets, ids in _pieces(batches, k):
+        hit = may_hold(paired, np.array([i or 0 for i in ids], np.int64).view(np.uint64))
+        first = {i: n for n, i in reversed(list(enumerate(ids))) if i is not None and hit[n]}
+        sketches = [sketch(s) if first.get(i) == n else None for n, (i, s) in enumerate(zip(ids, sets))]
+        yield pa.record_batch({
+            "doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "set_id": pa.array(ids, pa.int64()), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
+
+
+def _details(texts_: DataFrame, facts: DataFrame, ids: DataFrame, k: int, detail: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``set_id`` and ``detail`` of each set in ``ids``, computed anew from the one text that ``facts`` names for it."""
+    wanted = bit_filter(facts.join(ids, "set_id", "left_semi"), "text_hash")
+
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = (b.filter(pa.array(may_hold(wanted, b.column("text_hash").to_numpy().view(np.uint64)))) for b in batches)
+        for _, sets, names in _pieces(hits, k):
+            distinct = {i: s for i, s in zip(names, sets) if i is not None}
+            yield pa.record_batch({"set_id": pa.array(list(distinct), pa.int64()),
+                                   "detail": pa.array([detail(s).view(np.int64) for s in distinct.values()], pa.list_(pa.int64()))})
+
+    found = texts_.select("text", "text_hash").mapInArrow(compute, "set_id long, detail array<long>")
+    return found.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -148,9 +196,16 @@ def _could_link(percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _both(table: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The distinct sets in two columns."""
+    return table.select(F.explode(F.array(a, b)).alias("set_id")).distinct()
+
+
+def _verified(pairs: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, compared element by element."""
-    left, right = (sets.select(F.col("set_id").alias(c), F.col("elements").alias(f"{c}_set")) for c in "ab")
+    pairs = pairs.checkpoint()
+    sets = elements(_both(pairs))
+    left, right = (sets.select(F.col("set_id").alias(c), F.col("detail").alias(f"{c}_set")) for c in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
@@ -170,33 +225,40 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
     Null, empty and blank texts have no shingles and link with nothing. Null ids
     count as larger than all others. Repeated rows are in the same component.
     """
-    checkpoint_root(documents.sparkSession)
-    blocks, n = in_blocks(documents.select("doc_id", "text"))
-    sent = blocks.groupBy("block").applyInArrow(
-        lambda t: _ask(SetBlock(t, k, percent), t["block"][0].as_py(), n), "bucket int, block int, sent binary")
-    answers = sent.groupBy("bucket").applyInArrow(find_repeated, "bucket int, block int, answer binary")
-    rows = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda t, a: _candidates(t, a, k, percent, n),
-        "doc_id long, n_shingles long, set_id long, signs array<long>, sketch array<long>, elements array<long>").checkpoint()
-
-    shared = rows.where(F.size("signs") > 0)
-    facts = shared.select("set_id", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["set_id"])
-    signed = shared.select(F.explode("signs").alias("sign"), "set_id", F.size("signs").alias("degree"))
-    hubs = (signed.groupBy("sign").agg(F.max(F.struct("degree", "set_id")).alias("hub"), F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-            .where("least != most").select("sign", F.col("hub.set_id").alias("hub_id")))
-    groups = signed.drop("degree").join(hubs, "sign").checkpoint()
-    spokes = groups.where("set_id != hub_id").select(F.col("hub_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    total = documents.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    buckets = max(math.ceil(total / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sent = documents.select("text").mapInArrow(lambda b: _send_signatures(b, k, percent, buckets), "bucket int, sent binary")
+    spokes = (sent.groupBy("bucket").applyInArrow(_pair_up, "a long, b long, crowd boolean")
+              .groupBy("a", "b").agg(F.max("crowd").alias("crowd")).checkpoint())
+
+    paired = bit_filter(_both(spokes), "set_id")
+    rows = documents.mapInArrow(lambda b: _describe(b, k, paired),
+                                "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>").checkpoint()
+    facts = (rows.where("sketch is not null").select("set_id", F.col("n_shingles").alias("size"), "sketch", "text_hash")
+             .dropDuplicates(["set_id"]).checkpoint())
+    elements = lambda ids: _details(documents, facts, ids, k, lambda s: s)
+    near = spokes.select("a", "b")
     for c in "ab":
-        spokes = spokes.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")]), c)
-    spokes = spokes.where(_could_link(percent)).select("a", "b")  # before the sets themselves move
-    elements = shared.select("set_id", "elements").dropDuplicates(["set_id"])
-    links = _verified(spokes, elements, percent).checkpoint()
+        near = near.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")]), c)
+    links = _verified(near.where(_could_link(percent)).select("a", "b"), elements, percent).checkpoint()
     labels = components(links)
 
-    placed = groups.select("sign", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_signs = placed.groupBy("sign").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("sign")
-    placed = placed.join(open_signs, "sign").distinct().join(facts, "set_id")
-    left, right = (placed.select("sign", *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch", "label")], F.col("set_id").alias(c)) for c in "ab")
+    # Sets that met a hub of another component may still link with each other.
+    placed = spokes.where("crowd").select("a", "b")
+    for c in "ab":
+        placed = placed.join(labels.select(F.col("id").alias(c), F.col("label").alias(f"{c}_label")), c, "left").withColumn(f"{c}_label", F.coalesce(f"{c}_label", c))
+    open_hubs = placed.where("a_label != b_label").select("a").distinct()
+    met = _both(spokes.where("crowd").join(open_hubs, "a")).checkpoint()
+    signed = (_details(documents, facts, met, k, lambda s: np.unique(signatures(s, percent)))
+              .join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
+              .select("set_id", F.coalesce("label", "set_id").alias("label"), F.explode("detail").alias("sign")))
+    group = Window.partitionBy("sign")
+    signed = (signed.withColumn("least", F.min("label").over(group)).withColumn("most", F.max("label").over(group))
+              .where("least != most").select("sign", "set_id", "label").join(facts, "set_id"))
+    left, right = (signed.select("sign", *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch", "label")], F.col("set_id").alias(c)) for c in "ab")
     apart = (F.col("a_label") < F.col("b_label")) & _could_link(percent)
     rest = left.join(right, "sign").where(apart).select("a", "b").distinct()
     labels = components(links.union(_verified(rest, elements, percent)).checkpoint())

@@ -28,15 +28,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     stays. Documents without words belong to no group and all stay.
     """
     docs = docs.select(*COLUMNS)
-    has_words = F.coalesce(F.col("text").rlike(r"[^\t-\r ]"), F.lit(False))
-    rows = docs.where(has_words).withColumn("row", F.xxhash64("doc_id", "text"))
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.where(F.col("text").rlike(r"[^\t-\r ]")).withColumn("row", row)
     linked = similarity_join.link_documents(rows.select(F.col("row").alias("doc_id"), "text"), k=5, percent=80)
-    groups = linked.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).distinct()
+    groups = linked.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("group"), (F.count("*") > 1).alias("repeated"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("group").agg(first).select("first.row")
-    # Aggregating before the join merges repeated rows where they are read.
-    single = rows.groupBy("row").agg(F.min(F.struct(*COLUMNS)).alias("doc"))
-    return single.join(kept, "row", "left_semi").select("doc.*").unionByName(docs.where(~has_words))
+    kept = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("group").agg(first).select("first.row", F.lit(True).alias("kept"))
+    marked = groups.join(kept, "row", "left").select("row", "repeated", F.coalesce("kept", F.lit(False)).alias("kept")).where("repeated or not kept")
+    # Once written, the size of this short list is known, and the texts need not be shuffled to meet it while it is small.
+    path = new_run_dir(spark, "near_duplicates")
+    marked.write.parquet(path)
+    marked = spark.read.parquet(path)
+    docs = docs.withColumn("row", row)
+    again = docs.join(marked.where("kept"), "row", "left_semi").groupBy("row").agg(F.min(F.struct(*COLUMNS)).alias("doc")).select("doc.*")
+    return docs.join(marked, "row", "left_anti").select(*COLUMNS).unionByName(again)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -245,3 +245,15 @@ def test_components_equal_brute_force(docs, empty, spark):
     found = similarity_join.link_documents(data).collect()
     assert _sorted(found) == _sorted((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
     assert similarity_join.link_documents(empty).count() == 0
+
+
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(5)
+    for size in [*range(1, 60), 137, 400, 1500]:
+        for percent in (80, 85):
+            own = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            lost = len(own) * (100 - percent) // 100  # as many as a subset may lack
+            swapped = len(own) * (100 - percent) // (100 + percent)  # as many as may be exchanged
+            for other in (rng.permutation(own)[lost:], np.append(rng.permutation(own)[swapped:], rng.integers(0, 2**64, swapped, np.uint64))):
+                other = np.unique(other)
+                assert len(np.intersect1d(similarity_join.signatures(own, percent), similarity_join.signatures(other, percent)))
