@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attar.operators import backtests, customers, demand, inventory, kpis, reports, sales, trends
+from attar.operators import backtests, baskets, customers, demand, inventory, kpis, reports, sales, trends
 from attar.session import checkpoint_root, new_run_dir
 from attar.sources.sinks import write_table
 from attar.sources.tables import ShopTables
@@ -225,3 +225,10 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     return customers.customer_segments(customer_purchases(spark, root).checkpoint())
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """What is bought with what; the orders are reduced once, to the checkpointed items of each basket."""
+    t = ShopTables(spark, root)
+    checkpoint_root(spark)
+    return baskets.products_bought_together(baskets.basket_items(t.shop_orders, t.catalog).checkpoint())

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from attar.operators import (backtests, customers, demand, features, inventory, kpis, ledger, maintenance, planning, pricing,
+from attar.operators import (backtests, baskets, customers, demand, features, inventory, kpis, ledger, maintenance, planning, pricing,
                              profiling, reports, sales, trends)
 from attar.plans import ingest, ledger as ledger_jobs, maintenance as edits, models, planning as plan_jobs
 from attar.plans import preparation as prep, shop, streams
 from attar.streaming import ledger_stream
 
 JOBS_WITH_SQL = {
+    "products_bought_together": (shop.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_retention": (shop.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     "customer_segments": (shop.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
     "ingest_ledger_csv": (ingest.ingest_ledger_csv, ingest.LEDGER_CSV_SQL),
