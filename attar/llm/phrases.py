@@ -4,7 +4,8 @@ A first pass finds which phrases are frequent at all. Each task counts hashed
 phrases in a trie of bursting containers (after the HAT-trie of Askitis and Sinha,
 2007) and spills its subtrees as sorted runs, which are merged for each range of
 prefixes. The frequent keys go into a filter of fixed size. A second pass counts the
-phrases behind them by their text, so hashes decide only what is counted, never a count.
+phrases behind them by their text. Each task passes its counts on in lists, one for each
+bucket of hashes, and a bucket adds them up by language and text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ BURST, HELD = 1 << 18, 1 << 21
 FILTER_BITS = 27
 #: Distinct phrases that a task counts before it passes them on.
 COUNTED = 1_000_000
+#: The columns of counted phrases.
+COUNTS = ["lang", "phrase", "words", "n"]
 
+#: An odd factor that tells a language followed by a word from the word followed by the language.
+_ORDER = np.uint64(0xD6E8FEB86659FD93)
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _IN_PIECE = np.ones(256, dtype=bool)
 _IN_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = False
@@ -52,7 +58,8 @@ class Stretch:
         self.starts, self.ends = word_spans(self.data, _IN_WORD)
         own = np.frombuffer(lang.encode(), np.uint8)
         salt = span_hashes(prefix_sums(own), np.array([0]), np.array([len(own)]))
-        self.words = span_hashes(prefix_sums(self.data), self.starts, self.ends) ^ salt
+        # Language and word are chained, so "de" in an English text differs from "en" in a German one.
+        self.words = mix(salt * _ORDER + span_hashes(prefix_sums(self.data), self.starts, self.ends))
         self.piece = np.concatenate([[0], np.cumsum(~_IN_PIECE[self.data])])[self.starts]
 
     def phrases(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,13 +208,18 @@ class PhraseCounts:
         self.langs += [stretch.lang] * len(new)
         self.words.extend([n] * len(new))
 
-    def table(self) -> pa.RecordBatch:
+    def lists(self, buckets: int) -> pa.RecordBatch:
+        """One row for each bucket of hashes, with the lists of its phrases."""
+        bucket = (self.hashes % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        present, starts = np.unique(bucket[order], return_index=True)
+        rows, ends = pa.array(self.rows[order]), pa.array(np.append(starts, len(order)), pa.int32())
         columns = [pa.array(self.langs, pa.string()), pa.array(self.texts, pa.string()), pa.array(self.words, pa.int32()), pa.array(self.counts)]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(present), *[pa.ListArray.from_arrays(ends, c.take(rows)) for c in columns]], names=["bucket", *COUNTS])
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordBatch]:
-    """Language, phrase, its number of words, and its count; the phrase of no words counts all words."""
+def _count_texts(batches: Iterator[pa.RecordBatch], held, buckets: int) -> Iterator[pa.RecordBatch]:
+    """By bucket, lists of languages, phrases, their numbers of words, and their counts; the phrase of no words counts all words."""
     frequent, found, total = held.value, PhraseCounts(), {}
     for stretch in stretches(batches):
         total[stretch.lang] = total.get(stretch.lang, 0) + len(stretch.words)
@@ -217,11 +229,19 @@ def _count_texts(batches: Iterator[pa.RecordBatch], held) -> Iterator[pa.RecordB
             hashes, at, times = np.unique(whole[kept], return_index=True, return_counts=True)
             found.add(stretch, n, hashes, first[kept][at], times)
         if len(found.texts) > COUNTED:
-            yield found.table()
+            yield found.lists(buckets)
             found = PhraseCounts()
-    yield found.table()
-    yield pa.RecordBatch.from_pydict({"lang": pa.array(list(total), pa.string()), "phrase": pa.array([""] * len(total), pa.string()),
-                                      "words": pa.array([0] * len(total), pa.int32()), "n": pa.array(list(total.values()), pa.int64())})
+    yield found.lists(buckets)
+    yield pa.RecordBatch.from_pydict({
+        "bucket": pa.array([0], pa.int32()), "lang": pa.array([list(total)], pa.list_(pa.string())), "phrase": pa.array([[""] * len(total)], pa.list_(pa.string())),
+        "words": pa.array([[0] * len(total)], pa.list_(pa.int32())), "n": pa.array([list(total.values())], pa.list_(pa.int64()))})
+
+
+def _add_up(table: pa.Table, least: int) -> pa.Table:
+    """The phrases of a bucket that all tasks together counted ``least`` times or more, and the numbers of all words."""
+    flat = pa.table({c: pc.list_flatten(table[c]) for c in COUNTS})
+    summed = flat.group_by(COUNTS[:3]).aggregate([("n", "sum")]).rename_columns(COUNTS)
+    return summed.filter(pc.or_(pc.greater_equal(summed["n"], least), pc.equal(summed["words"], 0)))
 
 
 def count_phrases(documents: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -237,9 +257,8 @@ def count_phrases(documents: DataFrame, least: int = 30, text: str = "text", lan
     runs = rows.mapInArrow(lambda b: _count_keys(b, ranges), "range int, run binary")
     keys = runs.groupBy("range").applyInArrow(lambda t: _frequent_keys(t, least), "key long")
     held = session.sparkContext.broadcast(bit_filter(keys, "key", FILTER_BITS))
-    counted = rows.mapInArrow(lambda b: _count_texts(b, held), "lang string, phrase string, words int, n long")
-    return (counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint())
+    counted = rows.mapInArrow(lambda b: _count_texts(b, held, ranges), "bucket int, lang array<string>, phrase array<string>, words array<int>, n array<long>")
+    return counted.groupBy("bucket").applyInArrow(lambda t: _add_up(t, least), "lang string, phrase string, words int, n long").checkpoint()
 
 
 def _wide(count: str) -> Column:

@@ -48,6 +48,12 @@ def test_equals_plain_counts(spark, top):
     assert sorted(map(tuple, found)) == plain(rows, 6, top)
 
 
+def test_names_of_languages_are_words_like_others(spark):
+    rows = [(f"{word} {other}", lang) for n, word in enumerate(["de", "en", "und"]) for other in ["de", "en", "und"] for lang in ["de", "en", None] for _ in range(n + 2)]
+    found = phrases.collocations(spark.createDataFrame(rows, "text string, lang string").coalesce(1), least=2).collect()
+    assert sorted(map(tuple, found)) == plain(rows, 2, 2000)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
