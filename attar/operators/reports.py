@@ -215,7 +215,8 @@ def star_integrity_report(orders: DataFrame, catalog: DataFrame, shoppers: DataF
         "nonpositive_quantity": quantity <= 0}
     single = (with_order_day(orders).join(known[0], "product_id", "left").join(known[1], "customer_id", "left")
               .agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in checks.items()]))
-    copies = orders.groupBy(*orders.columns).agg((F.count(F.lit(1)) - 1).alias("more"))
+    # Hardly any row repeats, so rows meet before they are grouped: a task then holds a partition of them, not all it has read.
+    copies = orders.repartition(*orders.columns).groupBy(*orders.columns).agg((F.count(F.lit(1)) - 1).alias("more"))
     repeated = copies.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("repeated_row"))
     long = single.crossJoin(repeated).select("rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).alias("rows_failing")) for c in [*checks, "repeated_row"]])).alias("c"))

@@ -42,3 +42,11 @@ def test_jobs_scan_their_large_table_once(spark, job, table, most):
         assert len(re.findall(rf"FileScan parquet[^\n]*{table}", plan)) <= most
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_rows_meet_before_repeated_ones_are_counted(spark):
+    """A task that groups all rows it has read, hardly any of them equal, would hold its whole part of the table."""
+    plan = shop.star_integrity_report(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    lines = plan.splitlines()
+    grouped = [n for n, line in enumerate(lines) if "HashAggregate(keys=[order_id" in line]
+    assert grouped and "Exchange hashpartitioning(order_id" in "\n".join(lines[grouped[-1] + 1:grouped[-1] + 3])
