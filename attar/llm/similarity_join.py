@@ -10,14 +10,13 @@ only sets with a shared signature are compared, and those exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from operator import add
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attar.llm.blocks import BLOCK_BYTES, by_bucket, pack, unpack
@@ -25,8 +24,10 @@ from attar.llm.filters import bit_filter, may_hold
 from attar.llm.hashing import VISIBLE, gram_hashes, texts, word_hashes
 from attar.session import checkpoint_root
 
-#: 64-bit words of the parity sketch that bounds how much two sets differ.
-SKETCH = 8
+#: Cells of the sketch that bounds how much two sets differ.
+CELLS = 256
+#: Members of a group that are compared with as many others in one step; larger groups are dealt into parts.
+PART_ROWS = 4096
 
 
 def shingles(text: bytes, k: int) -> np.ndarray:
@@ -74,10 +75,9 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
-    """Parity of the elements in each of 512 cells; two sketches differ in at most as many bits as the sets in elements."""
-    cells = np.bincount((elements % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
-    return np.packbits(cells.astype(np.uint8)).view(np.int64)
+def sketch(elements: np.ndarray) -> bytes:
+    """The number of elements in each of ``CELLS`` cells, up to 255. Sets differ in at least as many elements as these numbers add up to apart."""
+    return np.minimum(np.bincount((elements % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
 
 
 def _set_id(elements: np.ndarray) -> int:
@@ -124,8 +124,8 @@ def _numbers(planes: np.ndarray) -> np.ndarray:
 def _pair_up(table: pa.Table) -> pa.Table:
     """In a bucket, pair the sets of each signature with the one among them that meets the most others.
 
-    That is usually the original of the copies. ``crowd`` tells whether a
-    signature of the pair has more than two sets, which may then link without it.
+    That is usually the original of the copies. ``shared`` is the number of
+    signatures in which the pair met.
     """
     parts = [unpack(m, np.uint8, np.uint8, np.int64) for m in table["sent"].to_pylist()]
     sign = np.concatenate([_numbers(p[0]) for p in parts])
@@ -138,8 +138,8 @@ def _pair_up(table: pa.Table) -> pa.Table:
     meets = np.bincount(place, weights=size, minlength=len(names))
     order = np.lexsort((place, -meets[place], sign))
     hub = np.repeat(place[order][np.cumsum(sizes) - sizes], sizes)
-    pairs = np.unique(np.stack([hub, place, size > 2], axis=1)[hub != place], axis=0)
-    return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]], "crowd": pairs[:, 2].astype(bool)})
+    pairs, shared = np.unique(np.stack([hub, place], axis=1)[hub != place], axis=0, return_counts=True)
+    return pa.table({"a": names[pairs[:, 0]], "b": names[pairs[:, 1]], "shared": shared})
 
 
 def _describe(batches: Iterable[pa.RecordBatch], k: int, paired: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -150,22 +150,7 @@ def _describe(batches: Iterable[pa.RecordBatch], k: int, paired: np.ndarray) ->
         sketches = [sketch(s) if first.get(i) == n else None for n, (i, s) in enumerate(zip(ids, sets))]
         yield pa.record_batch({
             "doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "set_id": pa.array(ids, pa.int64()), "sketch": pa.array(sketches, pa.list_(pa.int64()))})
-
-
-def _details(texts_: DataFrame, facts: DataFrame, ids: DataFrame, k: int, detail: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``set_id`` and ``detail`` of each set in ``ids``, computed anew from the one text that ``facts`` names for it."""
-    wanted = bit_filter(facts.join(ids, "set_id", "left_semi"), "text_hash")
-
-    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = (b.filter(pa.array(may_hold(wanted, b.column("text_hash").to_numpy().view(np.uint64)))) for b in batches)
-        for _, sets, names in _pieces(hits, k):
-            distinct = {i: s for i, s in zip(names, sets) if i is not None}
-            yield pa.record_batch({"set_id": pa.array(list(distinct), pa.int64()),
-                                   "detail": pa.array([detail(s).view(np.int64) for s in distinct.values()], pa.list_(pa.int64()))})
-
-    found = texts_.select("text", "text_hash").mapInArrow(compute, "set_id long, detail array<long>")
-    return found.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"])
+            "set_id": pa.array(ids, pa.int64()), "sketch": pa.array(sketches, pa.binary())})
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -189,26 +174,103 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _could_link(percent: int) -> Column:
-    """Whether the sizes and sketches of a and b leave room for a link."""
-    apart = reduce(add, [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH)])
-    return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
+def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
 
 
-def _both(table: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """The distinct sets in two columns."""
-    return table.select(F.explode(F.array(a, b)).alias("set_id")).distinct()
+def _could_link(sizes: np.ndarray, others: np.ndarray, apart: np.ndarray | int, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that differ in at least ``apart`` elements may be similar enough."""
+    return ((100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others))
+            & ((100 + percent) * apart <= (100 - percent) * (sizes + others)))
 
 
-def _verified(pairs: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, compared element by element."""
+def _likely(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sizes and sketches leave room for a link."""
+    for batch in batches:
+        apart = np.abs(_sketches(batch["a_sketch"]) - _sketches(batch["b_sketch"])).sum(axis=1, dtype=np.int64)
+        fits = _could_link(batch["a_size"].to_numpy(), batch["b_size"].to_numpy(), apart, percent)
+        yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+
+def _across(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
+    """Pairs of sets that met the same hub, are in different components and may link; or only the nearest one of each component."""
+    hub, low, high, part, name, label, size = (table[c].to_numpy() for c in ("hub", "low", "high", "part", "set_id", "label", "size"))
+    sketches = _sketches(table["sketch"])
+    order = np.lexsort((high, low, hub))
+    keys = np.stack([hub, low, high], axis=1)[order]
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+    found = [np.zeros((0, 2), np.int64)]
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        rows = order[start:end]
+        left, right = rows[part[rows] == low[rows]], rows[part[rows] == high[rows]]
+        step = max(1, 2**16 // max(1, len(right)))
+        for at in range(0, len(left), step):
+            x = left[at:at + step]
+            i, j = np.nonzero((label[x][:, None] != label[right]) & _could_link(size[x][:, None], size[right], 0, percent))
+            x, y = x[i], right[j]
+            apart = np.abs(sketches[x] - sketches[y]).sum(axis=1, dtype=np.int64)
+            fits = _could_link(size[x], size[y], apart, percent)
+            x, y, apart = x[fits], y[fits], apart[fits]
+            if nearest:
+                closest = np.argsort(apart / (size[x] + size[y]), kind="stable")
+                closest = closest[np.unique(label[x][closest], return_index=True)[1]]
+                x, y = x[closest], y[closest]
+            found.append(np.stack([np.minimum(name[x], name[y]), np.maximum(name[x], name[y])], axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _still_apart(spokes: DataFrame, labels: DataFrame, facts: DataFrame, percent: int, nearest: bool, buckets: int) -> DataFrame:
+    """Pairs (a, b) of sets that met the same hub and may link, but are in different components so far.
+
+    Labels and sketches are looked up once a set, not once a hub that it met.
+    The members of a large group are dealt into parts, and each two parts meet in one step.
+    """
+    hubs = spokes.select("b", "a").union(spokes.select("a", "a").distinct()).toDF("set_id", "hub").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    labelled = hubs.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    group = Window.partitionBy("hub")
+    met = (labelled.select("set_id", "label", F.explode("hubs").alias("hub"))
+           .select("*", F.min("label").over(group).alias("least"), F.max("label").over(group).alias("most"), F.count("*").over(group).alias("members"))
+           .where("least != most").groupBy("set_id", "label").agg(F.collect_list(F.struct("hub", F.ceil(F.col("members") / PART_ROWS).alias("parts"))).alias("hubs")))
+    rows = (met.join(facts.select("set_id", "size", "sketch"), "set_id").select("*", F.explode("hubs").alias("met"))
+            .select("set_id", "label", "size", "sketch", "met.*").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+            .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
+    return (rows.drop("parts", "other").groupBy(F.pmod(F.xxhash64("hub", "low", "high"), F.lit(buckets)).alias("bucket"))
+            .applyInArrow(lambda t: _across(t, percent, nearest), "a long, b long").distinct())
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, facts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough, compared element by element.
+
+    Compressed texts take less room than their sets, so texts travel, one for each set.
+    """
+    for c in "ab":
+        pairs = pairs.join(facts.select(F.col("set_id").alias(c), F.col("text_hash").alias(f"{c}_hash")), c)
     pairs = pairs.checkpoint()
-    sets = elements(_both(pairs))
-    left, right = (sets.select(F.col("set_id").alias(c), F.col("detail").alias(f"{c}_set")) for c in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+    hashes = pairs.select(F.explode(F.array("a_hash", "b_hash")).alias("text_hash")).distinct()
+    wanted = bit_filter(hashes, "text_hash")
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.filter(pa.array(may_hold(wanted, batch.column("text_hash").to_numpy().view(np.uint64))))
+            yield pa.record_batch({"text_hash": rows.column("text_hash"), "packed": pa.array([pack(t, level=3) for t in texts(rows)], pa.binary())})
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        elements = lru_cache(maxsize=32)(lambda packed: shingles(unpack(packed, None)[0], k))  # the same hub comes often
+        for batch in batches:
+            similar = []
+            for a, b in zip(batch["a_packed"], batch["b_packed"]):
+                a, b = elements(a.as_py()), elements(b.as_py())
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    packed = (documents.select("text", "text_hash").mapInArrow(compress, "text_hash long, packed binary")
+              .join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+    for c in "ab":
+        pairs = pairs.join(packed.select(F.col("text_hash").alias(f"{c}_hash"), F.col("packed").alias(f"{c}_packed")), f"{c}_hash")
+    return pairs.select("a", "b", "a_packed", "b_packed").mapInArrow(compare, "a long, b long")
 
 
 def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
@@ -216,11 +278,11 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
 
     Two documents link if the sets of their runs of ``k`` words have a Jaccard
     similarity of at least ``percent`` / 100. Equal sets are one node, however
-    many documents have them. In a group that shares a signature, every set is
-    first compared with the one that shares the most signatures, usually the
-    original of the copies. Only pairs that are then still in different
-    components are compared too, where sizes and sketches leave room for a link;
-    no link that could join two components is missed.
+    many documents have them. Every set is first compared with one other, the hub
+    with which it shares the most signatures, usually the original of the copies.
+    Sets that met the same hub and are then still in different components are
+    compared too, where sizes and sketches leave room for a link: first the
+    nearest ones, then all that are left. No link that could join two components is missed.
 
     Null, empty and blank texts have no shingles and link with nothing. Null ids
     count as larger than all others. Repeated rows are in the same component.
@@ -231,37 +293,24 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
     total = documents.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
     buckets = max(math.ceil(total / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
     sent = documents.select("text").mapInArrow(lambda b: _send_signatures(b, k, percent, buckets), "bucket int, sent binary")
-    spokes = (sent.groupBy("bucket").applyInArrow(_pair_up, "a long, b long, crowd boolean")
-              .groupBy("a", "b").agg(F.max("crowd").alias("crowd")).checkpoint())
+    spokes = (sent.groupBy("bucket").applyInArrow(_pair_up, "a long, b long, shared long")
+              .groupBy("a", "b").agg(F.sum("shared").alias("shared")).checkpoint())
 
-    paired = bit_filter(_both(spokes), "set_id")
+    paired = bit_filter(spokes.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
     rows = documents.mapInArrow(lambda b: _describe(b, k, paired),
-                                "doc_id long, text_hash long, n_shingles long, set_id long, sketch array<long>").checkpoint()
+                                "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary").checkpoint()
     facts = (rows.where("sketch is not null").select("set_id", F.col("n_shingles").alias("size"), "sketch", "text_hash")
              .dropDuplicates(["set_id"]).checkpoint())
-    elements = lambda ids: _details(documents, facts, ids, k, lambda s: s)
-    near = spokes.select("a", "b")
+    near = spokes.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("hub")).select("hub.a", "b")
     for c in "ab":
         near = near.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")]), c)
-    links = _verified(near.where(_could_link(percent)).select("a", "b"), elements, percent).checkpoint()
+    links = _verified(near.mapInArrow(lambda b: _likely(b, percent), "a long, b long"), documents, facts, k, percent).checkpoint()
     labels = components(links)
-
-    # Sets that met a hub of another component may still link with each other.
-    placed = spokes.where("crowd").select("a", "b")
-    for c in "ab":
-        placed = placed.join(labels.select(F.col("id").alias(c), F.col("label").alias(f"{c}_label")), c, "left").withColumn(f"{c}_label", F.coalesce(f"{c}_label", c))
-    open_hubs = placed.where("a_label != b_label").select("a").distinct()
-    met = _both(spokes.where("crowd").join(open_hubs, "a")).checkpoint()
-    signed = (_details(documents, facts, met, k, lambda s: np.unique(signatures(s, percent)))
-              .join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
-              .select("set_id", F.coalesce("label", "set_id").alias("label"), F.explode("detail").alias("sign")))
-    group = Window.partitionBy("sign")
-    signed = (signed.withColumn("least", F.min("label").over(group)).withColumn("most", F.max("label").over(group))
-              .where("least != most").select("sign", "set_id", "label").join(facts, "set_id"))
-    left, right = (signed.select("sign", *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch", "label")], F.col("set_id").alias(c)) for c in "ab")
-    apart = (F.col("a_label") < F.col("b_label")) & _could_link(percent)
-    rest = left.join(right, "sign").where(apart).select("a", "b").distinct()
-    labels = components(links.union(_verified(rest, elements, percent)).checkpoint())
+    for nearest in (True, False):
+        more = _verified(_still_apart(spokes, labels, facts, percent, nearest, buckets), documents, facts, k, percent).checkpoint()
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(links)
 
     named = rows.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("label", "set_id"))

@@ -257,3 +257,26 @@ def test_similar_sets_share_a_signature():
             for other in (rng.permutation(own)[lost:], np.append(rng.permutation(own)[swapped:], rng.integers(0, 2**64, swapped, np.uint64))):
                 other = np.unique(other)
                 assert len(np.intersect1d(similarity_join.signatures(own, percent), similarity_join.signatures(other, percent)))
+
+
+def test_sketches_tell_large_sets_apart():
+    rng = np.random.default_rng(6)
+    shared, *rests = (np.unique(rng.integers(0, 2**64, n, np.uint64)) for n in (1000, 500, 500, 60, 60))
+    for a, b, may in ((rests[0], rests[1], False), (rests[2], rests[3], True)):
+        sets = [np.concatenate([shared, r]) for r in (a, b)]
+        pair = pa.record_batch({"a": [1], "b": [2], **{f"{c}_size": [len(s)] for c, s in zip("ab", sets)},
+                                **{f"{c}_sketch": [similarity_join.sketch(s)] for c, s in zip("ab", sets)}})
+        assert [p.num_rows for p in similarity_join._likely([pair], 80)] == [may]
+
+
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    """Texts that drift apart: neighbours link, others do not, and all share most of their signatures."""
+    monkeypatch.setattr(similarity_join, "PART_ROWS", 5)
+    words, fresh = _words(200, 21).split(), iter(_words(2000, 22).split())
+    texts = []
+    for i in range(40):
+        words[i * 3 % 60] = next(fresh) + str(i)
+        texts.append(" ".join(words))
+    texts += [_words(60, 23) + " " + " ".join(words[:140])]  # shares much, but not enough
+    found = similarity_join.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: 0 for i in range(40)}, 40: 40}
