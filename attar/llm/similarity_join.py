@@ -28,6 +28,8 @@ from attar.session import checkpoint_root
 CELLS = 256
 #: Members of a group that are compared with as many others in one step; larger groups are dealt into parts.
 PART_ROWS = 4096
+#: Links that a task joins up at once.
+LINKS = 1 << 17
 
 
 def shingles(text: bytes, k: int) -> np.ndarray:
@@ -153,25 +155,48 @@ def _describe(batches: Iterable[pa.RecordBatch], k: int, paired: np.ndarray) ->
             "set_id": pa.array(ids, pa.int64()), "sketch": pa.array(sketches, pa.binary())})
 
 
+def _join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every id in up to some ``LINKS`` links at a time, and the smallest id that it reaches through these."""
+    def labelled(links: list[np.ndarray]) -> pa.RecordBatch:
+        ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        label = np.arange(len(ids))
+        while (label[a] != label[b]).any():
+            low = np.minimum(label[a], label[b])
+            for end in (a, b):
+                np.minimum.at(label, label[end], low)
+            while (label[label] != label).any():
+                label = label[label]
+        return pa.record_batch({"id": ids, "label": ids[label]})
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        n += batch.num_rows
+        if n >= LINKS:
+            yield labelled(held)
+            held, n = [], 0
+    if n:
+        yield labelled(held)
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and the smallest id that its links (a, b) reach, by repeated joining of labels.
+    """``id`` and the smallest id that its links (a, b) reach.
 
-    Every round hooks each tree to the smallest label next to it and halves the
-    paths, so the rounds grow with the logarithm of the longest chain.
+    Tasks first join up the links that they hold. An id that got several labels
+    links these, and such links are joined up in turn. They get few quickly, as
+    ids are hashes; a task then takes up to ``LINKS`` of them, so short lists
+    are not spread over many tasks and files.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(F.col("a").alias("id"), "label").checkpoint()
-    while True:
-        near = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("next")), "b").groupBy(F.col("a").alias("id")).agg(F.min("next").alias("next"))
-        hooked = labels.join(near, "id").select("id", "label", F.least("label", "next").alias("next"))
-        roots = hooked.groupBy("label").agg(F.min("next").alias("root"))  # the smallest label next to any member of a tree
-        lower = hooked.join(roots, "label").select("id", F.col("label").alias("old"), F.least("next", "root").alias("label"))
-        jump = lower.select(F.col("id").alias("label"), F.col("label").alias("up"))
-        new = lower.join(jump, "label", "left").select("id", "old", F.least("label", F.coalesce("up", "label")).alias("label")).checkpoint()
-        changed = new.where("old != label").limit(1).count()
-        labels = new.select("id", "label")
-        if not changed:
-            return labels
+    tasks = math.ceil(links.count() / LINKS)
+    near = links.select("a", "b").coalesce(max(tasks, 1)).mapInArrow(_join_up, "id long, label long")
+    found = near.groupBy("id").agg(F.sort_array(F.collect_set("label")).alias("labels")).checkpoint()
+    labels = found.select("id", F.col("labels")[0].alias("label"))
+    between = found.where("size(labels) > 1").select(F.col("labels")[0].alias("a"), F.explode("labels").alias("b")).where("a != b").distinct().checkpoint()
+    if between.isEmpty():
+        return labels
+    lower = components(between).select(F.col("id").alias("label"), F.col("label").alias("least"))
+    return labels.join(lower, "label", "left").select("id", F.coalesce("least", "label").alias("label")).checkpoint()
 
 
 def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -189,17 +214,17 @@ def _likely(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
     for batch in batches:
         apart = np.abs(_sketches(batch["a_sketch"]) - _sketches(batch["b_sketch"])).sum(axis=1, dtype=np.int64)
         fits = _could_link(batch["a_size"].to_numpy(), batch["b_size"].to_numpy(), apart, percent)
-        yield batch.select(["a", "b"]).filter(pa.array(fits))
+        yield batch.drop_columns(["a_size", "b_size", "a_sketch", "b_sketch"]).filter(pa.array(fits))
 
 
 def _across(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
     """Pairs of sets that met the same hub, are in different components and may link; or only the nearest one of each component."""
-    hub, low, high, part, name, label, size = (table[c].to_numpy() for c in ("hub", "low", "high", "part", "set_id", "label", "size"))
+    hub, low, high, part, name, label, size, text = (table[c].to_numpy() for c in ("hub", "low", "high", "part", "set_id", "label", "size", "text_hash"))
     sketches = _sketches(table["sketch"])
     order = np.lexsort((high, low, hub))
     keys = np.stack([hub, low, high], axis=1)[order]
     starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 4), np.int64)]
     for start, end in zip(starts, [*starts[1:], len(order)]):
         rows = order[start:end]
         left, right = rows[part[rows] == low[rows]], rows[part[rows] == high[rows]]
@@ -215,41 +240,38 @@ def _across(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
                 closest = np.argsort(apart / (size[x] + size[y]), kind="stable")
                 closest = closest[np.unique(label[x][closest], return_index=True)[1]]
                 x, y = x[closest], y[closest]
-            found.append(np.stack([np.minimum(name[x], name[y]), np.maximum(name[x], name[y])], axis=1))
+            x, y = np.where(name[x] < name[y], (x, y), (y, x))
+            found.append(np.stack([name[x], name[y], text[x], text[y]], axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return pa.table(dict(zip(("a", "b", "a_hash", "b_hash"), pairs.T)))
 
 
-def _still_apart(spokes: DataFrame, labels: DataFrame, facts: DataFrame, percent: int, nearest: bool, buckets: int) -> DataFrame:
+def _still_apart(hubs: DataFrame, labels: DataFrame, facts: DataFrame, percent: int, nearest: bool, buckets: int) -> DataFrame:
     """Pairs (a, b) of sets that met the same hub and may link, but are in different components so far.
 
-    Labels and sketches are looked up once a set, not once a hub that it met.
+    ``hubs`` lists those that each set met, so that labels and sketches are looked up once a set.
     The members of a large group are dealt into parts, and each two parts meet in one step.
     """
-    hubs = spokes.select("b", "a").union(spokes.select("a", "a").distinct()).toDF("set_id", "hub").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
     labelled = hubs.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     group = Window.partitionBy("hub")
     met = (labelled.select("set_id", "label", F.explode("hubs").alias("hub"))
            .select("*", F.min("label").over(group).alias("least"), F.max("label").over(group).alias("most"), F.count("*").over(group).alias("members"))
            .where("least != most").groupBy("set_id", "label").agg(F.collect_list(F.struct("hub", F.ceil(F.col("members") / PART_ROWS).alias("parts"))).alias("hubs")))
-    rows = (met.join(facts.select("set_id", "size", "sketch"), "set_id").select("*", F.explode("hubs").alias("met"))
-            .select("set_id", "label", "size", "sketch", "met.*").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+    rows = (met.join(facts, "set_id").select("*", F.explode("hubs").alias("met"))
+            .select("set_id", "label", "size", "sketch", "text_hash", "met.*").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
     return (rows.drop("parts", "other").groupBy(F.pmod(F.xxhash64("hub", "low", "high"), F.lit(buckets)).alias("bucket"))
-            .applyInArrow(lambda t: _across(t, percent, nearest), "a long, b long").distinct())
+            .applyInArrow(lambda t: _across(t, percent, nearest), "a long, b long, a_hash long, b_hash long").distinct())
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, facts: DataFrame, k: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, compared element by element.
 
     Compressed texts take less room than their sets, so texts travel, one for each set.
     """
-    for c in "ab":
-        pairs = pairs.join(facts.select(F.col("set_id").alias(c), F.col("text_hash").alias(f"{c}_hash")), c)
     pairs = pairs.checkpoint()
-    hashes = pairs.select(F.explode(F.array("a_hash", "b_hash")).alias("text_hash")).distinct()
-    wanted = bit_filter(hashes, "text_hash")
+    wanted = bit_filter(pairs.select(F.explode(F.array("a_hash", "b_hash")).alias("text_hash")), "text_hash")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,8 +288,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, facts: DataFrame, k: int,
                 similar.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    packed = (documents.select("text", "text_hash").mapInArrow(compress, "text_hash long, packed binary")
-              .join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+    packed = documents.select("text", "text_hash").mapInArrow(compress, "text_hash long, packed binary").dropDuplicates(["text_hash"])
     for c in "ab":
         pairs = pairs.join(packed.select(F.col("text_hash").alias(f"{c}_hash"), F.col("packed").alias(f"{c}_packed")), f"{c}_hash")
     return pairs.select("a", "b", "a_packed", "b_packed").mapInArrow(compare, "a long, b long")
@@ -296,21 +317,22 @@ def link_documents(documents: DataFrame, k: int = 4, percent: int = 85) -> DataF
     spokes = (sent.groupBy("bucket").applyInArrow(_pair_up, "a long, b long, shared long")
               .groupBy("a", "b").agg(F.sum("shared").alias("shared")).checkpoint())
 
-    paired = bit_filter(spokes.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id")
+    paired = bit_filter(spokes.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id")
     rows = documents.mapInArrow(lambda b: _describe(b, k, paired),
                                 "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary").checkpoint()
     facts = (rows.where("sketch is not null").select("set_id", F.col("n_shingles").alias("size"), "sketch", "text_hash")
              .dropDuplicates(["set_id"]).checkpoint())
     near = spokes.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("hub")).select("hub.a", "b")
     for c in "ab":
-        near = near.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")]), c)
-    links = _verified(near.mapInArrow(lambda b: _likely(b, percent), "a long, b long"), documents, facts, k, percent).checkpoint()
-    labels = components(links)
+        near = near.join(facts.select(F.col("set_id").alias(c), *[F.col(o).alias(f"{c}_{o}") for o in ("size", "sketch")],
+                                      F.col("text_hash").alias(f"{c}_hash")), c)
+    likely = near.mapInArrow(lambda b: _likely(b, percent), "a long, b long, a_hash long, b_hash long")
+    labels = components(_verified(likely, documents, k, percent).checkpoint())
+    hubs = (spokes.select("b", "a").union(spokes.select("a", "a")).toDF("set_id", "hub")
+            .groupBy("set_id").agg(F.collect_set("hub").alias("hubs")).checkpoint())
     for nearest in (True, False):
-        more = _verified(_still_apart(spokes, labels, facts, percent, nearest, buckets), documents, facts, k, percent).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
-            labels = components(links)
+        more = _verified(_still_apart(hubs, labels, facts, percent, nearest, buckets), documents, k, percent).checkpoint()
+        labels = components(labels.toDF("a", "b").union(more))
 
     named = rows.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("label", "set_id"))

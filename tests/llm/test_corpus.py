@@ -280,3 +280,33 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     texts += [_words(60, 23) + " " + " ".join(words[:140])]  # shares much, but not enough
     found = similarity_join.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == {**{i: 0 for i in range(40)}, 40: 40}
+
+
+def _tangled(spark):
+    """A chain and a star whose links lie in many partitions, and the smallest id that each id reaches."""
+    ids = np.random.default_rng(8).permutation(10_000)[:200].tolist()
+    chain, star = ids[:100], ids[100:]
+    links = [*zip(chain, chain[1:]), *((star[0], other) for other in star[1:]), (star[3], star[3])]
+    random.Random(9).shuffle(links)
+    expected = {**dict.fromkeys(chain, min(chain)), **dict.fromkeys(star, min(star))}
+    return spark.createDataFrame(links, "a long, b long").repartition(40).checkpoint(), expected
+
+
+def test_links_of_many_tasks_join_up(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "LINKS", 20)
+    links, expected = _tangled(spark)
+    assert {r["id"]: r["label"] for r in similarity_join.components(links).collect()} == expected
+
+
+def test_few_links_join_up_in_few_tasks(spark):
+    links, expected = _tangled(spark)
+    context = spark.sparkContext
+    context.setJobGroup("few-links", "join up links")
+    try:
+        assert {r["id"]: r["label"] for r in similarity_join.components(links).collect()} == expected
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("few-links") for s in status.getJobInfo(job).stageIds}
+    tasks = sum(info.numTasks for s in stages if (info := status.getStageInfo(s)))
+    assert 0 < tasks < 150
