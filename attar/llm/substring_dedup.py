@@ -29,6 +29,8 @@ PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
 ANCHOR = 16
 #: An anchor with this many windows in the corpus is crowded: its windows travel one by one.
 CROWD = 1 << 20
+#: Bytes of text, or hashes, that a task works on at once.
+STEP = 1 << 20
 
 
 def sampled_positions(n: int) -> np.ndarray:
@@ -77,14 +79,33 @@ def crowded_anchors(documents: DataFrame, length: int, most_bytes: int, crowd: i
     return np.sort(counts.where(F.col("windows") >= crowd).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
 
 
-def window_hashes(text: np.ndarray, begin: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window of fragments that begin at ``begin``: its fragment, its place in it, and its hash."""
-    n = counts.astype(np.int64)
-    fragment = np.repeat(np.arange(len(n)), n)
-    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at, sums = begin[fragment] + offset, prefix_sums(text)
-    hashes = [span_hashes(sums, a, a + length) for a in np.array_split(at, max(1, len(at) >> 20))]
-    return fragment, offset, np.concatenate(hashes)
+def window_hashes(text: np.ndarray, begin: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each window of fragments that begin at ``begin``, fragment after fragment.
+
+    Some ``STEP`` bytes are hashed at a time, as sums and powers take many times the room of the text.
+    """
+    hashes = np.empty(counts.sum(dtype=np.int64), np.uint64)
+    done, first = 0, 0
+    sizes = np.cumsum(counts + np.int64(length - 1))
+    while first < len(counts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + STEP, "right")))
+        n = counts[first:last].astype(np.int64)
+        held = np.concatenate([text[s:s + c + length - 1] for s, c in zip(begin[first:last].tolist(), n.tolist())])
+        at = np.arange(n.sum()) + np.repeat(np.arange(len(n)) * (length - 1), n)
+        hashes[done:done + len(at)] = span_hashes(prefix_sums(held), at, at + length)
+        done, first = done + len(at), last
+    return hashes
+
+
+def seen_before(hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash also stands earlier in the array; a part of all hashes is sorted at a time."""
+    again = np.ones(len(hashes), bool)
+    parts = np.uint64(len(hashes) // STEP + 1)
+    for part in range(int(parts)):
+        own = np.concatenate([s + np.flatnonzero(hashes[s:s + STEP] % parts == part) for s in range(0, len(hashes), STEP)] or [np.zeros(0, np.int64)])
+        again[own[np.unique(hashes[own], return_index=True)[1]]] = False
+    return again
 
 
 def joined_spans(docs: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -169,8 +190,9 @@ def send_suffixes(block: Block, answers: pa.Table, buckets: int, crowded: np.nda
 
     single = single[np.lexsort((start[single], doc[single]))]
     counts = (end - start)[single]
-    fragment, offset, hashes = window_hashes(np.frombuffer(fragments(single), np.uint8), np.cumsum(counts + block.length - 1) - counts - block.length + 1, counts, block.length)
-    owner, place = doc[single][fragment], start[single][fragment] + offset
+    hashes = window_hashes(np.frombuffer(fragments(single), np.uint8), np.cumsum(counts + block.length - 1) - counts - block.length + 1, counts, block.length)
+    owner = np.repeat(doc[single], counts)
+    place = np.arange(len(hashes)) + np.repeat(start[single] - np.cumsum(counts) + counts, counts)
     hashes, first = np.unique(hashes, return_index=True)
     again = np.ones(len(owner), bool)
     again[first] = False
@@ -201,20 +223,22 @@ def sort_suffixes(table: pa.Table, length: int) -> pa.Table:
     owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
     begin = np.cumsum(counts + np.int64(length - 1)) - counts - length + 1
     order = np.lexsort((starts, docs, np.array(blocks)[owner], ids)) if len(ids) else np.zeros(0, np.int64)
-    fragment, offset, hashes = window_hashes(text, begin[order], counts[order], length)
-    again = np.ones(len(hashes), bool)
-    again[np.unique(hashes, return_index=True)[1]] = False
+    again = seen_before(window_hashes(text, begin[order], counts[order], length))
+    del text
     # neighbouring repeats of a fragment make one span
-    fragment = order[fragment]
-    joined = np.concatenate([[False], again[1:] & again[:-1] & (fragment[1:] == fragment[:-1])]) if len(again) else again
-    heads = np.flatnonzero(again & ~joined)
-    tails = np.flatnonzero(again & ~np.append(joined[1:], False)) if len(again) else heads
-    place = starts[fragment[heads]] + offset[heads]
-    spans = np.stack([docs[fragment[heads]], place, place + (tails - heads) + length]).astype(np.int32)
+    first = np.cumsum(counts[order], dtype=np.int64) - counts[order]
+    edge = np.zeros(len(again) + 1, bool)
+    edge[first] = edge[-1] = True
+    heads = np.flatnonzero(again & (edge[:-1] | ~np.append(False, again[:-1])))
+    tails = np.flatnonzero(again & (edge[1:] | ~np.append(again[1:], False)))
+    at = np.searchsorted(first, heads, "right") - 1
+    fragment = order[at]
+    place = starts[fragment] + heads - first[at]
+    spans = np.stack([docs[fragment], place, place + (tails - heads) + length]).astype(np.int32)
     singles = later_windows([p[6:] for p in parts], blocks, length)
     answers = []
     for i, part in enumerate(parts):
-        answers.append(pack(np.concatenate([part[5].reshape(3, -1), spans[:, owner[fragment[heads]] == i], singles[i]], axis=1).astype(np.int32)))
+        answers.append(pack(np.concatenate([part[5].reshape(3, -1), spans[:, owner[fragment] == i], singles[i]], axis=1).astype(np.int32)))
     return pa.table({"bucket": table["bucket"], "block": table["block"], "answer": pa.array(answers, pa.binary())})
 
 

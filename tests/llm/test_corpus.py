@@ -9,6 +9,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,40 @@ def test_a_passage_in_every_document_fills_no_single_bucket(spark):
     assert fullest(crowded[:0]) > 0.2 and fullest(crowded) < 0.1
 
 
+def test_a_full_bucket_takes_little_memory():
+    rng, length = np.random.default_rng(4), 100
+    pool = rng.integers(97, 123, 500_000).astype(np.uint8)
+    at, counts = rng.integers(0, len(pool) - 200, 40_000), rng.integers(1, 80, 40_000).astype(np.int32)
+    text = np.concatenate([pool[a:a + n + length - 1] for a, n in zip(at.tolist(), counts.tolist())])
+    sent = blocks.pack(np.arange(len(at)), np.zeros(len(at), np.int32), at.astype(np.int32), counts, text, *[b""] * 5)
+    table = pa.table({"bucket": [0], "block": [0], "sent": pa.array([sent], pa.binary())})
+    tracemalloc.start()
+    try:
+        answer = substring_dedup.sort_suffixes(table, length)["answer"][0].as_py()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    seen, expected = np.zeros(len(pool), bool), 0
+    for a, n in zip(at.tolist(), counts.tolist()):
+        expected += int(seen[a:a + n].sum())
+        seen[a:a + n] = True
+    _, start, end = blocks.unpack(answer, np.int32)[0].reshape(3, -1)
+    assert int((end - start - length + 1).sum()) == expected
+    assert peak < 20 * len(text)
+
+
+def test_windows_are_hashed_and_compared_in_steps(monkeypatch):
+    rng, length = np.random.default_rng(5), 100
+    text, counts = rng.integers(97, 99, 5000).astype(np.uint8), np.array([1, 300, 7, 60, 900, 2])
+    begin = np.array([0, 40, 41, 2000, 0, 4000])
+    whole = substring_dedup.window_hashes(text, begin, counts, length)
+    monkeypatch.setattr(substring_dedup, "STEP", 250)
+    assert (substring_dedup.window_hashes(text, begin, counts, length) == whole).all()
+    windows = [text[b + i:b + i + length].tobytes() for b, n in zip(begin, counts) for i in range(n)]
+    assert substring_dedup.seen_before(whole).tolist() == [w in windows[:i] for i, w in enumerate(windows)]
+    assert len(substring_dedup.seen_before(whole[:0])) == 0
+
+
 def test_difference_cover_aligns_any_two_positions():
     cover = set(substring_dedup.COVER.tolist())
     n = substring_dedup.PERIOD
